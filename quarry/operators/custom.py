@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def _runs(batches: Iterable[pd.DataFrame], col: str) -> Iterator[tuple[Any, pd.D
         if len(b) == 0:
             continue
         values = b[col]
-        starts = [0] + [i for i in range(1, len(b)) if values.iat[i] != values.iat[i - 1]] + [len(b)]
+        change = values.ne(values.shift()).to_numpy()
+        starts = [int(i) for i in np.flatnonzero(change)] + [len(b)]
         for s, e in zip(starts[:-1], starts[1:]):
             yield values.iat[s], b.iloc[s:e]
 
@@ -181,48 +183,45 @@ def apply_table_function(
 
 
 class Aggregator(Protocol):
-    """A user aggregate: a seed, a vectorized update and a merge of two states."""
+    """A user aggregate in vectorized form.
 
-    state_fields: Sequence[str]
+    ``update`` turns a batch of rows into one state row per key (the seed folded
+    with that key's rows); ``merge`` combines state rows that share a key.  Both
+    take and return pandas frames with the key column and ``state_fields``.
+    """
 
-    def zero(self) -> tuple: ...
+    state_fields: Sequence[str]
 
-    def update(self, state: tuple, batch: pd.DataFrame) -> tuple: ...
+    def update(self, batch: pd.DataFrame, key: str) -> pd.DataFrame: ...
 
-    def merge(self, a: tuple, b: tuple) -> tuple: ...
+    def merge(self, states: pd.DataFrame, key: str) -> pd.DataFrame: ...
 
 
 def apply_aggregator(df: DataFrame, key: str, aggregator: Aggregator, schema: str) -> DataFrame:
     """Aggregate per key with a user aggregator, combining on the map side.
 
-    Each partition folds its rows into one state per key (``update`` sees one
-    key's rows of one batch at a time); states are then merged per key.  A hot
-    key thus reaches the merge as one state per partition, never as raw rows.
-    ``schema`` names the key and the state fields, in that order.
+    Each partition folds its batches into one state per key; the states are
+    hash-placed by key and merged again, batch by batch.  A hot key thus
+    reaches the shuffle as one state per partition, never as raw rows, and no
+    step holds more than one batch plus one state per key.  ``schema`` names
+    the key and the state fields, in that order.
     """
-    fields = list(aggregator.state_fields)
-    names = [key, *fields]
-
-    def to_frame(items: list[tuple[Any, tuple]]) -> pd.DataFrame:
-        cols = {key: [k for k, _ in items]}
-        for i, f in enumerate(fields):
-            cols[f] = [s[i] for _, s in items]
-        return pd.DataFrame(cols, columns=names)
+    names = [key, *aggregator.state_fields]
+
+    def fold(frames: Iterator[pd.DataFrame], first: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = None
+        for b in frames:
+            if len(b) == 0:
+                continue
+            part = first(b)
+            acc = part if acc is None else aggregator.merge(pd.concat([acc, part], ignore_index=True), key)
+        if acc is not None and len(acc):
+            yield acc[names]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[Any, tuple] = {}
-        for b in batches:
-            for k, g in b.groupby(key, dropna=False, sort=False):
-                k = None if pd.isna(k) else k
-                states[k] = aggregator.update(states.get(k, aggregator.zero()), g)
-        yield to_frame(list(states.items()))
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = aggregator.zero()
-        for row in pdf.itertuples(index=False):
-            state = aggregator.merge(state, tuple(getattr(row, f) for f in fields))
-        k = pdf[key].iloc[0]
-        return to_frame([(None if pd.isna(k) else k, state)])
-
-    partials = df.mapInPandas(partial, schema)
-    return partials.groupBy(key).applyInPandas(merge, schema)
+        return fold(batches, lambda b: aggregator.update(b, key))
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return fold(batches, lambda b: aggregator.merge(b, key))
+
+    return df.mapInPandas(partial, schema).repartition(key).mapInPandas(final, schema)

@@ -17,7 +17,7 @@ from quarry.operators import aggregate as agg
 from quarry.operators import joins, layout, upsert, views
 from quarry.operators.transform import conform_schema, rename_columns, row_to_map
 from quarry.sources import delimited, files, jdbc, jsonlines
-from quarry.sources.tables import new_folder, read_table
+from quarry.sources.tables import new_folder, read_table, spread
 
 PEOPLE = "people"
 UPDATES = "person_updates"
@@ -367,11 +367,13 @@ FROM people
 
 
 def person_json(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PERSON_JSON)
+    """Person JSON lines, spread over the cores for parsing."""
+    return spread(read_table(spark, folder, PERSON_JSON))
 
 
 def person_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PERSON_LINES)
+    """Person text lines, spread over the cores for parsing."""
+    return spread(read_table(spark, folder, PERSON_LINES))
 
 
 def json_people(spark: SparkSession, folder: str) -> DataFrame:
@@ -580,8 +582,8 @@ PEOPLE_TEXT_NAMED_SCHEMA_SQL = f"SELECT f[1] AS name, {trim_sql('f[2]')} AS age
 def zip_person_files(spark: SparkSession, folder: str) -> DataFrame:
     """The i-th comma-separated line next to the i-th JSON line (both in line_id
     order); fails when the two files differ in line count."""
-    a = person_lines(spark, folder).select("line_id", F.col("value").alias("text_value"))
-    b = person_json(spark, folder).select("line_id", F.col("value").alias("json_value"))
+    a = read_table(spark, folder, PERSON_LINES).select("line_id", F.col("value").alias("text_value"))
+    b = read_table(spark, folder, PERSON_JSON).select("line_id", F.col("value").alias("json_value"))
     return joins.zip_rows(a, b, ["line_id"], ["line_id"]).select("idx", "text_value", "json_value")
 
 
@@ -595,8 +597,8 @@ JOIN (SELECT (row_number() OVER (ORDER BY line_id) - 1)::BIGINT AS idx, value FR
 def zip_person_shards(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
     """Lines of both files paired position by position within shards (line_id mod 4)."""
     s = F.pmod("line_id", F.lit(shards)).cast("int").alias("shard")
-    a = person_lines(spark, folder).select("line_id", s, F.col("value").alias("text_value"))
-    b = person_json(spark, folder).select("line_id", s, F.col("value").alias("json_value"))
+    a = read_table(spark, folder, PERSON_LINES).select("line_id", s, F.col("value").alias("text_value"))
+    b = read_table(spark, folder, PERSON_JSON).select("line_id", s, F.col("value").alias("json_value"))
     return joins.zip_shards(a, b, "shard", ["line_id"], ["line_id"]).select("shard", "k", "text_value", "json_value")
 
 

@@ -26,7 +26,7 @@ from quarry.operators import aggregate as agg
 from quarry.operators import custom, joins, ordering, sampling
 from quarry.operators.aggregate import concat_in_order, ordered_list
 from quarry.sources import catalog
-from quarry.sources.tables import new_folder, read_table
+from quarry.sources.tables import new_folder, read_table, spread
 
 PUSHES = "push_events"
 PEOPLE = "people"
@@ -552,7 +552,7 @@ def normalize_codes(codes: pd.Series) -> pd.Series:
 def normalize_category_udf(spark: SparkSession, folder: str) -> DataFrame:
     """category_norm of every row through a user-supplied vectorized function."""
     fn = custom.apply_function(normalize_codes, "string")
-    return pushes(spark, folder).select("push_id", fn("category").alias("category_norm"))
+    return spread(pushes(spark, folder).select("push_id", "category")).select("push_id", fn("category").alias("category_norm"))
 
 
 NORMALIZE_CATEGORY_UDF_SQL = f"SELECT push_id, {norm_sql('category')} AS category_norm FROM push_events"
@@ -610,24 +610,25 @@ SHARD_LATENCY_SUMS_SQL = "SELECT (push_id % 4)::INTEGER AS shard, sum(latency_ms
 
 
 class LatencyStats:
-    """User aggregator with state (rows, total, maximum) and seed (0, 0, null)."""
+    """User aggregator with state (rows, total, maximum) and seed (0, 0, null):
+    an update adds one row and, for a known latency, adds it to the total and
+    raises the maximum; a merge adds counts and totals and keeps the larger maximum."""
 
     state_fields = ("rows", "total", "max_latency")
 
-    def zero(self):
-        return (0, 0, None)
+    def update(self, batch: pd.DataFrame, key: str) -> pd.DataFrame:
+        g = batch.groupby(key, sort=False)["latency_ms"]
+        out = pd.DataFrame({"rows": g.size(), "total": g.sum(min_count=0), "max_latency": g.max()})
+        return self._typed(out.reset_index())
 
-    def update(self, state, batch):
-        lat = batch["latency_ms"].dropna()
-        top = state[2]
-        if len(lat):
-            m = int(lat.max())
-            top = m if top is None else max(top, m)
-        return (state[0] + len(batch), state[1] + int(lat.sum()), top)
-
-    def merge(self, a, b):
-        tops = [x for x in (a[2], b[2]) if x is not None and not pd.isna(x)]
-        return (int(a[0]) + int(b[0]), int(a[1]) + int(b[1]), max(tops) if tops else None)
+    def merge(self, states: pd.DataFrame, key: str) -> pd.DataFrame:
+        g = states.groupby(key, sort=False)
+        out = g.agg(rows=("rows", "sum"), total=("total", "sum"), max_latency=("max_latency", "max"))
+        return self._typed(out.reset_index())
+
+    @staticmethod
+    def _typed(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.astype({"rows": "int64", "total": "int64", "max_latency": "Int32"})
 
 
 def device_latency_aggregator(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that no earlier run has used, under the shared folder."""
     return f"{shared_dir(spark)}/quarry/{purpose}-{uuid.uuid4().hex}"
 
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a narrow input over the cluster's cores before CPU-heavy
+    per-row work (splitting, regular expressions, JSON parsing, Python code).
+
+    A small file read as one split would otherwise run that work in one task.
+    An input that already arrives in at least ``min_partitions`` splits
+    (default: the cluster's parallelism), as any large input does, is returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
