@@ -113,6 +113,16 @@ def combine_lists_by_shard(
     return aggregate_by_shard(df, keys, shard, [part], [concat_in_order("_q_part", "_q_shard").alias(out)])
 
 
+def aggregate_by_key_colocated(
+    df: DataFrame, keys, value: ColumnLike, order_by, seed: str, out: str = "folded"
+) -> DataFrame:
+    """The seed once per key, then the key's values joined in ``order_by`` order
+    (what keyed folding gives once equal keys share one partition)."""
+    return df.groupBy(*_list(keys)).agg(
+        F.concat(F.lit(seed), ordered_concat(value, *_list(order_by))).alias(out)
+    )
+
+
 def count_by_key(df: DataFrame, keys, out: str = "cnt") -> DataFrame:
     return df.groupBy(*_list(keys)).agg(F.count(F.lit(1)).alias(out))
 
@@ -141,6 +151,26 @@ def is_empty(df: DataFrame, out: str = "is_empty") -> DataFrame:
     return df.select(F.lit(1).alias("_q_one")).limit(1).agg((F.count(F.lit(1)) == 0).alias(out))
 
 
+def max_value(df: DataFrame, column: ColumnLike, out: str = "max") -> DataFrame:
+    """Largest value; null for empty input."""
+    return df.agg(F.max(_c(column)).alias(out))
+
+
+def min_value(df: DataFrame, column: ColumnLike, out: str = "min") -> DataFrame:
+    """Smallest value; null for empty input."""
+    return df.agg(F.min(_c(column)).alias(out))
+
+
+def reduce_all(df: DataFrame, aggregate: Column, out: str = "value") -> DataFrame:
+    """Reduction of all rows with one associative built-in aggregate, no seed."""
+    return df.agg(aggregate.alias(out))
+
+
+def aggregate_all(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+    """Several aggregates of all rows in one pass (e.g. a sum and a count)."""
+    return df.agg(*aggs)
+
+
 def fold_all(
     df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, seed: int, out: str = "total"
 ) -> DataFrame:
@@ -182,6 +212,13 @@ def tree_aggregate(
     return level.agg((F.coalesce(F.sum("_q_part"), F.lit(0)) + F.lit(seed)).cast("bigint").alias(out))
 
 
+def tree_reduce(
+    df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, depth: int = 2, out: str = "total"
+) -> DataFrame:
+    """Sum merged as a tree over ``depth`` rounds, with no seed."""
+    return tree_aggregate(df, value, shard, shards, 0, depth, out)
+
+
 # Estimates ------------------------------------------------------------------------
 
 

@@ -80,14 +80,16 @@ def cogroup(
 
     Both sides are tagged and unioned, so there is one shuffle and no join.
     """
+    lt = left.schema[left_value].dataType
+    rt = right.schema[right_value].dataType
     both = left.select(
-        F.col(left_key).alias("_q_k"), F.lit(0).alias("_q_side"), F.col(left_value).alias("_q_v")
+        F.col(left_key).alias("_q_k"), F.col(left_value).alias("_q_l"), F.lit(None).cast(rt).alias("_q_r")
     ).unionByName(
-        right.select(F.col(right_key).alias("_q_k"), F.lit(1).alias("_q_side"), F.col(right_value).alias("_q_v"))
+        right.select(F.col(right_key).alias("_q_k"), F.lit(None).cast(lt).alias("_q_l"), F.col(right_value).alias("_q_r"))
     )
     return both.groupBy(F.col("_q_k").alias(key_out)).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_q_side") == 0, F.col("_q_v")))).alias(left_out),
-        F.array_sort(F.collect_list(F.when(F.col("_q_side") == 1, F.col("_q_v")))).alias(right_out),
+        F.array_sort(F.collect_list("_q_l")).alias(left_out),
+        F.array_sort(F.collect_list("_q_r")).alias(right_out),
     )
 
 

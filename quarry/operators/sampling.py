@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import poisson_cdf, uniform_hash
+from quarry.operators.ordering import with_index
 
 
 def sample_bernoulli(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
@@ -40,3 +41,16 @@ def sample_exact(df: DataFrame, key: str, n: int, seed: int, u_col: str = "u") -
     ties broken by key.  Plans as a top-n, never a full sort."""
     keys = df.select(key).distinct()
     return keys.withColumn(u_col, uniform_hash(key, seed)).orderBy(u_col, key).limit(int(n))
+
+
+def sample_exact_with_replacement(df: DataFrame, order_by: list, n: int, seed: int, draw_col: str = "draw") -> DataFrame:
+    """Exactly ``n`` rows drawn with replacement: draw i picks the row at position
+    floor(u(i) * N) of ``order_by`` (a total order), u being the key hash of i."""
+    spark = df.sparkSession
+    indexed = with_index(df, order_by, index_col="_q_pos", total_col="_q_N")
+    total = indexed.select("_q_N").limit(1)
+    draws = spark.range(int(n)).select(F.col("id").alias(draw_col), uniform_hash(F.col("id"), seed).alias("_q_u"))
+    picks = draws.crossJoin(F.broadcast(total)).select(
+        draw_col, F.floor(F.col("_q_u") * F.col("_q_N")).cast("long").alias("_q_pos")
+    )
+    return picks.join(indexed.drop("_q_N"), "_q_pos").drop("_q_pos")

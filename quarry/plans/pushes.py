@@ -687,8 +687,8 @@ def export_push_partitions(spark: SparkSession, folder: str, sink: str | None =
             out.write(json.dumps({"partition": pid, "rows": n, "file": os.path.basename(data)}) + "\n")
         os.replace(mtmp, manifest)
 
-    src.foreach(count_row)
-    src.foreachPartition(write_partition)
+    custom.foreach_row(src, count_row)
+    custom.foreach_partition(src, write_partition)
     manifest = spark.read.schema("partition int, rows bigint, file string").json(f"{sink}/manifest-*.json")
     return manifest.withColumn("rows_seen", F.lit(int(seen.value)).cast("bigint"))
 
