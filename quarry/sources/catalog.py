@@ -27,16 +27,35 @@ def create_partitioned_table(
     )
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    The rows are written into the table's folder with dynamic partition
+    overwrite, then the catalog learns the partitions and drops cached file
+    listings.
+    """
     spark = df.sparkSession
     order = spark.table(table).columns
+    parts = partition_columns(spark, table)
     (
         df.select(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
+        .partitionBy(*parts)
+        .parquet(table_location(spark, table))
     )
+    spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
 
 
 def read_partition(spark: SparkSession, table: str, partition_col: str, value: str) -> DataFrame:
