@@ -211,14 +211,17 @@ WHERE s.k IS NULL OR NOT last_is_del
 """
 
 
-def daily_people_upsert_checkpointed(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+def daily_people_upsert_checkpointed(
+    spark: SparkSession, folder: str, state_dir: str | None = None, max_rounds: int | None = None
+) -> DataFrame:
     """Apply the change feed one calendar day of changed_at at a time.
 
     Each round's table is written under ``state_dir`` (on the shared checkpoint
     storage), which cuts the lineage, and a progress row is appended after it.
     Started again with the same ``state_dir`` after a stop, the job resumes
     after the last finished round.  Days are applied in time order, so the
-    final table equals the one-shot merge.
+    final table equals the one-shot merge.  ``max_rounds`` bounds the rounds
+    run by one call (a scheduled run can then stop and resume later).
     """
     state_dir = state_dir or new_folder(spark, "people-daily")
     progress_path = f"{state_dir}/progress"
@@ -230,7 +233,8 @@ def daily_people_upsert_checkpointed(spark: SparkSession, folder: str, state_dir
         done = {}
     finished = [d for d in days if d.isoformat() in done]
     current = spark.read.parquet(done[finished[-1].isoformat()]) if finished else people(spark, folder)
-    for day in days[len(finished):]:
+    pending = days[len(finished):]
+    for day in pending[:max_rounds] if max_rounds is not None else pending:
         day_changes = changes.where(F.col("_q_day") == F.lit(day)).drop("_q_day")
         path = f"{state_dir}/round={day.isoformat()}"
         apply_changes(current, day_changes).write.mode("overwrite").parquet(path)
