@@ -81,13 +81,27 @@ def apply_summary(
     fields: Sequence[str],
     time_col: str = "updated_at",
 ) -> DataFrame:
-    """The table after the summarized changes, in ``current``'s column order."""
+    """The table after the summarized changes, in ``current``'s column order.
+
+    Existing rows take a left join to the summary, which adaptive execution
+    broadcasts when the summary is small (a day of changes, say), so the
+    current table is not reshuffled; keys new to the table come from an anti
+    join that moves only the key column of the current table.
+    """
     s = summary.withColumnRenamed(key, "_q_key")
-    joined = current.join(s, current[key] == s["_q_key"], "full")
+    existing = current.join(s, current[key] == s["_q_key"], "left")
+    new_keys = s.join(current.select(F.col(key).alias("_q_old")), F.col("_q_key") == F.col("_q_old"), "left_anti")
+    absent = new_keys.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in current.schema.fields], *[F.col(c) for c in s.columns]
+    )
+    return _apply(existing.unionByName(absent), current.columns, key, fields, time_col)
+
+
+def _apply(joined: DataFrame, columns: Sequence[str], key: str, fields: Sequence[str], time_col: str) -> DataFrame:
     changed = F.col("_q_last").isNotNull()
     no_delete = F.col("_q_last_del").isNull()
     out_cols = []
-    for name in current.columns:
+    for name in columns:
         if name == key:
             out_cols.append(F.coalesce(F.col(key), F.col("_q_key")).alias(key))
         elif name in fields:

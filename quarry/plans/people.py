@@ -613,3 +613,17 @@ JOIN (SELECT (line_id % 4)::INTEGER AS shard, (row_number() OVER (PARTITION BY l
   ON a.shard = b.shard AND a.k = b.k
 """
 
+
+
+def people_per_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct people listing each interest (trimmed, case kept)."""
+    return (
+        person_interests(spark, folder)
+        .select("interest", "person_id").distinct()
+        .groupBy("interest").agg(F.count(F.lit(1)).cast("bigint").alias("people"))
+    )
+
+
+PEOPLE_PER_INTEREST_SQL = f"""
+SELECT interest, count(DISTINCT person_id)::BIGINT AS people FROM ({PERSON_INTERESTS_SQL}) GROUP BY interest
+"""

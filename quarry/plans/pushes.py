@@ -788,3 +788,66 @@ b AS (SELECT person_id AS k, list(update_id ORDER BY update_id) AS l FROM person
 SELECT coalesce(a.k, b.k) AS person_id, coalesce(a.l, []::BIGINT[]) AS push_ids, coalesce(b.l, []::BIGINT[]) AS update_ids
 FROM a FULL JOIN b ON a.k = b.k
 """
+
+
+# Reports ---------------------------------------------------------------------------
+
+
+def category_tree_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pushes per category of the category table, directly and rolled up
+    to parents: (category_code, display_name, parent_code, direct, total).
+
+    Pushes are counted once per push_id under their normalized code.  The
+    per-code counts are computed first, so only one row per code meets the
+    fixed category table.
+    """
+    per_code = (
+        pushes(spark, folder)
+        .select("push_id", normalize_code("category").alias("code"))
+        .where(F.col("code").isNotNull())
+        .distinct()
+        .groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    )
+    cats = read_table(spark, folder, CATEGORIES).select("category_code", "display_name", "parent_code")
+    direct = cats.join(per_code, cats["category_code"] == per_code["code"], "left").select(
+        "category_code", "display_name", "parent_code", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("direct")
+    )
+    children = direct.where(F.col("parent_code").isNotNull()).groupBy(F.col("parent_code").alias("_q_parent")).agg(
+        F.sum("direct").alias("_q_children")
+    )
+    return direct.join(children, direct["category_code"] == children["_q_parent"], "left").select(
+        "category_code", "display_name", "parent_code", "direct",
+        (F.col("direct") + F.coalesce(F.col("_q_children"), F.lit(0))).cast("bigint").alias("total"),
+    )
+
+
+CATEGORY_TREE_COUNTS_SQL = f"""
+WITH n AS (SELECT {norm_sql('category')} AS code, count(DISTINCT push_id) AS n FROM push_events GROUP BY 1),
+d AS (SELECT c.category_code, c.display_name, c.parent_code, coalesce(n.n, 0)::BIGINT AS direct
+      FROM categories c LEFT JOIN n ON n.code = c.category_code)
+SELECT d.category_code, d.display_name, d.parent_code, d.direct,
+       (d.direct + coalesce((SELECT sum(k.direct) FROM d k WHERE k.parent_code = d.category_code), 0))::BIGINT AS total
+FROM d
+"""
+
+
+def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and push day: rows (copies included), distinct pushes and
+    distinct opened pushes.  Every output row is one (device, day), so even the
+    busiest device's rows stay small."""
+    src = pushes(spark, folder).select("device_id", F.to_date("push_ts").alias("day"), "push_id", "opened")
+    per_push = src.groupBy("device_id", "day", "push_id").agg(
+        F.count(F.lit(1)).alias("_q_rows"), F.bool_or(F.col("opened")).alias("_q_opened")
+    )
+    return per_push.groupBy("device_id", "day").agg(
+        F.sum("_q_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("pushes"),
+        F.count(F.when(F.col("_q_opened"), 1)).cast("bigint").alias("opened"),
+    )
+
+
+DEVICE_DAILY_ACTIVITY_SQL = """
+SELECT device_id, push_ts::DATE AS day, count(*)::BIGINT AS rows, count(DISTINCT push_id)::BIGINT AS pushes,
+       count(DISTINCT CASE WHEN opened THEN push_id END)::BIGINT AS opened
+FROM push_events GROUP BY 1, 2
+"""
