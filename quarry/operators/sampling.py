@@ -8,6 +8,8 @@ same rows, and rows sharing a key are kept or dropped together.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,27 @@ def sample_poisson(df: DataFrame, key: str, fraction: float, seed: int, copy_col
 
 def sample_exact(df: DataFrame, key: str, n: int, seed: int, u_col: str = "u") -> DataFrame:
     """Exactly ``n`` distinct keys (all if fewer): those with the smallest u,
-    ties broken by key.  Plans as a top-n, never a full sort."""
-    keys = df.select(key).distinct()
+    ties broken by key.
+
+    Only keys whose u lies below a threshold sized from the row count reach the
+    shuffle that removes repeated keys; if fewer than ``n`` distinct keys pass
+    (many repeated keys, or an unlucky draw), the full distinct set is used, so
+    the answer is always exact.  The final pick plans as a top-n.
+    """
+    rows = df.count()
+    if rows == 0:
+        return df.select(key).withColumn(u_col, uniform_hash(key, seed)).limit(0)
+    margin = n + 8.0 * math.sqrt(n) + 64.0
+    threshold = min(1.0, margin / rows)
+    keys = df.select(key)
+    if threshold < 1.0:
+        candidates = keys.where(uniform_hash(key, seed) < F.lit(threshold)).distinct()
+        if candidates.count() >= n:
+            keys = candidates
+        else:
+            keys = keys.distinct()
+    else:
+        keys = keys.distinct()
     return keys.withColumn(u_col, uniform_hash(key, seed)).orderBy(u_col, key).limit(int(n))
 
 

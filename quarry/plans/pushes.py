@@ -329,16 +329,22 @@ LATENCY_BANDS_SQL = (
 
 def push_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
     """campaign, lang (JSON strings), title_len (whole number) and validity of each
-    push's payload, once per push_id."""
-    src = pushes(spark, folder).select("push_id", "payload").distinct()
-    obj = parse_json_object("payload")
-    return src.select("push_id", obj.alias("_q_obj"), "payload").select(
+    push's payload, once per push_id.
+
+    Payloads are parsed before copies are removed, so the shuffle carries the
+    few parsed fields instead of payload bodies of several kilobytes; copies
+    are identical, so removing them afterwards gives the same rows.
+    """
+    src = spread(pushes(spark, folder).select("push_id", "payload"))
+    obj = F.col("_q_obj")
+    parsed = src.select("push_id", "payload", parse_json_object("payload").alias("_q_obj")).select(
         "push_id",
-        json_string(F.col("_q_obj"), "$.campaign").alias("campaign"),
-        json_string(F.col("_q_obj"), "$.lang").alias("lang"),
-        json_whole_number(F.col("_q_obj"), "$.title_len", "bigint").alias("title_len"),
-        F.when(F.col("payload").isNotNull(), F.col("_q_obj").isNotNull()).alias("valid"),
+        json_string(obj, "$.campaign").alias("campaign"),
+        json_string(obj, "$.lang").alias("lang"),
+        json_whole_number(obj, "$.title_len", "bigint").alias("title_len"),
+        F.when(F.col("payload").isNotNull(), obj.isNotNull()).alias("valid"),
     )
+    return parsed.distinct()
 
 
 PUSH_PAYLOAD_FIELDS_SQL = """
