@@ -386,7 +386,7 @@ def json_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OBJECT_LINES_SQL = "SELECT * FROM person_json WHERE json_valid(value) AND json_type(value) = 'OBJECT'"
-JSON_PEOPLE_SQL = f"""
+PERSON_RECORDS_SQL = f"""
 WITH o AS ({OBJECT_LINES_SQL})
 SELECT line_id, file_name, value,
        CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
@@ -432,7 +432,7 @@ def people_json_to_parquet(spark: SparkSession, folder: str, target: str | None
     return spark.read.parquet(target)
 
 
-PEOPLE_JSON_TO_PARQUET_SQL = f"SELECT name FROM ({JSON_PEOPLE_SQL})"
+PEOPLE_JSON_TO_PARQUET_SQL = f"SELECT name FROM ({PERSON_RECORDS_SQL})"
 
 
 def people_json_to_database(spark: SparkSession, folder: str, conn: jdbc.Connection | None = None) -> DataFrame:
@@ -446,7 +446,7 @@ def people_json_to_database(spark: SparkSession, folder: str, conn: jdbc.Connect
     return jdbc.read_table(spark, conn, table).select("name", "age")
 
 
-PEOPLE_JSON_TO_DATABASE_SQL = f"SELECT name, age FROM ({JSON_PEOPLE_SQL}) UNION ALL SELECT name, age FROM ({JSON_PEOPLE_SQL})"
+PEOPLE_JSON_TO_DATABASE_SQL = f"SELECT name, age FROM ({PERSON_RECORDS_SQL}) UNION ALL SELECT name, age FROM ({PERSON_RECORDS_SQL})"
 
 
 def person_json_nested(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,7 +476,7 @@ def people_json_age_counts(spark: SparkSession, folder: str) -> DataFrame:
     return json_people(spark, folder).groupBy("age").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
 
 
-PEOPLE_JSON_AGE_COUNTS_SQL = f"SELECT age, count(*)::BIGINT AS cnt FROM ({JSON_PEOPLE_SQL}) GROUP BY age"
+PEOPLE_JSON_AGE_COUNTS_SQL = f"SELECT age, count(*)::BIGINT AS cnt FROM ({PERSON_RECORDS_SQL}) GROUP BY age"
 
 
 def people_json_next_age(spark: SparkSession, folder: str, limit: int = 21) -> DataFrame:
@@ -484,7 +484,7 @@ def people_json_next_age(spark: SparkSession, folder: str, limit: int = 21) -> D
     return json_people(spark, folder).where(F.col("age") > limit).select("name", (F.col("age") + 1).alias("age_next"))
 
 
-PEOPLE_JSON_NEXT_AGE_SQL = f"SELECT name, age + 1 AS age_next FROM ({JSON_PEOPLE_SQL}) WHERE age > 21"
+PEOPLE_JSON_NEXT_AGE_SQL = f"SELECT name, age + 1 AS age_next FROM ({PERSON_RECORDS_SQL}) WHERE age > 21"
 
 
 PERSON_RECORD = StructType([StructField("name", StringType()), StructField("age", DecimalType(38, 0))])
@@ -517,7 +517,7 @@ def people_rename_positional(spark: SparkSession, folder: str) -> DataFrame:
     return rename_columns(inferred, "name", "age")
 
 
-PEOPLE_RENAME_POSITIONAL_SQL = f"SELECT age AS name, name AS age FROM ({JSON_PEOPLE_SQL})"
+PEOPLE_RENAME_POSITIONAL_SQL = f"SELECT age AS name, name AS age FROM ({PERSON_RECORDS_SQL})"
 
 
 def people_text_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

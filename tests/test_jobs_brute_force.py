@@ -175,3 +175,26 @@ def test_estimates_within_the_stated_error(spark, folder):
     n = read_table(spark, folder, "push_events").count()
     r = pushes.push_count_approx(spark, folder).first()
     assert abs(r.estimate - n) <= 4 * math.sqrt(n * 0.99 / 0.01)
+
+
+def test_warehouse_day_count_reads_one_partition(spark, data_root):
+    import io
+    import uuid
+    from contextlib import redirect_stdout
+
+    from quarry.sources import catalog
+
+    folder = os.path.join(data_root, "sf0.001")
+    rows = read_table(spark, folder, "push_events")
+    table = f"warehouse_{uuid.uuid4().hex[:8]}"
+    catalog.create_partitioned_table(spark, table, rows, "partition_date", tempfile.mkdtemp(prefix="quarry-wh-"))
+    catalog.overwrite_partitions(rows, table)
+    out = pushes.warehouse_date_count(spark, table)
+    assert_same_rows(out, folder, pushes.WAREHOUSE_DATE_COUNT_SQL)
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        out.explain()
+    assert "PartitionFilters: [isnotnull(partition_date" in buf.getvalue() and "20260315" in buf.getvalue()
+    loaded = pushes.load_push_partitioned(spark, folder, table=f"{table}_dedup", days=["20260310"])
+    again = pushes.load_push_partitioned(spark, folder, table=f"{table}_dedup", days=["20260310"])
+    assert loaded.count() == again.count() == rows.where("partition_date = '20260310'").select("push_id").distinct().count()
