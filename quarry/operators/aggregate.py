@@ -51,6 +51,34 @@ def concat_in_order(part: ColumnLike, order: ColumnLike) -> Column:
     return F.flatten(ordered_list(part, order))
 
 
+def split_ordered_list(df: DataFrame, keys, value: ColumnLike, order_by, split: Column, out: str = "values") -> DataFrame:
+    """Per key, all values in ``order_by`` order, built in two levels.
+
+    Values are sorted in pieces per (key, split) in parallel, then the pieces
+    are concatenated in split order, so a key holding a large share of all
+    rows is sorted by many tasks.  ``split`` must never decrease along
+    ``order_by`` (a day of a time order, a range of an id order).
+    """
+    ks = _list(keys)
+    parts = df.groupBy(*ks, split.alias("_q_split")).agg(ordered_list(value, *_list(order_by)).alias("_q_piece"))
+    return parts.groupBy(*ks).agg(concat_in_order("_q_piece", "_q_split").alias(out))
+
+
+def split_ordered_concat(
+    df: DataFrame, keys, value: ColumnLike, order_by, split: Column, out: str = "joined", sep: str = ""
+) -> DataFrame:
+    """Per key, the strings joined in ``order_by`` order, built in two levels as
+    ``split_ordered_list``."""
+    ks = _list(keys)
+    parts = df.groupBy(*ks, split.alias("_q_split")).agg(ordered_concat(value, *_list(order_by), sep=sep).alias("_q_piece"))
+    return parts.groupBy(*ks).agg(ordered_concat("_q_piece", "_q_split", sep=sep).alias(out))
+
+
+def id_range(c: ColumnLike, width: int = 1 << 16) -> Column:
+    """A split for id orders: consecutive ranges of ``width`` ids."""
+    return F.floor(_c(c) / F.lit(width))
+
+
 # Keyed ------------------------------------------------------------------------
 
 

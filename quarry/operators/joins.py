@@ -73,12 +73,16 @@ def cogroup(
     key_out: str = "key",
     left_out: str = "left_values",
     right_out: str = "right_values",
+    split_width: int | None = None,
 ) -> DataFrame:
     """One row per key found on either side, with each side's values as an
     ascending list; a side without rows gives an empty list.  Null keys group
     together, as the pair-RDD operator groups them.
 
-    Both sides are tagged and unioned, so there is one shuffle and no join.
+    Both sides are tagged and unioned, so there is no join.  With
+    ``split_width`` (numeric values) each side is sorted in value-range pieces
+    per key and the pieces are concatenated in range order, so a key holding a
+    large share of the rows is sorted by many tasks.
     """
     lt = left.schema[left_value].dataType
     rt = right.schema[right_value].dataType
@@ -87,9 +91,19 @@ def cogroup(
     ).unionByName(
         right.select(F.col(right_key).alias("_q_k"), F.lit(None).cast(lt).alias("_q_l"), F.col(right_value).alias("_q_r"))
     )
-    return both.groupBy(F.col("_q_k").alias(key_out)).agg(
-        F.array_sort(F.collect_list("_q_l")).alias(left_out),
-        F.array_sort(F.collect_list("_q_r")).alias(right_out),
+    if split_width is None:
+        return both.groupBy(F.col("_q_k").alias(key_out)).agg(
+            F.array_sort(F.collect_list("_q_l")).alias(left_out),
+            F.array_sort(F.collect_list("_q_r")).alias(right_out),
+        )
+    split = F.floor(F.coalesce(F.col("_q_l"), F.col("_q_r")) / F.lit(split_width))
+    pieces = both.groupBy("_q_k", split.alias("_q_split")).agg(
+        F.array_sort(F.collect_list("_q_l")).alias("_q_lp"),
+        F.array_sort(F.collect_list("_q_r")).alias("_q_rp"),
+    )
+    return pieces.groupBy(F.col("_q_k").alias(key_out)).agg(
+        F.flatten(ordered_list("_q_lp", "_q_split")).alias(left_out),
+        F.flatten(ordered_list("_q_rp", "_q_split")).alias(right_out),
     )
 
 

@@ -53,9 +53,12 @@ def with_index(
     whole table (or of the group).
     """
     groups = _names(partition_by)
-    order = [F.col(g) for g in groups] + _cols(order_by)
+    # rows equal in the order (copies of one row) are told apart by where they
+    # were read, so even a huge run of copies can be split over several ranges
+    tagged_input = df.withColumn("_q_tie", F.monotonically_increasing_id())
+    order = [F.col(g) for g in groups] + _cols(order_by) + [F.col("_q_tie")]
     n = ranges or _default_ranges(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = tagged_input.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_q_range", F.spark_partition_id()).withColumn(
         "_q_row",
         F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
@@ -83,7 +86,7 @@ def with_index(
         )
     if total_col:
         out = out.withColumn(total_col, F.col("_q_total"))
-    return out.drop("_q_range", "_q_row", "_q_offset", "_q_total", "_q_first", "_q_gtotal")
+    return out.drop("_q_range", "_q_row", "_q_offset", "_q_total", "_q_first", "_q_gtotal", "_q_tie")
 
 
 def with_unique_id(

@@ -45,9 +45,12 @@ def updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_by_age_decade(spark: SparkSession, folder: str) -> DataFrame:
-    """Person ids (ascending) per decade of age, floor(age / 10); null age is a group."""
+    """Person ids (ascending) per decade of age, floor(age / 10); null age is a group.
+
+    There are few decades, each holding many people, so each list is sorted in
+    id-range pieces and the pieces are concatenated in order."""
     src = people(spark, folder).select("person_id", F.floor(F.col("age") / 10).cast("bigint").alias("decade"))
-    return src.groupBy("decade").agg(F.array_sort(F.collect_list("person_id")).alias("person_ids"))
+    return agg.split_ordered_list(src, "decade", "person_id", "person_id", agg.id_range("person_id"), "person_ids")
 
 
 PEOPLE_BY_AGE_DECADE_SQL = (
@@ -58,11 +61,18 @@ PEOPLE_BY_AGE_DECADE_SQL = (
 def state_ids_by_shard(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
     """Person ids per state: each shard (person_id mod 4) prepends its ids in id
     order, so lists come out descending, then shard lists are concatenated in
-    shard order."""
-    src = people(spark, folder).select("state", "person_id")
-    return agg.combine_lists_by_shard(
-        src, "state", "person_id", F.pmod("person_id", F.lit(shards)), "person_id", reverse=True, out="person_ids"
+    shard order.
+
+    A state's shard list is itself built from descending id-range pieces, so a
+    state holding many people is sorted by many tasks."""
+    src = people(spark, folder).select(
+        "state", F.pmod("person_id", F.lit(shards)).alias("_q_shard"), "person_id",
+        (-F.col("person_id")).alias("_q_desc"),
+    )
+    per_shard = agg.split_ordered_list(
+        src, ["state", "_q_shard"], "person_id", "_q_desc", agg.id_range("_q_desc"), "_q_ids"
     )
+    return per_shard.groupBy("state").agg(agg.concat_in_order("_q_ids", "_q_shard").alias("person_ids"))
 
 
 STATE_IDS_BY_SHARD_SQL = """
@@ -265,10 +275,15 @@ def change_letter():
 
 
 def person_change_trail(spark: SparkSession, folder: str, seed: str = "x") -> DataFrame:
-    """Seed, then one letter per change ('d' delete, 'u' otherwise) in change order."""
+    """Seed, then one letter per change ('d' delete, 'u' otherwise) in change order.
+
+    A few people get most changes, so trails are built from per-day pieces
+    joined in day order."""
     src = updates(spark, folder).select("person_id", "changed_at", "update_id", change_letter().alias("letter"))
-    trail = agg.ordered_concat("letter", "changed_at", "update_id")
-    return src.groupBy("person_id").agg(F.concat(F.lit(seed), trail).alias("trail"))
+    trail = agg.split_ordered_concat(
+        src, "person_id", "letter", ["changed_at", "update_id"], F.to_date("changed_at"), out="_q_trail"
+    )
+    return trail.select("person_id", F.concat(F.lit(seed), F.col("_q_trail")).alias("trail"))
 
 
 LETTER_SQL = "CASE WHEN lower(regexp_replace(op, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'delete' THEN 'd' ELSE 'u' END"
@@ -279,12 +294,16 @@ PERSON_CHANGE_TRAIL_SQL = (
 
 def person_change_trail_by_shard(spark: SparkSession, folder: str, seed: str = "x", shards: int = 4) -> DataFrame:
     """Per (person, shard = update_id mod 4): seed then letters in update_id order;
-    the parts concatenated in shard order."""
-    src = updates(spark, folder).select("person_id", "update_id", change_letter().alias("letter"))
-    out = agg.fold_by_key_concat(
-        src, "person_id", "letter", F.pmod("update_id", F.lit(shards)), "update_id", seed, out="trail"
+    the parts concatenated in shard order.  Each part is built from update_id
+    range pieces, so a person with most changes is spread over many tasks."""
+    src = updates(spark, folder).select(
+        "person_id", F.pmod("update_id", F.lit(shards)).alias("_q_shard"), "update_id", change_letter().alias("letter")
+    )
+    parts = agg.split_ordered_concat(
+        src, ["person_id", "_q_shard"], "letter", "update_id", agg.id_range("update_id"), out="_q_part"
     )
-    return out.select("person_id", "trail")
+    seeded = parts.select("person_id", "_q_shard", F.concat(F.lit(seed), F.col("_q_part")).alias("_q_part"))
+    return seeded.groupBy("person_id").agg(agg.ordered_concat("_q_part", "_q_shard").alias("trail"))
 
 
 PERSON_CHANGE_TRAIL_BY_SHARD_SQL = f"""

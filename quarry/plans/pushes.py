@@ -24,7 +24,6 @@ from quarry.functions.json import json_string, json_whole_number, parse_json_obj
 from quarry.functions.text import CONTROL_AND_SPACE, java_trim, normalize_code
 from quarry.operators import aggregate as agg
 from quarry.operators import custom, joins, ordering, sampling
-from quarry.operators.aggregate import concat_in_order, ordered_list
 from quarry.sources import catalog
 from quarry.sources.tables import new_folder, read_table, spread
 
@@ -67,16 +66,15 @@ LATENCY_SUM_BY_CATEGORY_SQL = f"SELECT {norm_sql('category')} AS category, sum(l
 def device_push_lists(spark: SparkSession, folder: str) -> DataFrame:
     """All push ids of each device in (push_ts, push_id) order, duplicates kept.
 
-    Sorting is split by push day: per (device, day) lists are sorted in
-    parallel and then concatenated in day order, so the busiest device's sort
-    is spread over its days.  The final row of a device still holds its whole
-    list, as the result requires.
+    The busiest device holds a large share of all rows, so its list is sorted in
+    pieces per hour of push_ts by many tasks and the pieces are concatenated in
+    hour order.  The final row of a device still holds its whole list, as the
+    result requires.
     """
     src = pushes(spark, folder).select("device_id", "push_id", "push_ts")
-    parts = src.groupBy("device_id", F.to_date("push_ts").alias("_q_day")).agg(
-        ordered_list("push_id", "push_ts", "push_id").alias("_q_part")
+    return agg.split_ordered_list(
+        src, "device_id", "push_id", ["push_ts", "push_id"], F.date_trunc("hour", "push_ts"), "push_ids"
     )
-    return parts.groupBy("device_id").agg(concat_in_order("_q_part", "_q_day").alias("push_ids"))
 
 
 DEVICE_PUSH_LISTS_SQL = "SELECT device_id, list(push_id ORDER BY push_ts, push_id) AS push_ids FROM push_events GROUP BY device_id"
@@ -782,10 +780,14 @@ PUSH_PEOPLE_FULL_JOIN_SQL = (
 
 def person_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     """Per person id, all push ids sent and all update ids received (ascending;
-    an empty list for a missing side).  Pushes without a user are left out."""
+    an empty list for a missing side).  Pushes without a user are left out.
+    Lists are sorted in id-range pieces, so a person with most of the rows is
+    sorted by many tasks."""
     p = pushes(spark, folder).where(F.col("user_id").isNotNull()).select("user_id", "push_id")
     u = read_table(spark, folder, UPDATES).select("person_id", "update_id")
-    return joins.cogroup(p, u, "user_id", "person_id", "push_id", "update_id", "person_id", "push_ids", "update_ids")
+    return joins.cogroup(
+        p, u, "user_id", "person_id", "push_id", "update_id", "person_id", "push_ids", "update_ids", split_width=1 << 16
+    )
 
 
 PERSON_COGROUP_SQL = """
