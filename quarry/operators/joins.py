@@ -125,13 +125,21 @@ def zip_rows(
     right_order: Sequence[Column | str],
     index_col: str = "idx",
 ) -> DataFrame:
-    """Pair the i-th row of each side; fails if the row counts differ."""
-    n_left, n_right = left.count(), right.count()
-    if n_left != n_right:
-        raise ValueError(f"cannot zip inputs of different sizes: {n_left} and {n_right} rows")
-    a = with_index(left, left_order, index_col=index_col)
-    b = with_index(right, right_order, index_col=index_col)
-    return a.join(b, index_col)
+    """Pair the i-th row of each side; the job fails if the row counts differ.
+
+    The check needs no extra pass: numbering already counts both sides, and a
+    full join on the position raises an error on any unpaired row or count
+    mismatch when the result is computed.
+    """
+    a = with_index(left, left_order, index_col=index_col, total_col="_q_na")
+    b = with_index(right, right_order, index_col="_q_idx_r", total_col="_q_nb")
+    joined = a.join(b, a[index_col] == b["_q_idx_r"], "full")
+    ok = F.col("_q_na").isNotNull() & F.col("_q_nb").isNotNull() & (F.col("_q_na") == F.col("_q_nb"))
+    checked = joined.withColumn(
+        "_q_check",
+        F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("cannot zip inputs of different sizes"))),
+    )
+    return checked.where(F.col("_q_check")).drop("_q_na", "_q_nb", "_q_idx_r", "_q_check")
 
 
 def zip_shards(

@@ -186,11 +186,12 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def people_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the change feed into the people table, write the merged table and
-    read it back.  Rerunning with the same feed writes the same table."""
+    """Merge the change feed into the people table, write the merged table to a
+    new folder and read it back.  Rerunning with the same feed writes the same
+    table; an existing ``target`` is never replaced."""
     target = target or new_folder(spark, "people-merged")
     merged = apply_changes(people(spark, folder), updates(spark, folder))
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("error").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -246,8 +247,9 @@ def daily_people_upsert_checkpointed(
     pending = days[len(finished):]
     for day in pending[:max_rounds] if max_rounds is not None else pending:
         day_changes = changes.where(F.col("_q_day") == F.lit(day)).drop("_q_day")
-        path = f"{state_dir}/round={day.isoformat()}"
-        apply_changes(current, day_changes).write.mode("overwrite").parquet(path)
+        # a fresh folder per attempt: a round cut short by a stop is simply redone
+        path = f"{state_dir}/round={day.isoformat()}/attempt={uuid.uuid4().hex}"
+        apply_changes(current, day_changes).write.mode("error").parquet(path)
         current = spark.read.parquet(path)
         spark.createDataFrame([(day.isoformat(), path)], "day string, path string").write.mode("append").parquet(
             progress_path
@@ -423,8 +425,8 @@ def person_json_quarantine(spark: SparkSession, folder: str, target: str | None
     target = target or new_folder(spark, "person-json-quarantine")
     checked = jsonlines.line_status(person_json(spark, folder))
     good = jsonlines.person_fields(jsonlines.with_object(checked.where(F.col("status") == "ok")))
-    good.select("line_id", "file_name", "name", "age").write.mode("overwrite").parquet(f"{target}/records")
-    checked.where(F.col("status") == "corrupt").select("line_id", "file_name", "value").write.mode("overwrite").parquet(
+    good.select("line_id", "file_name", "name", "age").write.mode("error").parquet(f"{target}/records")
+    checked.where(F.col("status") == "corrupt").select("line_id", "file_name", "value").write.mode("error").parquet(
         f"{target}/quarantine"
     )
     return checked.select(
@@ -549,11 +551,11 @@ def people_text_quarantine(spark: SparkSession, folder: str, target: str | None
     parsed = delimited.parse_name_age(person_lines(spark, folder)).select(
         "line_id", "file_name", "name", "age", "error", "value"
     )
-    parsed.where(F.col("error").isNull()).select("line_id", "file_name", "name", "age").write.mode("overwrite").parquet(
+    parsed.where(F.col("error").isNull()).select("line_id", "file_name", "name", "age").write.mode("error").parquet(
         f"{target}/records"
     )
     parsed.where(F.col("error").isNotNull()).select("line_id", "file_name", "value", "error").write.mode(
-        "overwrite"
+        "error"
     ).parquet(f"{target}/quarantine")
     return parsed.select("line_id", "file_name", "name", "age", "error")
 

@@ -659,7 +659,10 @@ def export_push_partitions(spark: SparkSession, folder: str, sink: str | None =
     a per-row function counts rows into an accumulator.  ``sink`` must be a
     folder every executor can write.  Returns the manifest: (partition, rows, file).
     """
-    sink = sink or new_folder(spark, "push-export")
+    if sink is None:
+        sink = new_folder(spark, "push-export")
+        if "://" in sink and not sink.startswith("file:"):
+            raise ValueError("give a sink folder that every executor has mounted")
     if sink.startswith("file:"):
         sink = sink[len("file:"):]
     src = pushes(spark, folder).select(

@@ -6,7 +6,7 @@ micro-batch's updated rows to a sink folder through ``foreachBatch``, one
 sub-folder per batch id.  Progress lives in a checkpoint folder; a job started
 again with the same state folder resumes after the last committed batch.
 
-A replayed batch after a crash overwrites its own sub-folder, and every sink
+A replayed batch after a crash writes a second sub-folder, and every sink
 row is a complete, monotone state for its key (a running count that only
 grows, or a change summary that merges by max).  Readers of the sink take the
 largest state per key, so a replay can never count anything twice.
@@ -18,6 +18,8 @@ query for continuous use.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +49,9 @@ def read_stream(spark: SparkSession, source: str, schema: str, files_per_batch:
 
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        # every attempt of a batch writes its own folder; a replayed batch adds
+        # a second copy of the same states, which readers merge away
+        batch.write.mode("error").parquet(f"{sink}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -135,7 +139,8 @@ def start_people_changes(
 
 def people_table(spark: SparkSession, people: DataFrame, state_dir: str) -> DataFrame:
     """The people table with every change summarized so far applied."""
-    summaries = upsert.merge_summaries(spark.read.parquet(f"{state_dir}/sink").drop("batch"), "person_id", PERSON_FIELDS)
+    sink = spark.read.parquet(f"{state_dir}/sink").drop("batch", "attempt")
+    summaries = upsert.merge_summaries(sink, "person_id", PERSON_FIELDS)
     return upsert.apply_summary(people, summaries, "person_id", PERSON_FIELDS).select(*people.columns)
 
 

@@ -156,11 +156,11 @@ def test_layout_jobs_keep_rows(spark, folder):
 def test_failures_are_reported(spark, folder):
     with pytest.raises(Exception):
         words.pipe_first_lines(spark, folder, command=("sh", "-c", "exit 3")).collect()
-    with pytest.raises(ValueError):
-        from quarry.operators.joins import zip_rows
+    from quarry.operators.joins import zip_rows
 
-        lines = read_table(spark, folder, "person_lines")
-        zip_rows(lines, lines.limit(1), ["line_id"], ["line_id"])
+    lines = read_table(spark, folder, "person_lines")
+    with pytest.raises(Exception, match="different sizes"):
+        zip_rows(lines, lines.where("line_id < 3"), ["line_id"], ["line_id"]).collect()
 
 
 def test_global_view_is_dropped_and_cache_released(spark, folder):

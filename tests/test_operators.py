@@ -202,8 +202,10 @@ def test_zip_rows(fx):
     a = fx["low"].select("pos", F.col("value").alias("a"))
     b = fx["high"].select(F.col("pos").alias("p"), F.col("value").alias("b"))
     assert as_set(joins.zip_rows(a, b, ["pos"], ["p"]), "a", "b") == [(1, 6), (2, 7), (3, 8), (4, 9), (5, 10)]
-    with pytest.raises(ValueError):
-        joins.zip_rows(a, b.where("b > 6"), ["pos"], ["p"])
+    with pytest.raises(Exception, match="different sizes"):
+        joins.zip_rows(a, b.where("b > 6"), ["pos"], ["p"]).collect()
+    with pytest.raises(Exception, match="different sizes"):
+        joins.zip_rows(a, b.where("b > 100"), ["pos"], ["p"]).collect()
 
 
 def test_zip_shards_stops_at_the_shorter_shard(fx):
