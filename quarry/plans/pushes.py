@@ -19,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import poisson_cdf, uniform_hash
+from quarry.functions.hashing import poisson_cdf
 from quarry.functions.json import json_string, json_whole_number, parse_json_object
 from quarry.functions.text import CONTROL_AND_SPACE, java_trim, normalize_code
 from quarry.operators import aggregate as agg
-from quarry.operators import custom, joins, ordering, sampling
+from quarry.operators import custom, joins, layout, ordering, sampling
+from quarry.operators.transform import match_cases
 from quarry.sources import catalog
 from quarry.sources.tables import new_folder, read_table, spread
 
@@ -314,8 +315,6 @@ def latency_bands(spark: SparkSession, folder: str) -> DataFrame:
         ((lat >= 100) & (lat <= 999), F.lit("normal")),
         (lat >= 1000, F.lit("slow")),
     ]
-    from quarry.operators.transform import match_cases
-
     return match_cases(pushes(spark, folder).select("push_id", "latency_ms"), cases, "band", keep=["push_id", "latency_ms"])
 
 
@@ -529,9 +528,7 @@ def distinct_devices_approx(spark: SparkSession, folder: str, rsd: float = 0.05)
 
 def partition_pushes_by_device(spark: SparkSession, folder: str, n: int = 64) -> DataFrame:
     """All rows of a device in one of ``n`` partitions (columns pruned before the shuffle)."""
-    from quarry.operators.layout import partition_by_key
-
-    return partition_by_key(pushes(spark, folder).select("push_id", "device_id", "push_ts"), n, "device_id")
+    return layout.partition_by_key(pushes(spark, folder).select("push_id", "device_id", "push_ts"), n, "device_id")
 
 
 PARTITION_PUSHES_BY_DEVICE_SQL = "SELECT push_id, device_id, push_ts FROM push_events"
@@ -539,9 +536,7 @@ PARTITION_PUSHES_BY_DEVICE_SQL = "SELECT push_id, device_id, push_ts FROM push_e
 
 def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per physical partition of the push table as read: (partition, rows, partitions)."""
-    from quarry.operators.layout import partition_profile as profile
-
-    return profile(pushes(spark, folder))
+    return layout.partition_profile(pushes(spark, folder))
 
 
 # User functions ------------------------------------------------------------------
