@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,8 @@ from quarry.operators.transform import conform_schema, rename_columns, row_to_ma
 from quarry.sources import delimited, files, jdbc, jsonlines
 from quarry.sources.tables import new_folder, read_table, spread
 
+log = logging.getLogger(__name__)
+
 PEOPLE = "people"
 UPDATES = "person_updates"
 PERSON_JSON = "person_json"
@@ -169,6 +172,7 @@ def cache_people(spark: SparkSession, folder: str, level: str = "memory_and_disk
         expected = layout.storage_level(level)
         if cached.storageLevel != expected:
             raise RuntimeError(f"cached at {cached.storageLevel}, expected {expected}")
+        log.info("people cached at storage level %s", cached.storageLevel)
         first, second = cached.count(), cached.select("person_id").distinct().count()
         if first != second:
             raise RuntimeError("person_id is not unique in the cached table")
@@ -574,11 +578,17 @@ FROM ({PERSON_LINE_ERROR_SQL})
 """
 
 
-def people_text_age_filter(spark: SparkSession, folder: str, limit: int = 23) -> DataFrame:
+def people_text_age_filter(spark: SparkSession, folder: str, limit: int = 23, rejected: str | None = None) -> DataFrame:
     """Typed person records from 'name, age' lines, registered as a session view
-    and filtered with SQL to ages below ``limit``.  Rejected lines never reach
-    the view; ``people_text_quarantine`` reports them."""
+    and filtered with SQL to ages below ``limit``.
+
+    Rejected lines never reach the view; they are written with their reason to
+    the ``rejected`` folder instead of failing the job."""
+    rejected = rejected or new_folder(spark, "person-lines-rejected")
     parsed = delimited.parse_name_age(person_lines(spark, folder))
+    parsed.where(F.col("error").isNotNull()).select("line_id", "file_name", "value", "error").write.mode(
+        "error"
+    ).parquet(rejected)
     records = parsed.where(F.col("error").isNull()).select("name", "age")
     view = views.temp_view(records, f"people_text_{uuid.uuid4().hex[:8]}")
     return views.sql_query(spark, f"SELECT name, age FROM {view} WHERE age < :limit", limit=int(limit))
@@ -591,9 +601,10 @@ SELECT name, age FROM ({PEOPLE_TEXT_QUARANTINE_SQL}) WHERE error IS NULL AND age
 
 def people_text_named_schema(spark: SparkSession, folder: str, field_names: str = "name age") -> DataFrame:
     """Lines split into non-null string columns named at run time from a
-    space-separated list, registered as a session view."""
+    space-separated list, registered as a session view.  Lines with fewer
+    fields than names are rejected, so every column is declared non-null."""
     names = field_names.split(" ")
-    typed = delimited.parse_named_fields(person_lines(spark, folder), names)
+    typed = delimited.parse_named_fields(person_lines(spark, folder), names, required=True)
     views.temp_view(typed, f"people_named_{uuid.uuid4().hex[:8]}")
     return typed
 

@@ -47,17 +47,20 @@ def parse_name_age(df: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def parse_named_fields(df: DataFrame, names: Sequence[str], value: str = "value") -> DataFrame:
+def parse_named_fields(df: DataFrame, names: Sequence[str], value: str = "value", required: bool = False) -> DataFrame:
     """Lines split into string columns named at run time.
 
     The i-th name takes the i-th field: the first unchanged, later ones trimmed
-    of characters up to U+0020.  Columns may not be null, so lines with fewer
-    fields than names are left out; extra fields are ignored.
+    of characters up to U+0020.  Lines with fewer fields than names are left
+    out; extra fields are ignored.  With ``required`` the columns are declared
+    non-null (every kept line has all its fields, so no value changes).
     """
     parts = fields(value)
     cols = []
     for i, n in enumerate(names):
         piece = F.get(F.col("_q_parts"), i)
+        if required:
+            piece = F.coalesce(piece, F.lit(""))
         cols.append((piece if i == 0 else java_trim(piece)).alias(n))
     return (
         df.select(parts.alias("_q_parts"))
