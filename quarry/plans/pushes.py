@@ -857,3 +857,28 @@ SELECT device_id, push_ts::DATE AS day, count(*)::BIGINT AS rows, count(DISTINCT
        count(DISTINCT CASE WHEN opened THEN push_id END)::BIGINT AS opened
 FROM push_events GROUP BY 1, 2
 """
+
+
+def late_push_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day of push_ts: distinct pushes, those loaded on a later day,
+    and their share.  Copies share their load day, so each push is counted once
+    after a first aggregation on (day, push_id)."""
+    src = pushes(spark, folder).select(
+        F.to_date("push_ts").alias("push_day"),
+        "push_id",
+        (F.to_date("partition_date", "yyyyMMdd") > F.to_date("push_ts")).alias("_q_late"),
+    )
+    per_push = src.groupBy("push_day", "push_id").agg(F.bool_or("_q_late").alias("_q_late"))
+    return per_push.groupBy("push_day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pushes"),
+        F.count(F.when(F.col("_q_late"), 1)).cast("bigint").alias("late"),
+    ).withColumn("late_share", F.col("late") / F.col("pushes"))
+
+
+LATE_PUSH_SHARE_SQL = """
+SELECT push_ts::DATE AS push_day, count(DISTINCT push_id)::BIGINT AS pushes,
+       count(DISTINCT CASE WHEN strptime(partition_date, '%Y%m%d')::DATE > push_ts::DATE THEN push_id END)::BIGINT AS late,
+       count(DISTINCT CASE WHEN strptime(partition_date, '%Y%m%d')::DATE > push_ts::DATE THEN push_id END)::DOUBLE
+         / count(DISTINCT push_id) AS late_share
+FROM push_events GROUP BY 1
+"""
