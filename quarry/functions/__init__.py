@@ -10,9 +10,9 @@ from quarry.functions.text import (
     java_split,
     java_trim,
     normalize_code,
-    normalized_words,
     split_words,
     strip_trailing_cr,
+    word_runs,
 )
 
 __all__ = [
@@ -26,10 +26,10 @@ __all__ = [
     "json_string",
     "json_whole_number",
     "normalize_code",
-    "normalized_words",
     "parse_json_object",
     "poisson_cdf",
     "split_words",
     "strip_trailing_cr",
     "uniform_hash",
+    "word_runs",
 ]

@@ -72,9 +72,9 @@ def split_words(line: Column | str) -> Column:
     return java_split(strip_trailing_cr(line), " ")
 
 
-def normalized_words(line: Column | str) -> Column:
-    """Maximal runs of letters, digits and marks, lower-cased."""
-    return F.transform(F.regexp_extract_all(_col(line), F.lit(WORD_CHARS_REGEX), 0), lambda w: F.lower(w))
+def word_runs(line: Column | str) -> Column:
+    """Maximal runs of letters, digits and marks (everything else separates)."""
+    return F.regexp_extract_all(_col(line), F.lit(WORD_CHARS_REGEX), 0)
 
 
 def comma_pieces(c: Column | str) -> Column:
