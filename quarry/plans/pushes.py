@@ -705,9 +705,10 @@ def load_push_partitioned(
     copies stored once.  Loading a day replaces that day's partition only, so a
     rerun, or a restart after a failed run, gives the same table.
 
-    Rows are range-partitioned on (partition_date, push_id) before the
-    de-duplication, which that placement already satisfies, so each task
-    writes one or two days and there is a single shuffle.
+    Copies are removed first, combined inside each task before the shuffle,
+    so a push re-delivered very many times costs one row per task; the rows
+    left are then range-partitioned on (partition_date, push_id), so each task
+    writes one or two days and a large day is split over several tasks.
     """
     table = table or f"push_warehouse_{uuid.uuid4().hex[:12]}"
     location = location or new_folder(spark, "push-warehouse")
@@ -715,7 +716,7 @@ def load_push_partitioned(
     if days:
         src = src.where(F.col("partition_date").isin(*days))
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    deduped = src.repartitionByRange(n, "partition_date", "push_id").dropDuplicates()
+    deduped = src.dropDuplicates().repartitionByRange(n, "partition_date", "push_id")
     catalog.create_partitioned_table(spark, table, src, "partition_date", location)
     catalog.overwrite_partitions(deduped, table)
     return spark.table(table).select(*PUSH_COLUMNS)
