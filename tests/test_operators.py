@@ -343,3 +343,22 @@ def test_string_rules(spark):
     lines = spark.createDataFrame([("",), ("   ",), ("a  b",), (" a\r",), ("x y  ",)], "value STRING")
     got = [r.w for r in lines.select(split_words("value").alias("w")).collect()]
     assert got == [[""], [], ["a", "", "b"], ["", "a"], ["x", "y"]]
+
+
+def test_word_count_keeps_punctuation_case_and_blank_lines(spark):
+    # a short made-up article: title, blank lines, decimals, hyphens, attached punctuation
+    text = [
+        "Markets Rally",
+        "",
+        "Prices rose 14.2 percent in, high-tech shares.",
+        "",
+        "High-tech and high-tech  percent, respectively.\r",
+        "   ",
+    ]
+    lines = spark.createDataFrame([(t,) for t in text], "value STRING")
+    got = {r.word: r.cnt for r in count_words(lines).collect()}
+    assert got["14.2"] == 1 and got["in,"] == 1 and got["respectively."] == 1
+    assert got["high-tech"] == 2 and got["High-tech"] == 1 and got["percent"] == 1 and got["percent,"] == 1
+    # two blank lines give one empty word each, the double space gives one more
+    assert got[""] == 3
+    assert sum(got.values()) == 2 + 1 + 7 + 1 + 6

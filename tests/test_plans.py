@@ -67,3 +67,12 @@ def test_python_only_where_user_code_runs(spark, folder):
     for df in (merge, pushes.push_payload_fields(spark, folder)):
         text = plan(df)
         assert "Python" not in text and "Pandas" not in text
+
+
+def test_spreading_leaves_wide_inputs_alone(spark):
+    from quarry.sources.tables import spread
+
+    wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert "Exchange" not in plan(spread(wide))
+    narrow = spark.range(0, 1000, 1, 1)
+    assert "RoundRobinPartitioning" in plan(spread(narrow))
