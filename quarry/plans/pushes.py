@@ -883,3 +883,25 @@ SELECT push_ts::DATE AS push_day, count(DISTINCT push_id)::BIGINT AS pushes,
          / count(DISTINCT push_id) AS late_share
 FROM push_events GROUP BY 1
 """
+
+
+def app_version_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Delivery latency per app version and platform (trimmed, lower-cased):
+    rows with a known latency and its approximate 50th, 90th and 99th
+    percentiles, to spot slow releases.
+
+    The percentiles come from a fixed-size sketch per group, combined on the
+    map side, so a version with most of the traffic costs no more memory than
+    a rare one; each is a value of the group whose rank is within
+    rows / ``accuracy`` of the exact one.  The -1 sentinels are left out.
+    """
+    src = pushes(spark, folder).where(F.col("latency_ms") >= 0).select(
+        "app_version", F.lower(java_trim("platform")).alias("platform"), "latency_ms"
+    )
+    q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy)
+    return src.groupBy("app_version", "platform").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), q.alias("_q_p")
+    ).select(
+        "app_version", "platform", "rows",
+        F.col("_q_p")[0].alias("p50"), F.col("_q_p")[1].alias("p90"), F.col("_q_p")[2].alias("p99"),
+    )

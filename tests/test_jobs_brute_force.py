@@ -198,3 +198,25 @@ def test_warehouse_day_count_reads_one_partition(spark, data_root):
     loaded = pushes.load_push_partitioned(spark, folder, table=f"{table}_dedup", days=["20260310"])
     again = pushes.load_push_partitioned(spark, folder, table=f"{table}_dedup", days=["20260310"])
     assert loaded.count() == again.count() == rows.where("partition_date = '20260310'").select("push_id").distinct().count()
+
+
+def test_latency_percentiles_are_close_in_rank(spark, folder):
+    import bisect
+
+    from quarry.functions.text import java_trim
+
+    rows = read_table(spark, folder, "push_events").where("latency_ms >= 0").select(
+        "app_version", F.lower(java_trim("platform")).alias("platform"), "latency_ms"
+    ).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.app_version, r.platform), []).append(r.latency_ms)
+    out = pushes.app_version_latency(spark, folder, accuracy=10_000).collect()
+    assert len(out) == len(groups)
+    for r in out:
+        values = sorted(groups[(r.app_version, r.platform)])
+        assert r.rows == len(values)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
+            target = q * len(values)
+            assert lo - 1 - len(values) / 10_000 <= target <= hi + 1 + len(values) / 10_000
