@@ -114,12 +114,15 @@ def start_daily_push_counts(
 
 
 def daily_push_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current distinct pushes per load day: the largest running count in the sink."""
     return spark.read.parquet(f"{state_dir}/sink").groupBy("partition_date").agg(
         F.max("pushes").cast("bigint").alias("pushes")
     )
 
 
 def run_daily_push_counts(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Count distinct pushes per load day over all push rows that have arrived
+    so far, re-delivered ids counted once, then stop; returns (partition_date, pushes)."""
     _run(start_daily_push_counts(spark, source, state_dir, files_per_batch, available_now=True))
     return daily_push_counts_table(spark, state_dir)
 
@@ -147,5 +150,7 @@ def people_table(spark: SparkSession, people: DataFrame, state_dir: str) -> Data
 def run_people_changes(
     spark: SparkSession, people: DataFrame, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Merge every person change that has arrived so far, in any order, into the
+    people table, then stop; returns the merged people table."""
     _run(start_people_changes(spark, source, state_dir, files_per_batch, available_now=True))
     return people_table(spark, people, state_dir)
