@@ -110,10 +110,11 @@ def cogroup(
 def cartesian(left: DataFrame, right: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
     """All pairs of rows.
 
-    Give ``broadcast_max_rows`` when ``right`` is known to be small: its row count
-    is then checked, and only within that bound is it broadcast.
+    Give ``broadcast_max_rows`` when ``right`` is expected to be small: at most
+    that many rows plus one are counted, and only within the bound is it
+    broadcast; otherwise Spark plans the product without a broadcast.
     """
-    if broadcast_max_rows is not None and right.count() <= broadcast_max_rows:
+    if broadcast_max_rows is not None and right.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
         return left.crossJoin(F.broadcast(right))
     return left.crossJoin(right)
 
