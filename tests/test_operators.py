@@ -362,3 +362,13 @@ def test_word_count_keeps_punctuation_case_and_blank_lines(spark):
     # two blank lines give one empty word each, the double space gives one more
     assert got[""] == 3
     assert sum(got.values()) == 2 + 1 + 7 + 1 + 6
+
+
+def test_zip_shards_then_a_function_per_shard(fx):
+    a = fx["low"].select("shard", "pos", F.col("value").alias("a"))
+    b = fx["high"].select("shard", F.col("pos").alias("p"), F.col("value").alias("b"))
+    paired = joins.zip_shards(a, b, "shard", ["pos"], ["p"]).withColumn(
+        "joined", F.concat_ws("_", F.col("a").cast("string"), F.col("b").cast("string"))
+    )
+    out = paired.groupBy("shard").agg(F.reverse(agg.ordered_list("joined", "k")).alias("parts"))
+    assert as_set(out, "shard", "parts") == [(0, ["2_7", "1_6"]), (1, ["5_10", "4_9", "3_8"])]
