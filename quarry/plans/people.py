@@ -241,24 +241,28 @@ def daily_people_upsert_checkpointed(
     """
     state_dir = state_dir or new_folder(spark, "people-daily")
     progress_path = f"{state_dir}/progress"
-    changes = updates(spark, folder).withColumn("_q_day", F.to_date("changed_at"))
+    # the feed is laid out by day once per run, so each round reads only its
+    # own day's changes instead of scanning the whole feed again
+    by_day = f"{state_dir}/changes-{uuid.uuid4().hex}"
+    updates(spark, folder).withColumn("_q_day", F.date_format("changed_at", "yyyy-MM-dd")).write.mode(
+        "error"
+    ).partitionBy("_q_day").parquet(by_day)
+    changes = spark.read.parquet(by_day).withColumn("_q_day", F.col("_q_day").cast("string"))
     days = [r["_q_day"] for r in changes.select("_q_day").distinct().orderBy("_q_day").collect()]
     try:
         done = {r["day"]: r["path"] for r in spark.read.parquet(progress_path).collect()}
     except AnalysisException:
         done = {}
-    finished = [d for d in days if d.isoformat() in done]
-    current = spark.read.parquet(done[finished[-1].isoformat()]) if finished else people(spark, folder)
+    finished = [d for d in days if d in done]
+    current = spark.read.parquet(done[finished[-1]]) if finished else people(spark, folder)
     pending = days[len(finished):]
     for day in pending[:max_rounds] if max_rounds is not None else pending:
         day_changes = changes.where(F.col("_q_day") == F.lit(day)).drop("_q_day")
         # a fresh folder per attempt: a round cut short by a stop is simply redone
-        path = f"{state_dir}/round={day.isoformat()}/attempt={uuid.uuid4().hex}"
+        path = f"{state_dir}/round={day}/attempt={uuid.uuid4().hex}"
         apply_changes(current, day_changes).write.mode("error").parquet(path)
         current = spark.read.parquet(path)
-        spark.createDataFrame([(day.isoformat(), path)], "day string, path string").write.mode("append").parquet(
-            progress_path
-        )
+        spark.createDataFrame([(day, path)], "day string, path string").write.mode("append").parquet(progress_path)
     return current.select(*PEOPLE_COLUMNS)
 
 
