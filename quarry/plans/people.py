@@ -53,7 +53,9 @@ def people_by_age_decade(spark: SparkSession, folder: str) -> DataFrame:
 
     There are few decades, each holding many people, so each list is sorted in
     id-range pieces and the pieces are concatenated in order."""
-    src = people(spark, folder).select("person_id", F.floor(F.col("age") / 10).cast("bigint").alias("decade"))
+    # floor division in whole numbers: -1 gives -1, and large ages stay exact
+    decade = ((F.col("age") - F.pmod(F.col("age"), F.lit(10))) / F.lit(10)).cast("bigint")
+    src = people(spark, folder).select("person_id", decade.alias("decade"))
     return agg.split_ordered_list(src, "decade", "person_id", "person_id", agg.id_range("person_id"), "person_ids")
 
 

@@ -255,3 +255,15 @@ def test_side_effects_per_row_and_partition(spark, scratch):
         with open(os.path.join(sink, name)) as fh:
             written += json.load(fh)
     assert sorted(written) == list(range(50))
+
+
+def test_text_sink_round_trips_carriage_returns(spark, scratch):
+    from quarry.plans.words import count_words
+
+    # made-up lines: a carriage return inside a word and one before the line end
+    lines = spark.createDataFrame([("a\rb c\r\r",), ("c",)], "value STRING")
+    counts = count_words(lines)
+    target = os.path.join(scratch, "counts")
+    text.write_text(counts, F.concat("word", F.lit("\t"), F.col("cnt").cast("string")), target)
+    back = sorted(r.value for r in spark.read.option("lineSep", "\n").text(target).collect())
+    assert back == sorted(["a\rb\t1", "c\r\t1", "c\t1"])
