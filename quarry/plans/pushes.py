@@ -190,7 +190,7 @@ def late_push_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pushes per (load day, days between push date and load date)."""
     src = pushes(spark, folder).select(
         "partition_date",
-        F.date_diff(F.to_date("partition_date", "yyyyMMdd"), F.to_date("push_ts")).cast("int").alias("lag_days"),
+        F.date_diff(F.try_to_date("partition_date", "yyyyMMdd"), F.to_date("push_ts")).cast("int").alias("lag_days"),
         "push_id",
     )
     return src.groupBy("partition_date", "lag_days").agg(F.count_distinct("push_id").cast("bigint").alias("pushes"))
@@ -867,7 +867,7 @@ def late_push_share(spark: SparkSession, folder: str) -> DataFrame:
     src = pushes(spark, folder).select(
         F.to_date("push_ts").alias("push_day"),
         "push_id",
-        (F.to_date("partition_date", "yyyyMMdd") > F.to_date("push_ts")).alias("_q_late"),
+        (F.try_to_date("partition_date", "yyyyMMdd") > F.to_date("push_ts")).alias("_q_late"),
     )
     per_push = src.groupBy("push_day", "push_id").agg(F.bool_or("_q_late").alias("_q_late"))
     return per_push.groupBy("push_day").agg(
