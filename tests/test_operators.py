@@ -372,3 +372,36 @@ def test_zip_shards_then_a_function_per_shard(fx):
     )
     out = paired.groupBy("shard").agg(F.reverse(agg.ordered_list("joined", "k")).alias("parts"))
     assert as_set(out, "shard", "parts") == [(0, ["2_7", "1_6"]), (1, ["5_10", "4_9", "3_8"])]
+
+
+def test_edge_cases(spark):
+    import pandas as pd
+
+    from quarry.operators import custom
+
+    s = spark.createDataFrame([(",a,,b,,",), ("",), (",,",), ("\t7 ",)], "s STRING")
+    parts = [r.p for r in s.select(java_split("s", ",").alias("p")).collect()]
+    assert parts[:3] == [["", "a", "", "b"], [""], []]
+    assert s.select(java_trim("s").alias("t")).collect()[3].t == "7"
+    assert spark.range(1).select((F.lit(-3) % F.lit(2)).alias("r")).first().r == -1
+    one_key = spark.createDataFrame([("k", 2, 0), ("k", None, 1), ("k", 1, 2)], "key STRING, v INT, pos INT")
+    assert agg.group_by_key(one_key, "key", "v", "pos").first()["values"] == [2, None, 1]
+    single = spark.createDataFrame([(5, 0)], "v INT, shard INT")
+    assert agg.fold_all(single, "v", "shard", 3, 1).first().total == 9
+    empty = spark.createDataFrame([], "v INT, pos INT")
+    assert agg.max_value(empty, "v").first()[0] is None
+    assert agg.reduce_all(empty, F.sum("v")).first()[0] is None
+    assert ordering.first_rows(empty, ["pos"], 1).count() == 0
+    low = spark.createDataFrame([(i,) for i in range(1, 6)], "value INT")
+    only_one = transform.match_cases(low, [(F.col("value") == 1, F.lit("one"))], "v")
+    assert [r.v for r in only_one.collect()] == ["one"]
+
+    def partition_sum(batches):
+        total = 0
+        for b in batches:
+            total += int(b["id"].sum())
+        yield pd.DataFrame({"total": [total]})
+
+    big = spark.range(0, 25_000, 1, 1)
+    sums = custom.map_partitions(big, partition_sum, "total long").collect()
+    assert [r.total for r in sums] == [sum(range(25_000))]
