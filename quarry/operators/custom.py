@@ -47,7 +47,9 @@ def foreach_partition(df: DataFrame, fn: Callable[[Iterator[Any]], None]) -> Non
 
 class ShardFold(Protocol):
     """A per-shard function in streaming form: it sees every row of its shard,
-    one batch at a time, and emits rows once the shard ends."""
+    one batch at a time, and emits rows once the shard ends.  It may also
+    define ``drain(state) -> pd.DataFrame | None`` to emit rows as it goes, so
+    that its output never has to wait, in memory, for the end of the shard."""
 
     def start(self, shard: Any) -> Any: ...
 
@@ -87,6 +89,8 @@ def map_shards(
     order = [F.col(shard_col)] + [F.col(o) if isinstance(o, str) else o for o in order_by]
     placed = tagged.repartition(shard_col).sortWithinPartitions(*order)
 
+    drain = getattr(fn, "drain", None)
+
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         started = False
@@ -96,6 +100,10 @@ def map_shards(
                     yield fn.finish(current, state)
                 current, state, started = key, fn.start(key), True
             state = fn.add(state, piece.drop(columns=[shard_col]))
+            if drain is not None:
+                rows = drain(state)
+                if rows is not None and len(rows):
+                    yield rows
         if started:
             yield fn.finish(current, state)
 
@@ -103,11 +111,16 @@ def map_shards(
 
 
 class _Piped:
-    """One external process fed through stdin while stdout is drained by a thread."""
+    """One external process fed through stdin while stdout is drained by a thread.
+
+    Complete output lines can be taken at any time, so a command that prints a
+    lot never has its whole output held in memory."""
 
     def __init__(self, command: Sequence[str]):
         self.proc = subprocess.Popen(list(command), stdin=subprocess.PIPE, stdout=subprocess.PIPE)
         self.chunks: list[bytes] = []
+        self.lock = threading.Lock()
+        self.partial = b""
         self.reader = threading.Thread(target=self._drain, daemon=True)
         self.reader.start()
         self.open = True
@@ -115,7 +128,8 @@ class _Piped:
     def _drain(self) -> None:
         assert self.proc.stdout is not None
         for chunk in iter(lambda: self.proc.stdout.read(65536), b""):
-            self.chunks.append(chunk)
+            with self.lock:
+                self.chunks.append(chunk)
 
     def feed(self, lines: Iterable[str]) -> None:
         if not self.open:
@@ -127,6 +141,16 @@ class _Piped:
         except BrokenPipeError:
             self.open = False
 
+    def take_lines(self, final: bool = False) -> list[str]:
+        """Complete lines printed so far (all remaining output when ``final``)."""
+        with self.lock:
+            data, self.chunks = self.partial + b"".join(self.chunks), []
+        pieces = data.split(b"\n")
+        self.partial = b"" if final else pieces.pop()
+        if final and pieces and pieces[-1] == b"":
+            pieces.pop()
+        return [p.decode("utf-8") for p in pieces]
+
     def close(self, command: Sequence[str]) -> list[str]:
         try:
             assert self.proc.stdin is not None
@@ -137,11 +161,7 @@ class _Piped:
         self.reader.join()
         if code != 0:
             raise RuntimeError(f"command {list(command)} exited with status {code}")
-        out = b"".join(self.chunks).decode("utf-8")
-        lines = out.split("\n")
-        if lines and lines[-1] == "":
-            lines.pop()
-        return lines
+        return self.take_lines(final=True)
 
 
 def pipe_shards(
@@ -163,14 +183,18 @@ def pipe_shards(
 
     class Pipe:
         def start(self, shard_value):
-            return _Piped(cmd)
+            return (shard_value, _Piped(cmd))
+
+        def add(self, state, batch):
+            state[1].feed(batch[value].tolist())
+            return state
 
-        def add(self, proc, batch):
-            proc.feed(batch[value].tolist())
-            return proc
+        def drain(self, state):
+            lines = state[1].take_lines()
+            return pd.DataFrame({"shard": [state[0]] * len(lines), "value": lines}) if lines else None
 
-        def finish(self, shard_value, proc):
-            lines = proc.close(cmd)
+        def finish(self, shard_value, state):
+            lines = state[1].close(cmd)
             return pd.DataFrame({"shard": [shard_value] * len(lines), "value": lines})
 
     s = F.col(shard) if isinstance(shard, str) else shard

@@ -267,3 +267,10 @@ def test_text_sink_round_trips_carriage_returns(spark, scratch):
     text.write_text(counts, F.concat("word", F.lit("\t"), F.col("cnt").cast("string")), target)
     back = sorted(r.value for r in spark.read.option("lineSep", "\n").text(target).collect())
     assert back == sorted(["a\rb\t1", "c\r\t1", "c\t1"])
+
+
+def test_pipe_streams_large_output_per_shard(spark):
+    df = spark.range(0, 30_000, 1, 3).select((F.col("id") % 2).alias("shard"), F.col("id").cast("string").alias("v"), "id")
+    out = custom.pipe_shards(df, "shard", "v", ["cat"], order_by=["id"])
+    got = out.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("value").cast("long")).alias("lo"))
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 15_000, 0), (1, 15_000, 1)]
