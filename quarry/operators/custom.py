@@ -64,12 +64,21 @@ def _runs(batches: Iterable[pd.DataFrame], col: str) -> Iterator[tuple[Any, pd.D
         if len(b) == 0:
             continue
         values = b[col]
-        change = values.ne(values.shift()).to_numpy()
+        prev = values.shift()
+        same = values.eq(prev) | (values.isna() & prev.isna())
+        same.iloc[0] = False
+        change = (~same).to_numpy()
         starts = [int(i) for i in np.flatnonzero(change)] + [len(b)]
         for s, e in zip(starts[:-1], starts[1:]):
             yield values.iat[s], b.iloc[s:e]
 
 
+def _same_key(a: Any, b: Any) -> bool:
+    if pd.isna(a) or pd.isna(b):
+        return bool(pd.isna(a) and pd.isna(b))
+    return bool(a == b)
+
+
 def map_shards(
     df: DataFrame,
     shard: Column | str,
@@ -95,7 +104,7 @@ def map_shards(
         current, state = None, None
         started = False
         for key, piece in _runs(batches, shard_col):
-            if not started or key != current:
+            if not started or not _same_key(key, current):
                 if started:
                     yield fn.finish(current, state)
                 current, state, started = key, fn.start(key), True

@@ -274,3 +274,19 @@ def test_pipe_streams_large_output_per_shard(spark):
     out = custom.pipe_shards(df, "shard", "v", ["cat"], order_by=["id"])
     got = out.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("value").cast("long")).alias("lo"))
     assert sorted(tuple(r) for r in got.collect()) == [(0, 15_000, 0), (1, 15_000, 1)]
+
+
+def test_shard_function_sees_a_null_shard_once(spark):
+    class Count:
+        def start(self, shard):
+            return 0
+
+        def add(self, state, batch):
+            return state + len(batch)
+
+        def finish(self, shard, state):
+            return pd.DataFrame({"shard": [None if pd.isna(shard) else int(shard)], "n": [state]})
+
+    df = spark.range(100).select(F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 2).alias("s"))
+    out = sorted((r.shard if r.shard is not None else -1, r.n) for r in custom.map_shards(df, "s", Count(), "shard long, n long").collect())
+    assert out == [(-1, 34), (0, 33), (1, 33)]
