@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import subprocess
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
@@ -217,15 +216,12 @@ def apply_table_function(
     df: DataFrame, table_function: Any, argument: str, keep: Sequence[str], out_columns: Sequence[str]
 ) -> DataFrame:
     """Join each row laterally with the rows a user table function yields for
-    ``argument``; ``keep`` columns of the input are repeated on every output row."""
-    spark = df.sparkSession
-    view = f"_q_udtf_input_{uuid.uuid4().hex}"
-    fname = f"_q_udtf_{uuid.uuid4().hex}"
-    spark.udtf.register(fname, table_function)
-    df.createOrReplaceTempView(view)
-    kept = ", ".join(f"i.`{k}`" for k in keep)
-    outs = ", ".join(f"t.`{c}`" for c in out_columns)
-    return spark.sql(f"SELECT {kept}, {outs} FROM {view} i, LATERAL {fname}(i.`{argument}`) t")
+    ``argument``; ``keep`` columns of the input are repeated on every output row.
+
+    Rows are handed to the function in Arrow batches where it runs; a row for
+    which it yields nothing gives no output row."""
+    rows = df.lateralJoin(table_function(F.col(argument).outer()))
+    return rows.select(*keep, *out_columns)
 
 
 class Aggregator(Protocol):
