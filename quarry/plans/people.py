@@ -584,9 +584,11 @@ FROM ({PERSON_LINE_ERROR_SQL})
 """
 
 
-def people_text_age_filter(spark: SparkSession, folder: str, limit: int = 23, rejected: str | None = None) -> DataFrame:
-    """Typed person records from 'name, age' lines, registered as a session view
-    and filtered with SQL to ages below ``limit``.
+def people_text_age_filter(
+    spark: SparkSession, folder: str, limit: int = 23, rejected: str | None = None, view: str = "people_text"
+) -> DataFrame:
+    """Typed person records from 'name, age' lines, registered as the session
+    view ``view`` and filtered with SQL to ages below ``limit``.
 
     Rejected lines never reach the view; they are written with their reason to
     the ``rejected`` folder instead of failing the job."""
@@ -596,8 +598,8 @@ def people_text_age_filter(spark: SparkSession, folder: str, limit: int = 23, re
         "error"
     ).parquet(rejected)
     records = parsed.where(F.col("error").isNull()).select("name", "age")
-    view = views.temp_view(records, f"people_text_{uuid.uuid4().hex[:8]}")
-    return views.sql_query(spark, f"SELECT name, age FROM {view} WHERE age < :limit", limit=int(limit))
+    views.temp_view(records, view)
+    return views.sql_query(spark, f"SELECT name, age FROM `{view}` WHERE age < :limit", limit=int(limit))
 
 
 PEOPLE_TEXT_AGE_FILTER_SQL = f"""
@@ -605,13 +607,15 @@ SELECT name, age FROM ({PEOPLE_TEXT_QUARANTINE_SQL}) WHERE error IS NULL AND age
 """
 
 
-def people_text_named_schema(spark: SparkSession, folder: str, field_names: str = "name age") -> DataFrame:
+def people_text_named_schema(
+    spark: SparkSession, folder: str, field_names: str = "name age", view: str = "people_named"
+) -> DataFrame:
     """Lines split into non-null string columns named at run time from a
     space-separated list, registered as a session view.  Lines with fewer
     fields than names are rejected, so every column is declared non-null."""
     names = field_names.split(" ")
     typed = delimited.parse_named_fields(person_lines(spark, folder), names, required=True)
-    views.temp_view(typed, f"people_named_{uuid.uuid4().hex[:8]}")
+    views.temp_view(typed, view)
     return typed
 
 
