@@ -905,3 +905,24 @@ def app_version_latency(spark: SparkSession, folder: str, accuracy: int = 10_000
         "app_version", "platform", "rows",
         F.col("_q_p")[0].alias("p50"), F.col("_q_p")[1].alias("p90"), F.col("_q_p")[2].alias("p99"),
     )
+
+
+def open_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day of push_ts (0-23): distinct pushes, opened pushes, pushes
+    with a known open flag and the open rate among those, to choose send times.
+    Each push counts once; its copies are combined before the shuffle."""
+    per_push = pushes(spark, folder).select(F.hour("push_ts").alias("hour"), "push_id", "opened").distinct()
+    return per_push.groupBy("hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pushes"),
+        F.count(F.when(F.col("opened"), 1)).cast("bigint").alias("opened"),
+        F.count("opened").cast("bigint").alias("known"),
+    ).withColumn("open_rate", F.when(F.col("known") > 0, F.col("opened") / F.col("known")))
+
+
+OPEN_RATE_BY_HOUR_SQL = """
+WITH p AS (SELECT DISTINCT hour(push_ts) AS hour, push_id, opened FROM push_events)
+SELECT hour::INTEGER AS hour, count(*)::BIGINT AS pushes, count(*) FILTER (WHERE opened)::BIGINT AS opened,
+       count(opened)::BIGINT AS known,
+       CASE WHEN count(opened) = 0 THEN NULL ELSE (count(*) FILTER (WHERE opened))::DOUBLE / count(opened) END AS open_rate
+FROM p GROUP BY 1
+"""
