@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from quarry.functions.json import json_string, json_whole_number
-from quarry.functions.text import comma_pieces, java_trim
+from quarry.functions.text import comma_pieces, is_blank, java_trim
 from quarry.operators import aggregate as agg
 from quarry.operators import joins, layout, upsert, views
 from quarry.operators.transform import conform_schema, rename_columns, row_to_map
@@ -430,17 +430,21 @@ FROM o
 def person_json_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Status of every JSON line ('ok', 'blank', 'corrupt'), with corrupt lines' text.
 
-    Parsed records are written to ``<target>/records`` and corrupt lines to
-    ``<target>/quarantine``.
+    Each line is parsed once and written under ``<target>/outcome=<status>/``:
+    the 'ok' folder holds the parsed records (name, age), the 'corrupt' folder
+    is the quarantine of lines that are not one JSON object.
     """
     target = target or new_folder(spark, "person-json-quarantine")
-    checked = jsonlines.line_status(person_json(spark, folder))
-    good = jsonlines.person_fields(jsonlines.with_object(checked.where(F.col("status") == "ok")))
-    good.select("line_id", "file_name", "name", "age").write.mode("error").parquet(f"{target}/records")
-    checked.where(F.col("status") == "corrupt").select("line_id", "file_name", "value").write.mode("error").parquet(
-        f"{target}/quarantine"
+    checked = jsonlines.person_fields(jsonlines.with_object(person_json(spark, folder))).withColumn(
+        "status",
+        F.when(F.col(jsonlines.OBJ).isNotNull(), F.lit("ok"))
+        .when(F.col("value").isNull() | is_blank("value"), F.lit("blank"))
+        .otherwise(F.lit("corrupt")),
     )
-    return checked.select(
+    stored = files.write_by_outcome(
+        checked.select("line_id", "file_name", "value", "name", "age", "status"), F.col("status"), target
+    )
+    return stored.select(
         "line_id", "file_name", "status", F.when(F.col("status") == "corrupt", F.col("value")).alias("raw")
     )
 
@@ -551,20 +555,16 @@ PEOPLE_RENAME_POSITIONAL_SQL = f"SELECT age AS name, name AS age FROM ({PERSON_R
 def people_text_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every comma-separated line with its typed fields or the rule it broke.
 
-    Accepted records are written to ``<target>/records`` and rejected lines with
-    their reason to ``<target>/quarantine``.
+    Each line is parsed once and written under ``<target>/outcome=accepted/``
+    (typed records) or ``<target>/outcome=rejected/`` (the line with its reason).
     """
     target = target or new_folder(spark, "person-lines-quarantine")
     parsed = delimited.parse_name_age(person_lines(spark, folder)).select(
         "line_id", "file_name", "name", "age", "error", "value"
     )
-    parsed.where(F.col("error").isNull()).select("line_id", "file_name", "name", "age").write.mode("error").parquet(
-        f"{target}/records"
-    )
-    parsed.where(F.col("error").isNotNull()).select("line_id", "file_name", "value", "error").write.mode(
-        "error"
-    ).parquet(f"{target}/quarantine")
-    return parsed.select("line_id", "file_name", "name", "age", "error")
+    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    stored = files.write_by_outcome(parsed, outcome, target)
+    return stored.select("line_id", "file_name", "name", "age", "error")
 
 
 SPLIT_LINES_SQL = """
@@ -590,14 +590,16 @@ def people_text_age_filter(
     """Typed person records from 'name, age' lines, registered as the session
     view ``view`` and filtered with SQL to ages below ``limit``.
 
-    Rejected lines never reach the view; they are written with their reason to
-    the ``rejected`` folder instead of failing the job."""
-    rejected = rejected or new_folder(spark, "person-lines-rejected")
-    parsed = delimited.parse_name_age(person_lines(spark, folder))
-    parsed.where(F.col("error").isNotNull()).select("line_id", "file_name", "value", "error").write.mode(
-        "error"
-    ).parquet(rejected)
-    records = parsed.where(F.col("error").isNull()).select("name", "age")
+    Each line is parsed once; rejected lines never reach the view and are kept
+    with their reason under ``<rejected>/outcome=rejected/`` instead of failing
+    the job."""
+    rejected = rejected or new_folder(spark, "person-lines-checked")
+    parsed = delimited.parse_name_age(person_lines(spark, folder)).select(
+        "line_id", "file_name", "name", "age", "error", "value"
+    )
+    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    stored = files.write_by_outcome(parsed, outcome, rejected)
+    records = stored.where(F.col("outcome") == "accepted").select("name", "age")
     views.temp_view(records, view)
     return views.sql_query(spark, f"SELECT name, age FROM `{view}` WHERE age < :limit", limit=int(limit))
 

@@ -39,3 +39,14 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def write_by_outcome(df: DataFrame, outcome, path: str, column: str = "outcome") -> DataFrame:
+    """Write every row once into ``path/<column>=<value>/`` by its outcome
+    (accepted, rejected, ...) and read the folder back.
+
+    Jobs that set bad rows aside thus compute their parse once: both outputs
+    and the returned rows come from the same write.
+    """
+    df.withColumn(column, outcome).write.mode("error").partitionBy(column).parquet(path)
+    return df.sparkSession.read.parquet(path)
