@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import poisson_cdf, uniform_hash
+from quarry.operators.layout import checkpoint_table
 from quarry.operators.ordering import with_index
 
 
@@ -54,7 +55,9 @@ def sample_exact(df: DataFrame, key: str, n: int, seed: int, u_col: str = "u") -
     threshold = min(1.0, margin / rows)
     keys = df.select(key)
     if threshold < 1.0:
-        candidates = keys.where(uniform_hash(key, seed) < F.lit(threshold)).distinct()
+        # the few candidates are saved to reliable storage, so the table is
+        # scanned once to find them and not again to pick from them
+        candidates = checkpoint_table(keys.where(uniform_hash(key, seed) < F.lit(threshold)).distinct())
         if candidates.count() >= n:
             keys = candidates
         else:

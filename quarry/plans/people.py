@@ -477,8 +477,10 @@ def people_json_to_database(spark: SparkSession, folder: str, conn: jdbc.Connect
     conn = conn or jdbc.connection_from_conf(spark)
     table = f"PEOPLE_JSON_{uuid.uuid4().hex[:12].upper()}"
     records = json_people(spark, folder).select("name", "age")
-    jdbc.write_table(records, conn, table, mode="ignore")
-    jdbc.append_rows(records, jdbc.Connection(conn.url, dict(conn.properties)), table)
+    # both writes use the same parsed records, kept for the length of the job
+    with layout.persisted(records, "memory_and_disk") as kept:
+        jdbc.write_table(kept, conn, table, mode="ignore")
+        jdbc.append_rows(kept, jdbc.Connection(conn.url, dict(conn.properties)), table)
     return jdbc.read_table(spark, conn, table).select("name", "age")
 
 

@@ -10,6 +10,7 @@ unless the result itself is one row for it.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -651,8 +652,9 @@ def export_push_partitions(spark: SparkSession, folder: str, sink: str | None =
     Each partition is written by a per-partition function as one JSON-lines
     file named after the partition (written to a temporary name and renamed,
     so a retried task replaces rather than duplicates it) plus a manifest line;
-    a per-row function counts rows into an accumulator.  ``sink`` must be a
-    folder every executor can write.  Returns the manifest: (partition, rows, file).
+    inside it a per-row function formats each row and counts it into an
+    accumulator, so the table is read once.  ``sink`` must be a folder every
+    executor can write.  Returns the manifest: (partition, rows, file, rows_seen).
     """
     if sink is None:
         sink = new_folder(spark, "push-export")
@@ -666,12 +668,11 @@ def export_push_partitions(spark: SparkSession, folder: str, sink: str | None =
     )
     seen = spark.sparkContext.accumulator(0)
 
-    def count_row(_row) -> None:
+    def send_row(row, out) -> None:
+        out.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
         seen.add(1)
 
     def write_partition(rows) -> None:
-        import json
-
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         os.makedirs(sink, exist_ok=True)
@@ -680,7 +681,7 @@ def export_push_partitions(spark: SparkSession, folder: str, sink: str | None =
         n = 0
         with open(tmp, "w", encoding="utf-8") as out:
             for r in rows:
-                out.write(json.dumps(r.asDict(), ensure_ascii=False) + "\n")
+                send_row(r, out)
                 n += 1
         os.replace(tmp, data)
         manifest = os.path.join(sink, f"manifest-{pid:05d}.json")
@@ -689,7 +690,6 @@ def export_push_partitions(spark: SparkSession, folder: str, sink: str | None =
             out.write(json.dumps({"partition": pid, "rows": n, "file": os.path.basename(data)}) + "\n")
         os.replace(mtmp, manifest)
 
-    custom.foreach_row(src, count_row)
     custom.foreach_partition(src, write_partition)
     manifest = spark.read.schema("partition int, rows bigint, file string").json(f"{sink}/manifest-*.json")
     return manifest.withColumn("rows_seen", F.lit(int(seen.value)).cast("bigint"))
