@@ -67,8 +67,22 @@ def _start(updates: DataFrame, state_dir: str, available_now: bool, name: str) -
     return writer.start()
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
+def _run(spark: SparkSession, start, state_partitions: int | None) -> None:
+    """Run a stream started by ``start()`` until it has caught up.
+
+    A new stream takes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` and keeps it in its checkpoint; with
+    ``state_partitions`` that setting is applied only while this run lasts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(int(state_partitions)))
+    try:
+        query = start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
@@ -92,9 +106,11 @@ def word_count_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/sink").groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
-def run_word_count(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def run_word_count(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Count all words that have arrived so far, then stop; returns the counts."""
-    _run(start_word_count(spark, source, state_dir, files_per_batch, available_now=True))
+    _run(spark, lambda: start_word_count(spark, source, state_dir, files_per_batch, available_now=True), state_partitions)
     return word_count_table(spark, state_dir)
 
 
@@ -120,10 +136,14 @@ def daily_push_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def run_daily_push_counts(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def run_daily_push_counts(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Count distinct pushes per load day over all push rows that have arrived
     so far, re-delivered ids counted once, then stop; returns (partition_date, pushes)."""
-    _run(start_daily_push_counts(spark, source, state_dir, files_per_batch, available_now=True))
+    _run(
+        spark, lambda: start_daily_push_counts(spark, source, state_dir, files_per_batch, available_now=True), state_partitions
+    )
     return daily_push_counts_table(spark, state_dir)
 
 
@@ -148,9 +168,16 @@ def people_table(spark: SparkSession, people: DataFrame, state_dir: str) -> Data
 
 
 def run_people_changes(
-    spark: SparkSession, people: DataFrame, source: str, state_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    people: DataFrame,
+    source: str,
+    state_dir: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Merge every person change that has arrived so far, in any order, into the
     people table, then stop; returns the merged people table."""
-    _run(start_people_changes(spark, source, state_dir, files_per_batch, available_now=True))
+    _run(
+        spark, lambda: start_people_changes(spark, source, state_dir, files_per_batch, available_now=True), state_partitions
+    )
     return people_table(spark, people, state_dir)

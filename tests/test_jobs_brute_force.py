@@ -88,8 +88,12 @@ def _two_waves(spark, df, key, run):
 def test_streaming_word_count_survives_restart(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     lines = read_table(spark, folder, "article_lines")
-    out = _two_waves(spark, lines, "line_id", lambda s, st: incremental.run_word_count(spark, s, st, files_per_batch=1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = _two_waves(
+        spark, lines, "line_id", lambda s, st: incremental.run_word_count(spark, s, st, files_per_batch=1, state_partitions=3)
+    )
     assert_same_rows(out, folder, words.WORD_COUNT_SQL)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
 def test_streaming_daily_pushes_ignore_copies_across_batches(spark, data_root):
