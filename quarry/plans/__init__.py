@@ -1,8 +1,12 @@
 """The named jobs over the project's tables.
 
-* ``words``  - the article text files (``article_lines``)
-* ``pushes`` - the device push warehouse (``push_events``, ``categories``) and its joins with people
-* ``people`` - person records (``people``), their change feed (``person_updates``) and person files
+* ``words``          - the article text files (``article_lines``)
+* ``pushes``         - the device push warehouse (``push_events``): aggregates, copies, late loads, layout, the partitioned table
+* ``push_order``     - positions, top-k, batches, repeatable samples and estimates over pushes
+* ``push_user_code`` - user functions over pushes: per row, per partition, per shard, an aggregator, an external sink
+* ``push_people``    - pushes joined and co-grouped with people and their changes
+* ``push_reports``   - category, device, late-load, latency and open-rate reports
+* ``people``         - person records (``people``), their change feed (``person_updates``) and person files
 
 Every job is a function ``job(spark, folder, **parameters) -> DataFrame``; most
 have their DuckDB reference SQL beside them as a ``<JOB>_SQL`` constant.

@@ -1,4 +1,8 @@
-"""Jobs over the device push warehouse table (``push_events``) and its joins.
+"""Jobs over the device push warehouse table (``push_events``): keyed and
+global aggregates, copies and late loads, day-level set operations, layout
+and the partitioned warehouse table.  Ordered views and samples live in
+``push_order``, user code in ``push_user_code``, joins with people in
+``push_people`` and reports in ``push_reports``.
 
 Facts the plans rely on: rows equal in push_id are copies of one another
 (re-deliveries); one device carries a large share of all rows; ~40% of rows
@@ -10,21 +14,15 @@ unless the result itself is one row for it.
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import poisson_cdf
 from quarry.functions.json import json_string, json_whole_number, parse_json_object
-from quarry.functions.text import CONTROL_AND_SPACE, java_trim, normalize_code
+from quarry.functions.text import java_trim, normalize_code
 from quarry.operators import aggregate as agg
-from quarry.operators import custom, joins, layout, ordering, sampling
+from quarry.operators import joins, layout
 from quarry.operators.transform import match_cases
 from quarry.sources import catalog
 from quarry.sources.tables import new_folder, read_table, spread
@@ -358,172 +356,6 @@ FROM j
 """
 
 
-# Ordering, top-k and batches ---------------------------------------------------
-
-
-def pushes_sorted_by_latency(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row with its position in (latency desc nulls last, push_id) order."""
-    src = pushes(spark, folder).select("push_id", "latency_ms")
-    order = [F.col("latency_ms").desc_nulls_last(), F.col("push_id").asc()]
-    return ordering.with_index(src, order, index_col="pos").select("pos", "push_id", "latency_ms")
-
-
-PUSHES_SORTED_BY_LATENCY_SQL = (
-    "SELECT (row_number() OVER (ORDER BY latency_ms DESC NULLS LAST, push_id) - 1)::BIGINT AS pos, push_id, latency_ms FROM push_events"
-)
-
-
-def first_pushes(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows by (push_ts, push_id) with positions from 0."""
-    src = pushes(spark, folder).select("push_id", "push_ts")
-    top = ordering.first_rows(src, ["push_ts", "push_id"], n, pos_col="pos")
-    return top.select(F.col("pos").cast("bigint"), "push_id", "push_ts")
-
-
-def first_pushes_sql(n: int = 10) -> str:
-    return (
-        "SELECT pos, push_id, push_ts FROM (SELECT (row_number() OVER (ORDER BY push_ts, push_id) - 1)::BIGINT AS pos, "
-        f"push_id, push_ts FROM push_events) WHERE pos < {int(n)}"
-    )
-
-
-FIRST_PUSHES_SQL = first_pushes_sql()
-
-
-def fastest_pushes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` smallest latencies (duplicates kept), ranked from 1."""
-    src = pushes(spark, folder).where(F.col("latency_ms").isNotNull()).select("push_id", "latency_ms")
-    top = ordering.bottom_k(src, "latency_ms", k, tie_break=["push_id"], rank_col="rank")
-    return top.select(F.col("rank").cast("int"), "push_id", "latency_ms")
-
-
-def slowest_pushes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` largest latencies (duplicates kept), ranked from 1."""
-    src = pushes(spark, folder).where(F.col("latency_ms").isNotNull()).select("push_id", "latency_ms")
-    top = ordering.top_k(src, "latency_ms", k, tie_break=["push_id"], rank_col="rank")
-    return top.select(F.col("rank").cast("int"), "push_id", "latency_ms")
-
-
-def ranked_latency_sql(direction: str, k: int = 10) -> str:
-    return (
-        "SELECT rank, push_id, latency_ms FROM (SELECT row_number() OVER (ORDER BY latency_ms "
-        f"{direction}, push_id)::INTEGER AS rank, push_id, latency_ms FROM push_events WHERE latency_ms IS NOT NULL) "
-        f"WHERE rank <= {int(k)}"
-    )
-
-
-FASTEST_PUSHES_SQL = ranked_latency_sql("ASC")
-SLOWEST_PUSHES_SQL = ranked_latency_sql("DESC")
-
-
-def assign_push_batches(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
-    """Batch number of every row when the (push_ts, push_id)-ordered rows are cut
-    into ``n`` contiguous near-equal batches, larger ones last."""
-    src = pushes(spark, folder).select("push_id", "push_ts")
-    return ordering.assign_batches(src, ["push_ts", "push_id"], n).select("push_id", "batch")
-
-
-def assign_push_batches_sql(n: int = 8) -> str:
-    return (
-        f"SELECT push_id, ((row_number() OVER (ORDER BY push_ts, push_id) * {int(n)} - 1) // count(*) OVER ())::INTEGER AS batch "
-        "FROM push_events"
-    )
-
-
-ASSIGN_PUSH_BATCHES_SQL = assign_push_batches_sql()
-
-
-# Sampling and estimates ---------------------------------------------------------
-
-
-def sample_pushes_bernoulli(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Rows whose key hash falls below ``fraction``; copies go together."""
-    return sampling.sample_bernoulli(pushes(spark, folder), "push_id", fraction, seed)
-
-
-def sample_bernoulli_sql(fraction: float = 0.01, seed: int = 42) -> str:
-    return f"SELECT * FROM push_events WHERE {hash_sql('push_id', seed)} < {float(fraction)!r}"
-
-
-SAMPLE_PUSHES_BERNOULLI_SQL = sample_bernoulli_sql()
-
-
-def sample_pushes_poisson(spark: SparkSession, folder: str, fraction: float = 1.5, seed: int = 42) -> DataFrame:
-    """Sample with replacement: (push_id, copy) for each of a row's Poisson copies."""
-    return sampling.sample_poisson(pushes(spark, folder).select("push_id"), "push_id", fraction, seed)
-
-
-def sample_poisson_sql(fraction: float = 1.5, seed: int = 42) -> str:
-    cdf = ", ".join(repr(v) for v in poisson_cdf(float(fraction)))
-    return (
-        "SELECT push_id, unnest(range(c))::INTEGER AS copy FROM (SELECT push_id, "
-        f"len(list_filter([{cdf}], lambda x: x <= {hash_sql('push_id', seed)})) AS c FROM push_events) WHERE c > 0"
-    )
-
-
-SAMPLE_PUSHES_POISSON_SQL = sample_poisson_sql()
-
-
-def sample_pushes_exact(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` distinct pushes: the smallest key hashes, ties by push_id."""
-    return sampling.sample_exact(pushes(spark, folder).select("push_id"), "push_id", n, seed)
-
-
-def sample_exact_sql(n: int = 100, seed: int = 42) -> str:
-    return (
-        f"SELECT push_id, {hash_sql('push_id', seed)} AS u FROM (SELECT DISTINCT push_id FROM push_events) "
-        f"ORDER BY u, push_id LIMIT {int(n)}"
-    )
-
-
-SAMPLE_PUSHES_EXACT_SQL = sample_exact_sql()
-
-
-def push_count_approx(
-    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42, confidence: float = 0.95
-) -> DataFrame:
-    """Row-count estimate from a repeatable sample: (estimate, low, high, confidence)."""
-    sampled = sampling.sample_bernoulli(pushes(spark, folder).select("push_id"), "push_id", fraction, seed)
-    return agg.count_approx(sampled, fraction, confidence)
-
-
-def estimate_sql(select_k: str, group: str, fraction: float, confidence: float) -> str:
-    z = agg.normal_quantile(confidence)
-    f = float(fraction)
-    return (
-        f"SELECT {group}k / {f!r} AS estimate, greatest(k / {f!r} - {z!r} * sqrt(k * {1 - f!r}) / {f!r}, 0.0) AS low, "
-        f"k / {f!r} + {z!r} * sqrt(k * {1 - f!r}) / {f!r} AS high FROM ({select_k})"
-    )
-
-
-PUSH_COUNT_APPROX_SQL = (
-    estimate_sql(f"SELECT count(*) AS k FROM push_events WHERE {hash_sql('push_id', 42)} < 0.01", "", 0.01, 0.95)
-    .replace(" FROM (", ", 0.95 AS confidence FROM (", 1)
-)
-
-
-def category_count_approx(
-    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42, confidence: float = 0.95
-) -> DataFrame:
-    """Per normalized category count estimates from the same repeatable sample."""
-    src = pushes(spark, folder).select("push_id", normalize_code("category").alias("category"))
-    sampled = sampling.sample_bernoulli(src, "push_id", fraction, seed)
-    return agg.count_by_value_approx(sampled, "category", fraction, confidence)
-
-
-CATEGORY_COUNT_APPROX_SQL = estimate_sql(
-    f"SELECT {norm_sql('category')} AS category, count(*) AS k FROM push_events WHERE {hash_sql('push_id', 42)} < 0.01 GROUP BY 1",
-    "category, ",
-    0.01,
-    0.95,
-)
-
-
-def distinct_devices_approx(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog estimate of distinct devices next to the exact count."""
-    return agg.count_distinct_approx(pushes(spark, folder).select("device_id"), "device_id", rsd, with_exact=True)
-
-
 # Layout --------------------------------------------------------------------------
 
 
@@ -540,162 +372,7 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     return layout.partition_profile(pushes(spark, folder))
 
 
-# User functions ------------------------------------------------------------------
-
-
-def normalize_codes(codes: pd.Series) -> pd.Series:
-    """Vectorized per-row function: trim characters up to U+0020, lower-case, empty -> null."""
-    t = codes.str.strip(CONTROL_AND_SPACE).str.lower()
-    return t.where(t.notna() & (t != ""), None)
-
-
-def normalize_category_udf(spark: SparkSession, folder: str) -> DataFrame:
-    """category_norm of every row through a user-supplied vectorized function."""
-    fn = custom.apply_function(normalize_codes, "string")
-    return spread(pushes(spark, folder).select("push_id", "category")).select("push_id", fn("category").alias("category_norm"))
-
-
-NORMALIZE_CATEGORY_UDF_SQL = f"SELECT push_id, {norm_sql('category')} AS category_norm FROM push_events"
-
-
-def _sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """User function over one whole partition: row count and latency sum."""
-    rows, total, seen = 0, 0, 0
-    for b in batches:
-        rows += len(b)
-        lat = b["latency_ms"].dropna()
-        seen += len(lat)
-        total += int(lat.sum())
-    ctx = TaskContext.get()
-    yield pd.DataFrame(
-        {
-            "partition": [ctx.partitionId() if ctx else 0],
-            "rows": [rows],
-            "total": pd.array([total if seen else None], dtype="Int64"),
-        }
-    )
-
-
-def partition_latency_sums(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a user function over each physical partition; it sums latencies."""
-    src = pushes(spark, folder).select("latency_ms")
-    return custom.map_partitions(src, _sum_partition, "partition int, rows bigint, total bigint")
-
-
-class LatencyShardSum:
-    """Per-shard user function: the shard number and the sum of its latencies."""
-
-    def start(self, shard):
-        return (0, 0)
-
-    def add(self, state, batch):
-        lat = batch["latency_ms"].dropna()
-        return (state[0] + int(lat.sum()), state[1] + len(lat))
-
-    def finish(self, shard, state):
-        return pd.DataFrame(
-            {"shard": [int(shard)], "total": pd.array([state[0] if state[1] else None], dtype="Int64")}
-        )
-
-
-def shard_latency_sums(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
-    """A user function per shard (push_id mod 4) that gets the shard number and
-    every row of its shard, streamed in batches."""
-    src = pushes(spark, folder).select("push_id", "latency_ms")
-    shard = F.pmod("push_id", F.lit(shards)).cast("int")
-    return custom.map_shards(src, shard, LatencyShardSum(), "shard int, total bigint")
-
-
-SHARD_LATENCY_SUMS_SQL = "SELECT (push_id % 4)::INTEGER AS shard, sum(latency_ms)::BIGINT AS total FROM push_events GROUP BY 1"
-
-
-class LatencyStats:
-    """User aggregator with state (rows, total, maximum) and seed (0, 0, null):
-    an update adds one row and, for a known latency, adds it to the total and
-    raises the maximum; a merge adds counts and totals and keeps the larger maximum."""
-
-    state_fields = ("rows", "total", "max_latency")
-
-    def update(self, batch: pd.DataFrame, key: str) -> pd.DataFrame:
-        g = batch.groupby(key, sort=False)["latency_ms"]
-        out = pd.DataFrame({"rows": g.size(), "total": g.sum(min_count=0), "max_latency": g.max()})
-        return self._typed(out.reset_index())
-
-    def merge(self, states: pd.DataFrame, key: str) -> pd.DataFrame:
-        g = states.groupby(key, sort=False)
-        out = g.agg(rows=("rows", "sum"), total=("total", "sum"), max_latency=("max_latency", "max"))
-        return self._typed(out.reset_index())
-
-    @staticmethod
-    def _typed(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.astype({"rows": "int64", "total": "int64", "max_latency": "Int32"})
-
-
-def device_latency_aggregator(spark: SparkSession, folder: str) -> DataFrame:
-    """(rows, total, max latency) per device through a user seed/update/merge,
-    combined per partition before the shuffle."""
-    src = pushes(spark, folder).select("device_id", "latency_ms")
-    return custom.apply_aggregator(
-        src, "device_id", LatencyStats(), "device_id string, rows bigint, total bigint, max_latency int"
-    )
-
-
-DEVICE_LATENCY_AGGREGATOR_SQL = (
-    "SELECT device_id, count(*)::BIGINT AS rows, coalesce(sum(latency_ms), 0)::BIGINT AS total, max(latency_ms) AS max_latency "
-    "FROM push_events GROUP BY device_id"
-)
-
-
-def export_push_partitions(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
-    """Send every push row to an external sink from the executors.
-
-    Each partition is written by a per-partition function as one JSON-lines
-    file named after the partition (written to a temporary name and renamed,
-    so a retried task replaces rather than duplicates it) plus a manifest line;
-    inside it a per-row function formats each row and counts it into an
-    accumulator, so the table is read once.  ``sink`` must be a folder every
-    executor can write.  Returns the manifest: (partition, rows, file, rows_seen).
-    """
-    if sink is None:
-        sink = new_folder(spark, "push-export")
-        if "://" in sink and not sink.startswith("file:"):
-            raise ValueError("give a sink folder that every executor has mounted")
-    if sink.startswith("file:"):
-        sink = sink[len("file:"):]
-    src = pushes(spark, folder).select(
-        "push_id", "device_id", "user_id", "category", "platform", "app_version",
-        F.col("push_ts").cast("string").alias("push_ts"), "partition_date", "latency_ms", "opened", "payload",
-    )
-    seen = spark.sparkContext.accumulator(0)
-
-    def send_row(row, out) -> None:
-        out.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
-        seen.add(1)
-
-    def write_partition(rows) -> None:
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        os.makedirs(sink, exist_ok=True)
-        data = os.path.join(sink, f"part-{pid:05d}.jsonl")
-        tmp = f"{data}.{uuid.uuid4().hex}.tmp"
-        n = 0
-        with open(tmp, "w", encoding="utf-8") as out:
-            for r in rows:
-                send_row(r, out)
-                n += 1
-        os.replace(tmp, data)
-        manifest = os.path.join(sink, f"manifest-{pid:05d}.json")
-        mtmp = f"{manifest}.{uuid.uuid4().hex}.tmp"
-        with open(mtmp, "w", encoding="utf-8") as out:
-            out.write(json.dumps({"partition": pid, "rows": n, "file": os.path.basename(data)}) + "\n")
-        os.replace(mtmp, manifest)
-
-    custom.foreach_partition(src, write_partition)
-    manifest = spark.read.schema("partition int, rows bigint, file string").json(f"{sink}/manifest-*.json")
-    return manifest.withColumn("rows_seen", F.lit(int(seen.value)).cast("bigint"))
-
-
-# Warehouse table -------------------------------------------------------------------
+# Warehouse table -----------------------------------------------------------------
 
 
 def load_push_partitioned(
@@ -732,197 +409,3 @@ def warehouse_date_count(spark: SparkSession, table: str, day: str = "20260315")
 
 
 WAREHOUSE_DATE_COUNT_SQL = "SELECT count(*)::BIGINT AS cnt FROM push_events WHERE partition_date = '20260315'"
-
-
-# Joins with people ----------------------------------------------------------------
-
-
-def _join_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    p = pushes(spark, folder).select("push_id", "user_id")
-    people = read_table(spark, folder, PEOPLE).select("person_id", "name")
-    return p, people
-
-
-def push_people_inner_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each push row paired with the person it was sent to."""
-    p, people = _join_inputs(spark, folder)
-    return joins.join_inner(p, people, "user_id", "person_id").select("push_id", "person_id", "name")
-
-
-def push_people_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every push row, with its person when there is one."""
-    p, people = _join_inputs(spark, folder)
-    return joins.join_left(p, people, "user_id", "person_id").select("push_id", "person_id", "name")
-
-
-def push_people_right_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every person, with each push sent to them (people without pushes once, push_id null)."""
-    p, people = _join_inputs(spark, folder)
-    return joins.join_right(p, people, "user_id", "person_id").select("push_id", "person_id", "name")
-
-
-def push_people_full_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Matched pairs, unmatched push rows (person_id = their user_id) and people without pushes."""
-    p, people = _join_inputs(spark, folder)
-    return joins.join_full(p, people, "user_id", "person_id", key_out="_q_key").select(
-        "push_id", F.col("_q_key").alias("person_id"), "name"
-    )
-
-
-PUSH_PEOPLE_INNER_JOIN_SQL = "SELECT p.push_id, q.person_id, q.name FROM push_events p JOIN people q ON p.user_id = q.person_id"
-PUSH_PEOPLE_LEFT_JOIN_SQL = "SELECT p.push_id, q.person_id, q.name FROM push_events p LEFT JOIN people q ON p.user_id = q.person_id"
-PUSH_PEOPLE_RIGHT_JOIN_SQL = "SELECT p.push_id, q.person_id, q.name FROM push_events p RIGHT JOIN people q ON p.user_id = q.person_id"
-PUSH_PEOPLE_FULL_JOIN_SQL = (
-    "SELECT p.push_id, coalesce(q.person_id, p.user_id) AS person_id, q.name FROM push_events p FULL JOIN people q ON p.user_id = q.person_id"
-)
-
-
-def person_cogroup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per person id, all push ids sent and all update ids received (ascending;
-    an empty list for a missing side).  Pushes without a user are left out.
-    Lists are sorted in id-range pieces, so a person with most of the rows is
-    sorted by many tasks."""
-    p = pushes(spark, folder).where(F.col("user_id").isNotNull()).select("user_id", "push_id")
-    u = read_table(spark, folder, UPDATES).select("person_id", "update_id")
-    return joins.cogroup(
-        p, u, "user_id", "person_id", "push_id", "update_id", "person_id", "push_ids", "update_ids", split_width=1 << 16
-    )
-
-
-PERSON_COGROUP_SQL = """
-WITH a AS (SELECT user_id AS k, list(push_id ORDER BY push_id) AS l FROM push_events WHERE user_id IS NOT NULL GROUP BY 1),
-b AS (SELECT person_id AS k, list(update_id ORDER BY update_id) AS l FROM person_updates GROUP BY 1)
-SELECT coalesce(a.k, b.k) AS person_id, coalesce(a.l, []::BIGINT[]) AS push_ids, coalesce(b.l, []::BIGINT[]) AS update_ids
-FROM a FULL JOIN b ON a.k = b.k
-"""
-
-
-# Reports ---------------------------------------------------------------------------
-
-
-def category_tree_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct pushes per category of the category table, directly and rolled up
-    to parents: (category_code, display_name, parent_code, direct, total).
-
-    Pushes are counted once per push_id under their normalized code.  The
-    per-code counts are computed first, so only one row per code meets the
-    fixed category table.
-    """
-    per_code = (
-        pushes(spark, folder)
-        .select("push_id", normalize_code("category").alias("code"))
-        .where(F.col("code").isNotNull())
-        .distinct()
-        .groupBy("code").agg(F.count(F.lit(1)).alias("n"))
-    )
-    cats = read_table(spark, folder, CATEGORIES).select("category_code", "display_name", "parent_code")
-    direct = cats.join(per_code, cats["category_code"] == per_code["code"], "left").select(
-        "category_code", "display_name", "parent_code", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("direct")
-    )
-    children = direct.where(F.col("parent_code").isNotNull()).groupBy(F.col("parent_code").alias("_q_parent")).agg(
-        F.sum("direct").alias("_q_children")
-    )
-    return direct.join(children, direct["category_code"] == children["_q_parent"], "left").select(
-        "category_code", "display_name", "parent_code", "direct",
-        (F.col("direct") + F.coalesce(F.col("_q_children"), F.lit(0))).cast("bigint").alias("total"),
-    )
-
-
-CATEGORY_TREE_COUNTS_SQL = f"""
-WITH n AS (SELECT {norm_sql('category')} AS code, count(DISTINCT push_id) AS n FROM push_events GROUP BY 1),
-d AS (SELECT c.category_code, c.display_name, c.parent_code, coalesce(n.n, 0)::BIGINT AS direct
-      FROM categories c LEFT JOIN n ON n.code = c.category_code)
-SELECT d.category_code, d.display_name, d.parent_code, d.direct,
-       (d.direct + coalesce((SELECT sum(k.direct) FROM d k WHERE k.parent_code = d.category_code), 0))::BIGINT AS total
-FROM d
-"""
-
-
-def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per device and push day: rows (copies included), distinct pushes and
-    distinct opened pushes.  Every output row is one (device, day), so even the
-    busiest device's rows stay small."""
-    src = pushes(spark, folder).select("device_id", F.to_date("push_ts").alias("day"), "push_id", "opened")
-    per_push = src.groupBy("device_id", "day", "push_id").agg(
-        F.count(F.lit(1)).alias("_q_rows"), F.bool_or(F.col("opened")).alias("_q_opened")
-    )
-    return per_push.groupBy("device_id", "day").agg(
-        F.sum("_q_rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("pushes"),
-        F.count(F.when(F.col("_q_opened"), 1)).cast("bigint").alias("opened"),
-    )
-
-
-DEVICE_DAILY_ACTIVITY_SQL = """
-SELECT device_id, push_ts::DATE AS day, count(*)::BIGINT AS rows, count(DISTINCT push_id)::BIGINT AS pushes,
-       count(DISTINCT CASE WHEN opened THEN push_id END)::BIGINT AS opened
-FROM push_events GROUP BY 1, 2
-"""
-
-
-def late_push_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Per calendar day of push_ts: distinct pushes, those loaded on a later day,
-    and their share.  Copies share their load day, so each push is counted once
-    after a first aggregation on (day, push_id)."""
-    src = pushes(spark, folder).select(
-        F.to_date("push_ts").alias("push_day"),
-        "push_id",
-        (F.try_to_date("partition_date", "yyyyMMdd") > F.to_date("push_ts")).alias("_q_late"),
-    )
-    per_push = src.groupBy("push_day", "push_id").agg(F.bool_or("_q_late").alias("_q_late"))
-    return per_push.groupBy("push_day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("pushes"),
-        F.count(F.when(F.col("_q_late"), 1)).cast("bigint").alias("late"),
-    ).withColumn("late_share", F.col("late") / F.col("pushes"))
-
-
-LATE_PUSH_SHARE_SQL = """
-SELECT push_ts::DATE AS push_day, count(DISTINCT push_id)::BIGINT AS pushes,
-       count(DISTINCT CASE WHEN strptime(partition_date, '%Y%m%d')::DATE > push_ts::DATE THEN push_id END)::BIGINT AS late,
-       count(DISTINCT CASE WHEN strptime(partition_date, '%Y%m%d')::DATE > push_ts::DATE THEN push_id END)::DOUBLE
-         / count(DISTINCT push_id) AS late_share
-FROM push_events GROUP BY 1
-"""
-
-
-def app_version_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    """Delivery latency per app version and platform (trimmed, lower-cased):
-    rows with a known latency and its approximate 50th, 90th and 99th
-    percentiles, to spot slow releases.
-
-    The percentiles come from a fixed-size sketch per group, combined on the
-    map side, so a version with most of the traffic costs no more memory than
-    a rare one; each is a value of the group whose rank is within
-    rows / ``accuracy`` of the exact one.  The -1 sentinels are left out.
-    """
-    src = pushes(spark, folder).where(F.col("latency_ms") >= 0).select(
-        "app_version", F.lower(java_trim("platform")).alias("platform"), "latency_ms"
-    )
-    q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy)
-    return src.groupBy("app_version", "platform").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), q.alias("_q_p")
-    ).select(
-        "app_version", "platform", "rows",
-        F.col("_q_p")[0].alias("p50"), F.col("_q_p")[1].alias("p90"), F.col("_q_p")[2].alias("p99"),
-    )
-
-
-def open_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hour of day of push_ts (0-23): distinct pushes, opened pushes, pushes
-    with a known open flag and the open rate among those, to choose send times.
-    Each push counts once; its copies are combined before the shuffle."""
-    per_push = pushes(spark, folder).select(F.hour("push_ts").alias("hour"), "push_id", "opened").distinct()
-    return per_push.groupBy("hour").agg(
-        F.count(F.lit(1)).cast("bigint").alias("pushes"),
-        F.count(F.when(F.col("opened"), 1)).cast("bigint").alias("opened"),
-        F.count("opened").cast("bigint").alias("known"),
-    ).withColumn("open_rate", F.when(F.col("known") > 0, F.col("opened") / F.col("known")))
-
-
-OPEN_RATE_BY_HOUR_SQL = """
-WITH p AS (SELECT DISTINCT hour(push_ts) AS hour, push_id, opened FROM push_events)
-SELECT hour::INTEGER AS hour, count(*)::BIGINT AS pushes, count(*) FILTER (WHERE opened)::BIGINT AS opened,
-       count(opened)::BIGINT AS known,
-       CASE WHEN count(opened) = 0 THEN NULL ELSE (count(*) FILTER (WHERE opened))::DOUBLE / count(opened) END AS open_rate
-FROM p GROUP BY 1
-"""

@@ -12,7 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from quarry.plans import people, pushes, words
+from quarry.plans import people, push_order, push_reports, push_user_code, pushes, words
 from quarry.sources.tables import read_table
 from quarry.streaming import incremental
 from tests.oracle import assert_same_rows, normalized_rows
@@ -131,7 +131,7 @@ def test_text_line_offsets_from_written_files(spark, data_root):
 
 
 def test_distinct_devices_estimate_within_tolerance(spark, folder):
-    r = pushes.distinct_devices_approx(spark, folder).first()
+    r = push_order.distinct_devices_approx(spark, folder).first()
     assert abs(r.estimate - r.exact) <= 3 * 0.05 * r.exact
 
 
@@ -140,9 +140,9 @@ def test_partition_level_jobs_cover_every_row(spark, folder):
     latency = read_table(spark, folder, "push_events").agg(F.sum("latency_ms")).first()[0]
     profile = pushes.partition_profile(spark, folder).collect()
     assert sum(r.rows for r in profile) == total and len(profile) == profile[0].partitions
-    sums = pushes.partition_latency_sums(spark, folder).collect()
+    sums = push_user_code.partition_latency_sums(spark, folder).collect()
     assert sum(r.rows for r in sums) == total and sum(r.total or 0 for r in sums) == latency
-    manifest = pushes.export_push_partitions(spark, folder).collect()
+    manifest = push_user_code.export_push_partitions(spark, folder).collect()
     assert sum(r.rows for r in manifest) == total and all(r.rows_seen == total for r in manifest)
 
 
@@ -177,7 +177,7 @@ def test_global_view_is_dropped_and_cache_released(spark, folder):
 
 def test_estimates_within_the_stated_error(spark, folder):
     n = read_table(spark, folder, "push_events").count()
-    r = pushes.push_count_approx(spark, folder).first()
+    r = push_order.push_count_approx(spark, folder).first()
     assert abs(r.estimate - n) <= 4 * math.sqrt(n * 0.99 / 0.01)
 
 
@@ -215,7 +215,7 @@ def test_latency_percentiles_are_close_in_rank(spark, folder):
     groups = {}
     for r in rows:
         groups.setdefault((r.app_version, r.platform), []).append(r.latency_ms)
-    out = pushes.app_version_latency(spark, folder, accuracy=10_000).collect()
+    out = push_reports.app_version_latency(spark, folder, accuracy=10_000).collect()
     assert len(out) == len(groups)
     for r in out:
         values = sorted(groups[(r.app_version, r.platform)])

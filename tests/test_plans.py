@@ -11,7 +11,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from quarry.plans import people, pushes, words
+from quarry.plans import people, push_order, push_people, push_user_code, pushes, words
 
 
 def plan(df) -> str:
@@ -42,12 +42,12 @@ def test_day_filters_and_projections_reach_the_scan(spark, folder):
 
 
 def test_top_k_is_not_a_full_sort(spark, folder):
-    for df in (pushes.fastest_pushes(spark, folder), pushes.first_pushes(spark, folder), words.top_words(spark, folder)):
+    for df in (push_order.fastest_pushes(spark, folder), push_order.first_pushes(spark, folder), words.top_words(spark, folder)):
         assert "TakeOrderedAndProject" in plan(df)
 
 
 def test_positions_use_range_partitions(spark, folder):
-    p = plan(pushes.pushes_sorted_by_latency(spark, folder))
+    p = plan(push_order.pushes_sorted_by_latency(spark, folder))
     assert "rangepartitioning" in p.lower()
     # the only single-partition exchange carries the per-range counts, not rows
     for line in p.splitlines():
@@ -56,13 +56,13 @@ def test_positions_use_range_partitions(spark, folder):
 
 
 def test_outer_join_keeps_null_keys_out_of_the_shuffle(spark, folder):
-    p = plan(pushes.push_people_left_join(spark, folder))
+    p = plan(push_people.push_people_left_join(spark, folder))
     assert "Union" in p and "isnull(user_id" in p.replace(" ", "").lower()
 
 
 def test_python_only_where_user_code_runs(spark, folder):
-    assert "ArrowEvalPython" in plan(pushes.normalize_category_udf(spark, folder))
-    assert "MapInPandas" in plan(pushes.device_latency_aggregator(spark, folder))
+    assert "ArrowEvalPython" in plan(push_user_code.normalize_category_udf(spark, folder))
+    assert "MapInPandas" in plan(push_user_code.device_latency_aggregator(spark, folder))
     merge = people.apply_changes(people.people(spark, folder), people.updates(spark, folder))
     for df in (merge, pushes.push_payload_fields(spark, folder)):
         text = plan(df)
