@@ -6,7 +6,9 @@
 * ``push_user_code`` - user functions over pushes: per row, per partition, per shard, an aggregator, an external sink
 * ``push_people``    - pushes joined and co-grouped with people and their changes
 * ``push_reports``   - category, device, late-load, latency and open-rate reports
-* ``people``         - person records (``people``), their change feed (``person_updates``) and person files
+* ``people``         - the people table: grouping, layout and reuse, external storage round trips
+* ``people_changes`` - the person change feed: one-shot and day-by-day merges, trails, last changes
+* ``person_files``   - person records arriving as JSON lines and as comma-separated lines
 
 Every job is a function ``job(spark, folder, **parameters) -> DataFrame``; most
 have their DuckDB reference SQL beside them as a ``<JOB>_SQL`` constant.

@@ -1,6 +1,6 @@
-"""Jobs over person records: the ``people`` table, its change feed
-``person_updates``, and person files that arrive as JSON lines
-(``person_json``) and as comma-separated lines (``person_lines``).
+"""Jobs over the ``people`` table: grouping, layout and reuse, and round trips
+through external storage.  The change feed is handled in ``people_changes``
+and person files in ``person_files``.
 """
 
 from __future__ import annotations
@@ -8,25 +8,20 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from quarry.functions.json import json_string, json_whole_number
-from quarry.functions.text import comma_pieces, is_blank, java_trim
+from quarry.functions.text import comma_pieces, java_trim
 from quarry.operators import aggregate as agg
-from quarry.operators import joins, layout, upsert, views
-from quarry.operators.transform import conform_schema, rename_columns, row_to_map
-from quarry.sources import delimited, files, jdbc, jsonlines
-from quarry.sources.tables import new_folder, read_table, spread
+from quarry.operators import layout, views
+from quarry.operators.transform import row_to_map
+from quarry.sources import files, jdbc
+from quarry.sources.tables import new_folder, read_table
 
 log = logging.getLogger(__name__)
 
 PEOPLE = "people"
 UPDATES = "person_updates"
-PERSON_JSON = "person_json"
-PERSON_LINES = "person_lines"
 PEOPLE_COLUMNS = ["person_id", "name", "age", "city", "state", "interests", "updated_at"]
 CHANGE_FIELDS = ["name", "age", "city", "state", "interests"]
 CHANGE_ORDER = ["changed_at", "update_id"]
@@ -184,146 +179,17 @@ def cache_people(spark: SparkSession, folder: str, level: str = "memory_and_disk
 CACHE_PEOPLE_SQL = f"SELECT person_id, {trim_sql('name')} AS name, age, city, state, interests, updated_at FROM people"
 
 
-# Change feed ------------------------------------------------------------------------
-
-
-def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """People after applying person changes in (changed_at, update_id) order."""
-    return upsert.upsert(current, changes, "person_id", CHANGE_FIELDS, CHANGE_ORDER).select(*PEOPLE_COLUMNS)
-
-
-def people_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the change feed into the people table, write the merged table to a
-    new folder and read it back.  Rerunning with the same feed writes the same
-    table; an existing ``target`` is never replaced."""
-    target = target or new_folder(spark, "people-merged")
-    merged = apply_changes(people(spark, folder), updates(spark, folder))
-    merged.write.mode("error").parquet(target)
-    return spark.read.parquet(target)
-
-
-PEOPLE_UPSERT_SQL = """
-WITH c AS (
-  SELECT *, lower(regexp_replace(op, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'delete' AS del,
-         row_number() OVER (PARTITION BY person_id ORDER BY changed_at, update_id) AS r
-  FROM person_updates),
-s AS (
-  SELECT person_id AS k, max(r) FILTER (WHERE del) AS last_del, max(r) AS last, arg_max(del, r) AS last_is_del,
-         arg_max(changed_at, r) AS last_time,
-         max(r) FILTER (WHERE name IS NOT NULL) AS o_name, arg_max(name, r) FILTER (WHERE name IS NOT NULL) AS v_name,
-         max(r) FILTER (WHERE age IS NOT NULL) AS o_age, arg_max(age, r) FILTER (WHERE age IS NOT NULL) AS v_age,
-         max(r) FILTER (WHERE city IS NOT NULL) AS o_city, arg_max(city, r) FILTER (WHERE city IS NOT NULL) AS v_city,
-         max(r) FILTER (WHERE state IS NOT NULL) AS o_state, arg_max(state, r) FILTER (WHERE state IS NOT NULL) AS v_state,
-         max(r) FILTER (WHERE interests IS NOT NULL) AS o_interests,
-         arg_max(interests, r) FILTER (WHERE interests IS NOT NULL) AS v_interests
-  FROM c GROUP BY person_id)
-SELECT coalesce(p.person_id, s.k) AS person_id,
-  CASE WHEN o_name > coalesce(last_del, 0) THEN v_name WHEN last_del IS NULL THEN p.name END AS name,
-  CASE WHEN o_age > coalesce(last_del, 0) THEN v_age WHEN last_del IS NULL THEN p.age END AS age,
-  CASE WHEN o_city > coalesce(last_del, 0) THEN v_city WHEN last_del IS NULL THEN p.city END AS city,
-  CASE WHEN o_state > coalesce(last_del, 0) THEN v_state WHEN last_del IS NULL THEN p.state END AS state,
-  CASE WHEN o_interests > coalesce(last_del, 0) THEN v_interests WHEN last_del IS NULL THEN p.interests END AS interests,
-  CASE WHEN s.k IS NULL THEN p.updated_at ELSE last_time END AS updated_at
-FROM people p FULL JOIN s ON p.person_id = s.k
-WHERE s.k IS NULL OR NOT last_is_del
-"""
-
-
-def daily_people_upsert_checkpointed(
-    spark: SparkSession, folder: str, state_dir: str | None = None, max_rounds: int | None = None
-) -> DataFrame:
-    """Apply the change feed one calendar day of changed_at at a time.
-
-    Each round's table is written under ``state_dir`` (on the shared checkpoint
-    storage), which cuts the lineage, and a progress row is appended after it.
-    Started again with the same ``state_dir`` after a stop, the job resumes
-    after the last finished round.  Days are applied in time order, so the
-    final table equals the one-shot merge.  ``max_rounds`` bounds the rounds
-    run by one call (a scheduled run can then stop and resume later).
-    """
-    state_dir = state_dir or new_folder(spark, "people-daily")
-    progress_path = f"{state_dir}/progress"
-    # the feed is laid out by day once per run, so each round reads only its
-    # own day's changes instead of scanning the whole feed again
-    by_day = f"{state_dir}/changes-{uuid.uuid4().hex}"
-    updates(spark, folder).withColumn("_q_day", F.date_format("changed_at", "yyyy-MM-dd")).write.mode(
-        "error"
-    ).partitionBy("_q_day").parquet(by_day)
-    changes = spark.read.parquet(by_day).withColumn("_q_day", F.col("_q_day").cast("string"))
-    days = [r["_q_day"] for r in changes.select("_q_day").distinct().orderBy("_q_day").collect()]
-    try:
-        done = {r["day"]: r["path"] for r in spark.read.parquet(progress_path).collect()}
-    except AnalysisException:
-        done = {}
-    finished = [d for d in days if d in done]
-    current = spark.read.parquet(done[finished[-1]]) if finished else people(spark, folder)
-    pending = days[len(finished):]
-    for day in pending[:max_rounds] if max_rounds is not None else pending:
-        day_changes = changes.where(F.col("_q_day") == F.lit(day)).drop("_q_day")
-        # a fresh folder per attempt: a round cut short by a stop is simply redone
-        path = f"{state_dir}/round={day}/attempt={uuid.uuid4().hex}"
-        apply_changes(current, day_changes).write.mode("error").parquet(path)
-        current = spark.read.parquet(path)
-        spark.createDataFrame([(day, path)], "day string, path string").write.mode("append").parquet(progress_path)
-    return current.select(*PEOPLE_COLUMNS)
-
-
-DAILY_PEOPLE_UPSERT_CHECKPOINTED_SQL = PEOPLE_UPSERT_SQL
-
-
-def latest_person_change(spark: SparkSession, folder: str) -> DataFrame:
-    """The last change of each person in (changed_at, update_id) order."""
-    return agg.last_by_key(updates(spark, folder), "person_id", CHANGE_ORDER, ["update_id", "op", "changed_at"])
-
-
-LATEST_PERSON_CHANGE_SQL = """
-SELECT person_id, update_id, op, changed_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY changed_at DESC, update_id DESC) AS r FROM person_updates)
-WHERE r = 1
-"""
-
-
-def change_letter():
-    return F.when(upsert.is_delete("op"), F.lit("d")).otherwise(F.lit("u"))
-
-
-def person_change_trail(spark: SparkSession, folder: str, seed: str = "x") -> DataFrame:
-    """Seed, then one letter per change ('d' delete, 'u' otherwise) in change order.
-
-    A few people get most changes, so trails are built from per-day pieces
-    joined in day order."""
-    src = updates(spark, folder).select("person_id", "changed_at", "update_id", change_letter().alias("letter"))
-    trail = agg.split_ordered_concat(
-        src, "person_id", "letter", ["changed_at", "update_id"], F.to_date("changed_at"), out="_q_trail"
-    )
-    return trail.select("person_id", F.concat(F.lit(seed), F.col("_q_trail")).alias("trail"))
-
-
-LETTER_SQL = "CASE WHEN lower(regexp_replace(op, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'delete' THEN 'd' ELSE 'u' END"
-PERSON_CHANGE_TRAIL_SQL = (
-    f"SELECT person_id, 'x' || string_agg({LETTER_SQL}, '' ORDER BY changed_at, update_id) AS trail FROM person_updates GROUP BY 1"
-)
-
-
-def person_change_trail_by_shard(spark: SparkSession, folder: str, seed: str = "x", shards: int = 4) -> DataFrame:
-    """Per (person, shard = update_id mod 4): seed then letters in update_id order;
-    the parts concatenated in shard order.  Each part is built from update_id
-    range pieces, so a person with most changes is spread over many tasks."""
-    src = updates(spark, folder).select(
-        "person_id", F.pmod("update_id", F.lit(shards)).alias("_q_shard"), "update_id", change_letter().alias("letter")
-    )
-    parts = agg.split_ordered_concat(
-        src, ["person_id", "_q_shard"], "letter", "update_id", agg.id_range("update_id"), out="_q_part"
+def people_per_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct people listing each interest (trimmed, case kept)."""
+    return (
+        person_interests(spark, folder)
+        .select("interest", "person_id").distinct()
+        .groupBy("interest").agg(F.count(F.lit(1)).cast("bigint").alias("people"))
     )
-    seeded = parts.select("person_id", "_q_shard", F.concat(F.lit(seed), F.col("_q_part")).alias("_q_part"))
-    return seeded.groupBy("person_id").agg(agg.ordered_concat("_q_part", "_q_shard").alias("trail"))
 
 
-PERSON_CHANGE_TRAIL_BY_SHARD_SQL = f"""
-SELECT person_id, string_agg(part, '' ORDER BY shard) AS trail FROM (
-  SELECT person_id, update_id % 4 AS shard, 'x' || string_agg({LETTER_SQL}, '' ORDER BY update_id) AS part
-  FROM person_updates GROUP BY 1, 2)
-GROUP BY person_id
+PEOPLE_PER_INTEREST_SQL = f"""
+SELECT interest, count(DISTINCT person_id)::BIGINT AS people FROM ({PERSON_INTERESTS_SQL}) GROUP BY interest
 """
 
 
@@ -397,276 +263,3 @@ SELECT person_id, name, age,
        updated_at
 FROM people
 """
-
-
-# Person files ----------------------------------------------------------------------------
-
-
-def person_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Person JSON lines, spread over the cores for parsing."""
-    return spread(read_table(spark, folder, PERSON_JSON))
-
-
-def person_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Person text lines, spread over the cores for parsing."""
-    return spread(read_table(spark, folder, PERSON_LINES))
-
-
-def json_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Object lines of the person JSON files with name and age read by JSON type."""
-    return jsonlines.person_fields(jsonlines.object_lines(person_json(spark, folder)))
-
-
-OBJECT_LINES_SQL = "SELECT * FROM person_json WHERE json_valid(value) AND json_type(value) = 'OBJECT'"
-PERSON_RECORDS_SQL = f"""
-WITH o AS ({OBJECT_LINES_SQL})
-SELECT line_id, file_name, value,
-       CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
-       CASE WHEN json_type(value, '$.age') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.age')::BIGINT END AS age
-FROM o
-"""
-
-
-def person_json_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Status of every JSON line ('ok', 'blank', 'corrupt'), with corrupt lines' text.
-
-    Each line is parsed once and written under ``<target>/outcome=<status>/``:
-    the 'ok' folder holds the parsed records (name, age), the 'corrupt' folder
-    is the quarantine of lines that are not one JSON object.
-    """
-    target = target or new_folder(spark, "person-json-quarantine")
-    checked = jsonlines.person_fields(jsonlines.with_object(person_json(spark, folder))).withColumn(
-        "status",
-        F.when(F.col(jsonlines.OBJ).isNotNull(), F.lit("ok"))
-        .when(F.col("value").isNull() | is_blank("value"), F.lit("blank"))
-        .otherwise(F.lit("corrupt")),
-    )
-    stored = files.write_by_outcome(
-        checked.select("line_id", "file_name", "value", "name", "age", "status"), F.col("status"), target
-    )
-    return stored.select(
-        "line_id", "file_name", "status", F.when(F.col("status") == "corrupt", F.col("value")).alias("raw")
-    )
-
-
-PERSON_JSON_QUARANTINE_SQL = f"""
-SELECT line_id, file_name, status, CASE WHEN status = 'corrupt' THEN value END AS raw FROM (
-  SELECT line_id, file_name, value,
-         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN 'ok'
-              WHEN {trim_sql('value')} = '' THEN 'blank' ELSE 'corrupt' END AS status
-  FROM person_json)
-"""
-
-
-def people_json_to_parquet(spark: SparkSession, folder: str, target: str | None = None, runs: int = 1) -> DataFrame:
-    """Append the name column of the JSON records to a Parquet folder ``runs``
-    times and read the folder back by path."""
-    target = target or new_folder(spark, "people-names")
-    names = json_people(spark, folder).select("name")
-    for _ in range(runs):
-        names.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
-
-
-PEOPLE_JSON_TO_PARQUET_SQL = f"SELECT name FROM ({PERSON_RECORDS_SQL})"
-
-
-def people_json_to_database(spark: SparkSession, folder: str, conn: jdbc.Connection | None = None) -> DataFrame:
-    """Create-if-absent and fill a database table with the JSON records, append
-    them again with separate connection settings, and read the table back."""
-    conn = conn or jdbc.connection_from_conf(spark)
-    table = f"PEOPLE_JSON_{uuid.uuid4().hex[:12].upper()}"
-    records = json_people(spark, folder).select("name", "age")
-    # both writes use the same parsed records, kept for the length of the job
-    with layout.persisted(records, "memory_and_disk") as kept:
-        jdbc.write_table(kept, conn, table, mode="ignore")
-        jdbc.append_rows(kept, jdbc.Connection(conn.url, dict(conn.properties)), table)
-    return jdbc.read_table(spark, conn, table).select("name", "age")
-
-
-PEOPLE_JSON_TO_DATABASE_SQL = f"SELECT name, age FROM ({PERSON_RECORDS_SQL}) UNION ALL SELECT name, age FROM ({PERSON_RECORDS_SQL})"
-
-
-def person_json_nested(spark: SparkSession, folder: str) -> DataFrame:
-    """name, and city and state of the address object, of every JSON object line."""
-    o = F.col(jsonlines.OBJ)
-    return jsonlines.object_lines(person_json(spark, folder)).select(
-        "line_id",
-        json_string(o, "$.name").alias("name"),
-        json_string(o, "$.address.city").alias("city"),
-        json_string(o, "$.address.state").alias("state"),
-    )
-
-
-PERSON_JSON_NESTED_SQL = f"""
-SELECT line_id,
-       CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
-       CASE WHEN json_type(value, '$.address.city') = 'VARCHAR' THEN json_extract_string(value, '$.address.city') END AS city,
-       CASE WHEN json_type(value, '$.address.state') = 'VARCHAR' THEN json_extract_string(value, '$.address.state') END AS state
-FROM ({OBJECT_LINES_SQL})
-"""
-
-
-def people_json_age_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON records per whole-number age; null age is one group."""
-    return json_people(spark, folder).groupBy("age").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
-
-
-PEOPLE_JSON_AGE_COUNTS_SQL = f"SELECT age, count(*)::BIGINT AS cnt FROM ({PERSON_RECORDS_SQL}) GROUP BY age"
-
-
-def people_json_next_age(spark: SparkSession, folder: str, limit: int = 21) -> DataFrame:
-    """name and age + 1 of JSON records older than ``limit``."""
-    return json_people(spark, folder).where(F.col("age") > limit).select("name", (F.col("age") + 1).alias("age_next"))
-
-
-PEOPLE_JSON_NEXT_AGE_SQL = f"SELECT name, age + 1 AS age_next FROM ({PERSON_RECORDS_SQL}) WHERE age > 21"
-
-
-PERSON_RECORD = StructType([StructField("name", StringType()), StructField("age", DecimalType(38, 0))])
-
-
-def people_conform_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON records bound by name to the record type (name STRING, age DECIMAL(38,0))."""
-    o = F.col(jsonlines.OBJ)
-    parsed = jsonlines.object_lines(person_json(spark, folder)).select(
-        json_whole_number(o, "$.age", "decimal(38,0)").alias("age"),
-        json_string(o, "$.name").alias("name"),
-        F.col("line_id"),
-    )
-    return conform_schema(parsed, PERSON_RECORD)
-
-
-PEOPLE_CONFORM_SCHEMA_SQL = f"""
-SELECT CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
-       CASE WHEN json_type(value, '$.age') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.age')::DECIMAL(38,0) END AS age
-FROM ({OBJECT_LINES_SQL})
-"""
-
-
-def people_rename_positional(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON records with inferred-style columns (age, name), renamed by position
-    to (name, age): the first column, holding ages, becomes ``name``."""
-    inferred = json_people(spark, folder).select("age", "name")
-    return rename_columns(inferred, "name", "age")
-
-
-PEOPLE_RENAME_POSITIONAL_SQL = f"SELECT age AS name, name AS age FROM ({PERSON_RECORDS_SQL})"
-
-
-def people_text_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Every comma-separated line with its typed fields or the rule it broke.
-
-    Each line is parsed once and written under ``<target>/outcome=accepted/``
-    (typed records) or ``<target>/outcome=rejected/`` (the line with its reason).
-    """
-    target = target or new_folder(spark, "person-lines-quarantine")
-    parsed = delimited.parse_name_age(person_lines(spark, folder)).select(
-        "line_id", "file_name", "name", "age", "error", "value"
-    )
-    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    stored = files.write_by_outcome(parsed, outcome, target)
-    return stored.select("line_id", "file_name", "name", "age", "error")
-
-
-SPLIT_LINES_SQL = """
-SELECT *, CASE WHEN strpos(value, ',') = 0 THEN [value] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
-               ELSE string_split(rtrim(value, ','), ',') END AS f
-FROM person_lines
-"""
-PERSON_LINE_ERROR_SQL = f"""
-SELECT *, CASE WHEN {trim_sql('value')} = '' THEN 'blank' WHEN len(f) < 2 THEN 'missing_age'
-               WHEN NOT regexp_matches({trim_sql('f[2]')}, '^[+-]?[0-9]{{1,38}}$') THEN 'bad_age' END AS error
-FROM ({SPLIT_LINES_SQL})
-"""
-PEOPLE_TEXT_QUARANTINE_SQL = f"""
-SELECT line_id, file_name, CASE WHEN error IS NULL THEN f[1] END AS name,
-       CASE WHEN error IS NULL THEN CAST({trim_sql('f[2]')} AS DECIMAL(38,0)) END AS age, error
-FROM ({PERSON_LINE_ERROR_SQL})
-"""
-
-
-def people_text_age_filter(
-    spark: SparkSession, folder: str, limit: int = 23, rejected: str | None = None, view: str = "people_text"
-) -> DataFrame:
-    """Typed person records from 'name, age' lines, registered as the session
-    view ``view`` and filtered with SQL to ages below ``limit``.
-
-    Each line is parsed once; rejected lines never reach the view and are kept
-    with their reason under ``<rejected>/outcome=rejected/`` instead of failing
-    the job."""
-    rejected = rejected or new_folder(spark, "person-lines-checked")
-    parsed = delimited.parse_name_age(person_lines(spark, folder)).select(
-        "line_id", "file_name", "name", "age", "error", "value"
-    )
-    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    stored = files.write_by_outcome(parsed, outcome, rejected)
-    records = stored.where(F.col("outcome") == "accepted").select("name", "age")
-    views.temp_view(records, view)
-    return views.sql_query(spark, f"SELECT name, age FROM `{view}` WHERE age < :limit", limit=int(limit))
-
-
-PEOPLE_TEXT_AGE_FILTER_SQL = f"""
-SELECT name, age FROM ({PEOPLE_TEXT_QUARANTINE_SQL}) WHERE error IS NULL AND age < 23
-"""
-
-
-def people_text_named_schema(
-    spark: SparkSession, folder: str, field_names: str = "name age", view: str = "people_named"
-) -> DataFrame:
-    """Lines split into non-null string columns named at run time from a
-    space-separated list, registered as a session view.  Lines with fewer
-    fields than names are rejected, so every column is declared non-null."""
-    names = field_names.split(" ")
-    typed = delimited.parse_named_fields(person_lines(spark, folder), names, required=True)
-    views.temp_view(typed, view)
-    return typed
-
-
-PEOPLE_TEXT_NAMED_SCHEMA_SQL = f"SELECT f[1] AS name, {trim_sql('f[2]')} AS age FROM ({SPLIT_LINES_SQL}) WHERE len(f) >= 2"
-
-
-def zip_person_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The i-th comma-separated line next to the i-th JSON line (both in line_id
-    order); fails when the two files differ in line count."""
-    a = read_table(spark, folder, PERSON_LINES).select("line_id", F.col("value").alias("text_value"))
-    b = read_table(spark, folder, PERSON_JSON).select("line_id", F.col("value").alias("json_value"))
-    return joins.zip_rows(a, b, ["line_id"], ["line_id"]).select("idx", "text_value", "json_value")
-
-
-ZIP_PERSON_FILES_SQL = """
-SELECT a.idx, a.value AS text_value, b.value AS json_value
-FROM (SELECT (row_number() OVER (ORDER BY line_id) - 1)::BIGINT AS idx, value FROM person_lines) a
-JOIN (SELECT (row_number() OVER (ORDER BY line_id) - 1)::BIGINT AS idx, value FROM person_json) b ON a.idx = b.idx
-"""
-
-
-def zip_person_shards(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
-    """Lines of both files paired position by position within shards (line_id mod 4)."""
-    s = F.pmod("line_id", F.lit(shards)).cast("int").alias("shard")
-    a = read_table(spark, folder, PERSON_LINES).select("line_id", s, F.col("value").alias("text_value"))
-    b = read_table(spark, folder, PERSON_JSON).select("line_id", s, F.col("value").alias("json_value"))
-    return joins.zip_shards(a, b, "shard", ["line_id"], ["line_id"]).select("shard", "k", "text_value", "json_value")
-
-
-ZIP_PERSON_SHARDS_SQL = """
-SELECT a.shard, a.k, a.value AS text_value, b.value AS json_value
-FROM (SELECT (line_id % 4)::INTEGER AS shard, (row_number() OVER (PARTITION BY line_id % 4 ORDER BY line_id) - 1)::BIGINT AS k, value FROM person_lines) a
-JOIN (SELECT (line_id % 4)::INTEGER AS shard, (row_number() OVER (PARTITION BY line_id % 4 ORDER BY line_id) - 1)::BIGINT AS k, value FROM person_json) b
-  ON a.shard = b.shard AND a.k = b.k
-"""
-
-
-
-def people_per_interest(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of distinct people listing each interest (trimmed, case kept)."""
-    return (
-        person_interests(spark, folder)
-        .select("interest", "person_id").distinct()
-        .groupBy("interest").agg(F.count(F.lit(1)).cast("bigint").alias("people"))
-    )
-
-
-PEOPLE_PER_INTEREST_SQL = f"""
-SELECT interest, count(DISTINCT person_id)::BIGINT AS people FROM ({PERSON_INTERESTS_SQL}) GROUP BY interest
-"""

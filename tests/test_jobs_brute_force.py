@@ -12,7 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from quarry.plans import people, push_order, push_reports, push_user_code, pushes, words
+from quarry.plans import people, people_changes, push_order, push_reports, push_user_code, pushes, words
 from quarry.sources.tables import read_table
 from quarry.streaming import incremental
 from tests.oracle import assert_same_rows, normalized_rows
@@ -56,17 +56,17 @@ def simulate_upserts(spark, folder):
 
 
 def test_upsert_matches_sequential_replay(spark, folder):
-    got = people.people_upsert(spark, folder).select(*people.PEOPLE_COLUMNS).collect()
+    got = people_changes.people_upsert(spark, folder).select(*people.PEOPLE_COLUMNS).collect()
     assert normalized_rows(got) == normalized_rows(simulate_upserts(spark, folder))
 
 
 def test_daily_upsert_resumes_and_equals_one_shot(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     state_dir = tempfile.mkdtemp(prefix="quarry-daily-")
-    people.daily_people_upsert_checkpointed(spark, folder, state_dir, max_rounds=3)
+    people_changes.daily_people_upsert_checkpointed(spark, folder, state_dir, max_rounds=3)
     done = spark.read.parquet(f"{state_dir}/progress").count()
     assert done == 3
-    final = people.daily_people_upsert_checkpointed(spark, folder, state_dir)
+    final = people_changes.daily_people_upsert_checkpointed(spark, folder, state_dir)
     assert spark.read.parquet(f"{state_dir}/progress").count() > done
     assert normalized_rows(final.collect()) == normalized_rows(simulate_upserts(spark, folder))
 

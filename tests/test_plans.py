@@ -11,7 +11,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from quarry.plans import people, push_order, push_people, push_user_code, pushes, words
+from quarry.plans import people, people_changes, push_order, push_people, push_user_code, pushes, words
 
 
 def plan(df) -> str:
@@ -63,7 +63,7 @@ def test_outer_join_keeps_null_keys_out_of_the_shuffle(spark, folder):
 def test_python_only_where_user_code_runs(spark, folder):
     assert "ArrowEvalPython" in plan(push_user_code.normalize_category_udf(spark, folder))
     assert "MapInPandas" in plan(push_user_code.device_latency_aggregator(spark, folder))
-    merge = people.apply_changes(people.people(spark, folder), people.updates(spark, folder))
+    merge = people_changes.apply_changes(people.people(spark, folder), people.updates(spark, folder))
     for df in (merge, pushes.push_payload_fields(spark, folder)):
         text = plan(df)
         assert "Python" not in text and "Pandas" not in text
