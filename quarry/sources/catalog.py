@@ -62,8 +62,3 @@ def read_partition(spark: SparkSession, table: str, partition_col: str, value: s
     """Rows of one partition; other partitions are pruned, not read."""
     return spark.table(table).where(F.col(partition_col) == F.lit(value))
 
-
-def register_folder_as_table(spark: SparkSession, table: str, location: str) -> None:
-    """Register an existing partitioned Parquet folder as a catalog table."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} USING parquet LOCATION '{location}'")
-    spark.sql(f"MSCK REPAIR TABLE {_quote(table)}")
