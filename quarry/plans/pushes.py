@@ -63,17 +63,18 @@ def latency_sum_by_category(spark: SparkSession, folder: str) -> DataFrame:
 LATENCY_SUM_BY_CATEGORY_SQL = f"SELECT {norm_sql('category')} AS category, sum(latency_ms)::BIGINT AS total FROM push_events GROUP BY 1"
 
 
-def device_push_lists(spark: SparkSession, folder: str) -> DataFrame:
+def device_push_lists(spark: SparkSession, folder: str, hot_rows: int = 5_000_000) -> DataFrame:
     """All push ids of each device in (push_ts, push_id) order, duplicates kept.
 
-    The busiest device holds a large share of all rows, so its list is sorted in
-    pieces per hour of push_ts by many tasks and the pieces are concatenated in
-    hour order.  The final row of a device still holds its whole list, as the
+    Devices with more than ``hot_rows`` rows (the busiest device holds a large
+    share of all rows) are sorted in pieces per hour of push_ts by many tasks
+    and the pieces are concatenated in hour order; other devices take one
+    shuffle.  The final row of a device still holds its whole list, as the
     result requires.
     """
     src = pushes(spark, folder).select("device_id", "push_id", "push_ts")
-    return agg.split_ordered_list(
-        src, "device_id", "push_id", ["push_ts", "push_id"], F.date_trunc("hour", "push_ts"), "push_ids"
+    return agg.ordered_list_splitting_hot_keys(
+        src, "device_id", "push_id", ["push_ts", "push_id"], F.date_trunc("hour", "push_ts"), "push_ids", hot_rows
     )
 
 

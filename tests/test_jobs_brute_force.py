@@ -224,3 +224,9 @@ def test_latency_percentiles_are_close_in_rank(spark, folder):
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
             target = q * len(values)
             assert lo - 1 - len(values) / 10_000 <= target <= hi + 1 + len(values) / 10_000
+
+
+def test_device_lists_split_the_busy_device(spark, folder):
+    # a tiny row budget marks the busiest devices as hot, so their lists are built in pieces
+    out = pushes.device_push_lists(spark, folder, hot_rows=50)
+    assert_same_rows(out, folder, pushes.DEVICE_PUSH_LISTS_SQL)

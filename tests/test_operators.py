@@ -405,3 +405,18 @@ def test_edge_cases(spark):
     big = spark.range(0, 25_000, 1, 1)
     sums = custom.map_partitions(big, partition_sum, "total long").collect()
     assert [r.total for r in sums] == [sum(range(25_000))]
+
+
+def test_hot_keys_are_split_and_others_are_not(spark):
+    rows = [("hot", i, i % 7) for i in range(300)] + [("cold", i, i % 3) for i in range(5)] + [(None, 1, 0)]
+    df = spark.createDataFrame(rows, "k STRING, v INT, hour INT")
+    expected = {
+        "hot": sorted(range(300), key=lambda i: (i % 7, i)),
+        "cold": sorted(range(5), key=lambda i: (i % 3, i)),
+        None: [1],
+    }
+    for hot_rows in (10, 1000):
+        out = agg.ordered_list_splitting_hot_keys(df, "k", "v", ["hour", "v"], F.col("hour"), "vs", hot_rows=hot_rows)
+        assert {r.k: r.vs for r in out.collect()} == expected
+    many = agg.ordered_list_splitting_hot_keys(df, "k", "v", ["hour", "v"], F.col("hour"), "vs", hot_rows=0, max_hot_keys=1)
+    assert {r.k: r.vs for r in many.collect()} == expected
