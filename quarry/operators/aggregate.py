@@ -64,6 +64,22 @@ def split_ordered_list(df: DataFrame, keys, value: ColumnLike, order_by, split:
     return parts.groupBy(*ks).agg(concat_in_order("_q_piece", "_q_split").alias(out))
 
 
+def _splitting_hot_keys(df: DataFrame, key: str, whole, pieces, hot_rows: int, max_hot_keys: int) -> DataFrame:
+    """Apply ``whole`` to ordinary keys and ``pieces`` to keys with more than
+    ``hot_rows`` rows; at most ``max_hot_keys`` hot keys are broadcast (the
+    count is checked first), otherwise every key goes to ``pieces``."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_q_rows"))
+    hot = counts.where(F.col("_q_rows") > hot_rows).select(F.col(key).alias("_q_hot"))
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0:
+        return whole(df)
+    if n_hot > max_hot_keys:
+        return pieces(df)
+    marked = F.broadcast(hot)
+    is_hot = F.col(key).eqNullSafe(F.col("_q_hot"))
+    return whole(df.join(marked, is_hot, "left_anti")).unionByName(pieces(df.join(marked, is_hot, "left_semi")))
+
+
 def ordered_list_splitting_hot_keys(
     df: DataFrame,
     key: str,
@@ -82,22 +98,36 @@ def ordered_list_splitting_hot_keys(
     ordinary keys then need a single shuffle, and a key of any size is sorted
     by many tasks.  With more hot keys than that, every key is split.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_q_rows"))
-    hot = counts.where(F.col("_q_rows") > hot_rows).select(F.col(key).alias("_q_hot"))
-    n_hot = hot.limit(max_hot_keys + 1).count()
+    return _splitting_hot_keys(
+        df,
+        key,
+        lambda frame: frame.groupBy(key).agg(ordered_list(value, *_list(order_by)).alias(out)),
+        lambda frame: split_ordered_list(frame, key, value, order_by, split, out),
+        hot_rows,
+        max_hot_keys,
+    )
 
-    def whole(frame: DataFrame) -> DataFrame:
-        return frame.groupBy(key).agg(ordered_list(value, *_list(order_by)).alias(out))
 
-    if n_hot == 0:
-        return whole(df)
-    if n_hot > max_hot_keys:
-        return split_ordered_list(df, key, value, order_by, split, out)
-    marked = F.broadcast(hot)
-    is_hot = F.col(key).eqNullSafe(F.col("_q_hot"))
-    ordinary = df.join(marked, is_hot, "left_anti")
-    heavy = df.join(marked, is_hot, "left_semi")
-    return whole(ordinary).unionByName(split_ordered_list(heavy, key, value, order_by, split, out))
+def ordered_concat_splitting_hot_keys(
+    df: DataFrame,
+    key: str,
+    value: ColumnLike,
+    order_by,
+    split: Column,
+    out: str = "joined",
+    hot_rows: int = 5_000_000,
+    max_hot_keys: int = 10_000,
+) -> DataFrame:
+    """Per key, the strings joined in ``order_by`` order; only keys with more
+    than ``hot_rows`` rows are built in pieces (see ``split_ordered_concat``)."""
+    return _splitting_hot_keys(
+        df,
+        key,
+        lambda frame: frame.groupBy(key).agg(ordered_concat(value, *_list(order_by)).alias(out)),
+        lambda frame: split_ordered_concat(frame, key, value, order_by, split, out),
+        hot_rows,
+        max_hot_keys,
+    )
 
 
 def split_ordered_concat(

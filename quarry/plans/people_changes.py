@@ -121,14 +121,14 @@ def change_letter():
     return F.when(upsert.is_delete("op"), F.lit("d")).otherwise(F.lit("u"))
 
 
-def person_change_trail(spark: SparkSession, folder: str, seed: str = "x") -> DataFrame:
+def person_change_trail(spark: SparkSession, folder: str, seed: str = "x", hot_rows: int = 5_000_000) -> DataFrame:
     """Seed, then one letter per change ('d' delete, 'u' otherwise) in change order.
 
-    A few people get most changes, so trails are built from per-day pieces
-    joined in day order."""
+    A few people get most changes: the trails of people with more than
+    ``hot_rows`` changes are built from per-day pieces joined in day order."""
     src = updates(spark, folder).select("person_id", "changed_at", "update_id", change_letter().alias("letter"))
-    trail = agg.split_ordered_concat(
-        src, "person_id", "letter", ["changed_at", "update_id"], F.to_date("changed_at"), out="_q_trail"
+    trail = agg.ordered_concat_splitting_hot_keys(
+        src, "person_id", "letter", ["changed_at", "update_id"], F.to_date("changed_at"), "_q_trail", hot_rows
     )
     return trail.select("person_id", F.concat(F.lit(seed), F.col("_q_trail")).alias("trail"))
 

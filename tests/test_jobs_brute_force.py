@@ -230,3 +230,11 @@ def test_device_lists_split_the_busy_device(spark, folder):
     # a tiny row budget marks the busiest devices as hot, so their lists are built in pieces
     out = pushes.device_push_lists(spark, folder, hot_rows=50)
     assert_same_rows(out, folder, pushes.DEVICE_PUSH_LISTS_SQL)
+
+
+def test_trails_and_decades_split_hot_keys(spark, folder):
+    from quarry.plans import people_changes as changes
+
+    # tiny row budgets mark the busiest keys as hot, so they are built in pieces
+    assert_same_rows(changes.person_change_trail(spark, folder, hot_rows=3), folder, changes.PERSON_CHANGE_TRAIL_SQL)
+    assert_same_rows(people.people_by_age_decade(spark, folder, hot_rows=20), folder, people.PEOPLE_BY_AGE_DECADE_SQL)
