@@ -72,6 +72,11 @@ def _runs(batches: Iterable[pd.DataFrame], col: str) -> Iterator[tuple[Any, pd.D
             yield values.iat[s], b.iloc[s:e]
 
 
+def _non_empty(frame: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
+    if frame is not None and len(frame):
+        yield frame
+
+
 def _same_key(a: Any, b: Any) -> bool:
     if pd.isna(a) or pd.isna(b):
         return bool(pd.isna(a) and pd.isna(b))
@@ -100,20 +105,19 @@ def map_shards(
     drain = getattr(fn, "drain", None)
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # empty frames are never yielded: their columns carry no types
         current, state = None, None
         started = False
         for key, piece in _runs(batches, shard_col):
             if not started or not _same_key(key, current):
                 if started:
-                    yield fn.finish(current, state)
+                    yield from _non_empty(fn.finish(current, state))
                 current, state, started = key, fn.start(key), True
             state = fn.add(state, piece.drop(columns=[shard_col]))
             if drain is not None:
-                rows = drain(state)
-                if rows is not None and len(rows):
-                    yield rows
+                yield from _non_empty(drain(state))
         if started:
-            yield fn.finish(current, state)
+            yield from _non_empty(fn.finish(current, state))
 
     return placed.mapInPandas(per_partition, schema)
 

@@ -290,3 +290,18 @@ def test_shard_function_sees_a_null_shard_once(spark):
     df = spark.range(100).select(F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 2).alias("s"))
     out = sorted((r.shard if r.shard is not None else -1, r.n) for r in custom.map_shards(df, "s", Count(), "shard long, n long").collect())
     assert out == [(-1, 34), (0, 33), (1, 33)]
+
+
+def test_shard_function_may_emit_nothing(spark):
+    class Silent:
+        def start(self, shard):
+            return 0
+
+        def add(self, state, batch):
+            return state
+
+        def finish(self, shard, state):
+            return pd.DataFrame({"shard": [], "n": []})
+
+    df = spark.range(50).select((F.col("id") % 2).alias("s"))
+    assert custom.map_shards(df, "s", Silent(), "shard long, n long").count() == 0
