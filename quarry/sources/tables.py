@@ -40,7 +40,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/quarry/{purpose}-{uuid.uuid4().hex}"
 
 
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a narrow input over the cluster's cores before CPU-heavy
     per-row work (splitting, regular expressions, JSON parsing, Python code).
