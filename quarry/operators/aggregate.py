@@ -64,25 +64,30 @@ def split_ordered_list(df: DataFrame, keys, value: ColumnLike, order_by, split:
     return parts.groupBy(*ks).agg(concat_in_order("_q_piece", "_q_split").alias(out))
 
 
-def _splitting_hot_keys(df: DataFrame, key: str, whole, pieces, hot_rows: int, max_hot_keys: int) -> DataFrame:
+def _splitting_hot_keys(df: DataFrame, keys, whole, pieces, hot_rows: int, max_hot_keys: int) -> DataFrame:
     """Apply ``whole`` to ordinary keys and ``pieces`` to keys with more than
     ``hot_rows`` rows; at most ``max_hot_keys`` hot keys are broadcast (the
     count is checked first), otherwise every key goes to ``pieces``."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_q_rows"))
-    hot = counts.where(F.col("_q_rows") > hot_rows).select(F.col(key).alias("_q_hot"))
+    ks = _list(keys)
+    marks = [f"_q_hot{i}" for i in range(len(ks))]
+    counts = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_q_rows"))
+    hot = counts.where(F.col("_q_rows") > hot_rows).select(*[F.col(k).alias(m) for k, m in zip(ks, marks)])
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0:
         return whole(df)
     if n_hot > max_hot_keys:
         return pieces(df)
     marked = F.broadcast(hot)
-    is_hot = F.col(key).eqNullSafe(F.col("_q_hot"))
+    is_hot = None
+    for k, m in zip(ks, marks):
+        term = F.col(k).eqNullSafe(F.col(m))
+        is_hot = term if is_hot is None else is_hot & term
     return whole(df.join(marked, is_hot, "left_anti")).unionByName(pieces(df.join(marked, is_hot, "left_semi")))
 
 
 def ordered_list_splitting_hot_keys(
     df: DataFrame,
-    key: str,
+    key,
     value: ColumnLike,
     order_by,
     split: Column,
@@ -101,7 +106,7 @@ def ordered_list_splitting_hot_keys(
     return _splitting_hot_keys(
         df,
         key,
-        lambda frame: frame.groupBy(key).agg(ordered_list(value, *_list(order_by)).alias(out)),
+        lambda frame: frame.groupBy(*_list(key)).agg(ordered_list(value, *_list(order_by)).alias(out)),
         lambda frame: split_ordered_list(frame, key, value, order_by, split, out),
         hot_rows,
         max_hot_keys,
@@ -110,7 +115,7 @@ def ordered_list_splitting_hot_keys(
 
 def ordered_concat_splitting_hot_keys(
     df: DataFrame,
-    key: str,
+    key,
     value: ColumnLike,
     order_by,
     split: Column,
@@ -123,7 +128,7 @@ def ordered_concat_splitting_hot_keys(
     return _splitting_hot_keys(
         df,
         key,
-        lambda frame: frame.groupBy(key).agg(ordered_concat(value, *_list(order_by)).alias(out)),
+        lambda frame: frame.groupBy(*_list(key)).agg(ordered_concat(value, *_list(order_by)).alias(out)),
         lambda frame: split_ordered_concat(frame, key, value, order_by, split, out),
         hot_rows,
         max_hot_keys,

@@ -139,15 +139,18 @@ PERSON_CHANGE_TRAIL_SQL = (
 )
 
 
-def person_change_trail_by_shard(spark: SparkSession, folder: str, seed: str = "x", shards: int = 4) -> DataFrame:
+def person_change_trail_by_shard(
+    spark: SparkSession, folder: str, seed: str = "x", shards: int = 4, hot_rows: int = 5_000_000
+) -> DataFrame:
     """Per (person, shard = update_id mod 4): seed then letters in update_id order;
-    the parts concatenated in shard order.  Each part is built from update_id
-    range pieces, so a person with most changes is spread over many tasks."""
+    the parts concatenated in shard order.  A part with more than ``hot_rows``
+    changes is built from update_id range pieces, so a person with most
+    changes is spread over many tasks."""
     src = updates(spark, folder).select(
         "person_id", F.pmod("update_id", F.lit(shards)).alias("_q_shard"), "update_id", change_letter().alias("letter")
     )
-    parts = agg.split_ordered_concat(
-        src, ["person_id", "_q_shard"], "letter", "update_id", agg.id_range("update_id"), out="_q_part"
+    parts = agg.ordered_concat_splitting_hot_keys(
+        src, ["person_id", "_q_shard"], "letter", "update_id", agg.id_range("update_id"), "_q_part", hot_rows
     )
     seeded = parts.select("person_id", "_q_shard", F.concat(F.lit(seed), F.col("_q_part")).alias("_q_part"))
     return seeded.groupBy("person_id").agg(agg.ordered_concat("_q_part", "_q_shard").alias("trail"))

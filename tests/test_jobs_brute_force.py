@@ -238,3 +238,11 @@ def test_trails_and_decades_split_hot_keys(spark, folder):
     # tiny row budgets mark the busiest keys as hot, so they are built in pieces
     assert_same_rows(changes.person_change_trail(spark, folder, hot_rows=3), folder, changes.PERSON_CHANGE_TRAIL_SQL)
     assert_same_rows(people.people_by_age_decade(spark, folder, hot_rows=20), folder, people.PEOPLE_BY_AGE_DECADE_SQL)
+
+
+def test_shard_trails_split_hot_person_shards(spark, folder):
+    from quarry.plans import people_changes as changes
+
+    # a tiny row budget marks the busiest (person, shard) parts as hot
+    out = changes.person_change_trail_by_shard(spark, folder, hot_rows=2)
+    assert_same_rows(out, folder, changes.PERSON_CHANGE_TRAIL_BY_SHARD_SQL)
