@@ -64,7 +64,7 @@ def split_ordered_list(df: DataFrame, keys, value: ColumnLike, order_by, split:
     return parts.groupBy(*ks).agg(concat_in_order("_q_piece", "_q_split").alias(out))
 
 
-def _splitting_hot_keys(df: DataFrame, keys, whole, pieces, hot_rows: int, max_hot_keys: int) -> DataFrame:
+def by_hot_keys(df: DataFrame, keys, whole, pieces, hot_rows: int, max_hot_keys: int) -> DataFrame:
     """Apply ``whole`` to ordinary keys and ``pieces`` to keys with more than
     ``hot_rows`` rows; at most ``max_hot_keys`` hot keys are broadcast (the
     count is checked first), otherwise every key goes to ``pieces``."""
@@ -103,7 +103,7 @@ def ordered_list_splitting_hot_keys(
     ordinary keys then need a single shuffle, and a key of any size is sorted
     by many tasks.  With more hot keys than that, every key is split.
     """
-    return _splitting_hot_keys(
+    return by_hot_keys(
         df,
         key,
         lambda frame: frame.groupBy(*_list(key)).agg(ordered_list(value, *_list(order_by)).alias(out)),
@@ -125,7 +125,7 @@ def ordered_concat_splitting_hot_keys(
 ) -> DataFrame:
     """Per key, the strings joined in ``order_by`` order; only keys with more
     than ``hot_rows`` rows are built in pieces (see ``split_ordered_concat``)."""
-    return _splitting_hot_keys(
+    return by_hot_keys(
         df,
         key,
         lambda frame: frame.groupBy(*_list(key)).agg(ordered_concat(value, *_list(order_by)).alias(out)),

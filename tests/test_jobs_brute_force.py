@@ -246,3 +246,11 @@ def test_shard_trails_split_hot_person_shards(spark, folder):
     # a tiny row budget marks the busiest (person, shard) parts as hot
     out = changes.person_change_trail_by_shard(spark, folder, hot_rows=2)
     assert_same_rows(out, folder, changes.PERSON_CHANGE_TRAIL_BY_SHARD_SQL)
+
+
+def test_cogroup_splits_hot_people(spark, folder):
+    from quarry.plans import push_people
+
+    # a tiny row budget marks the busiest people as hot
+    out = push_people.person_cogroup(spark, folder, hot_rows=5)
+    assert_same_rows(out, folder, push_people.PERSON_COGROUP_SQL)
