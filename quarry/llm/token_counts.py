@@ -26,10 +26,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.word_cache import CACHED_LENGTH, WordCache
 from quarry.sources.tables import read_table
 
 SPACE = "▁"  # the model writes a space this way, and reads it as one
-CACHED_LENGTH = 64  # longer pre-tokens hardly repeat and are not kept
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -44,27 +44,11 @@ def pre_tokens(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
-class PreTokenLengths(dict):
-    """Token count by pre-token: the shared frequent ones, then what this worker met.
-
-    When the worker's own part reaches ``room`` entries it starts afresh, so
-    memory stays bounded; counts do not depend on what is cached.
-    """
-
-    def __init__(self, model: bytes, frequent: dict[str, int], room: int = 300_000):
-        super().__init__(frequent)
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.frequent, self.room = frequent, room
-
-    def __missing__(self, word: str) -> int:
-        # the bare dummy space is itself a token; an empty input would give none
-        n = len(self.model.encode(word)) if word else 1
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= len(self.frequent) + self.room:
-                self.clear()
-                self.update(self.frequent)
-            self[word] = n
-        return n
+def length_cache(model: bytes, frequent: dict[str, int]) -> WordCache:
+    """Token count by pre-token."""
+    encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+    # the bare dummy space is itself a token; an empty input would give none
+    return WordCache(lambda word: len(encode(word)) if word else 1, frequent)
 
 
 def frequent_pre_tokens(docs: DataFrame, text: str, size: int, per_task: int = 4096) -> list[str]:
@@ -97,14 +81,18 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", out: str
     """
     with open(model_path, "rb") as f:
         model = f.read()
-    encoder = PreTokenLengths(model, {})
+    lengths = length_cache(model, {})
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model, {w: encoder[w] for w in frequent_pre_tokens(docs, text, frequent)})
+        {"model": model, "frequent": {w: lengths[w] for w in frequent_pre_tokens(docs, text, frequent)}}
     )
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        length = PreTokenLengths(*shared.value).__getitem__
+        # a worker keeps its copy of the broadcast, and with it the cache, from task to task
+        own = shared.value
+        if "cache" not in own:
+            own["cache"] = length_cache(own["model"], own["frequent"])
+        length = own["cache"].__getitem__
         for texts in batches:
             yield pd.Series([sum(map(length, pre_tokens(t))) if t else 0 for t in texts], dtype="int64")
 
