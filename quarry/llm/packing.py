@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quarry.llm.word_cache import WordCache
 from quarry.operators.layout import checkpoint_table
@@ -145,6 +146,30 @@ def places(plan: Counter[Pattern]) -> pd.DataFrame:
     return pd.DataFrame(runs, columns=["length", "first", "each", "sequence", "offset"]).sort_values(["length", "first"], ignore_index=True)
 
 
+def id_cache(tokenizer: Tokenizer) -> WordCache:
+    """Token ids by word, as little-endian 32-bit numbers.
+
+    The tokenizer splits at white space and wherever letters border on other
+    characters.  So a mark behind a plain word is encoded by itself, and plain
+    words go straight to the vocabulary's merge rules, past the steps that would
+    not change them.
+    """
+    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    letters = {i: to_bytes(chr(i))[0][0] for i in range(256) if chr(i).isalpha()}
+
+    def ids(word: str) -> bytes:
+        if word.isalpha() and max(word) <= "ÿ":
+            found = [t.id for t in tokenizer.model.tokenize(word.lower().translate(letters))]
+        elif word[-1:] in (",", ".") and word[:-1].isalpha():
+            return cache[word[:-1]] + cache[word[-1]]
+        else:
+            found = tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", found).tobytes()
+
+    cache = WordCache(ids)
+    return cache
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
     """Token ids of every document, an end id 0 behind them, cut into pieces of ``size``.
 
@@ -160,8 +185,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if "cache" not in own:  # the worker keeps it from task to task
-            tokenizer = Tokenizer.from_str(own["tokenizer"])
-            own["cache"] = WordCache(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() if w else b"")
+            own["cache"] = id_cache(Tokenizer.from_str(own["tokenizer"]))
         ids_of = own["cache"].__getitem__
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:

@@ -15,7 +15,7 @@ from quarry.llm.packing import pack_documents, packed_documents, plan_sequences
 # made up for the test
 TEXTS = [
     None, "", " ", "\n", "A b\tc  d\n\ne", "it's THE end...", "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>", "é É ΑΣ Σ", "12 345",
-    "a b　c", "long word " * 400, "x" * 700, "漢字かな🙂", "a b\x1cc\x85d",
+    "a b　c", "long word " * 400, "x" * 700, "漢字かな🙂", "Straße, ÀÉ. ŉ İx Ως, क़. a., b.. ª º µ ÿ Ÿ don't. 1, x2.", "a b\x1cc\x85d",
 ]
 
 
