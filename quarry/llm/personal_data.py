@@ -193,8 +193,9 @@ def plausible(text: str, span: Span) -> bool:
 
 def labelled_sample(docs: DataFrame, text: str, most: int) -> list[tuple[str, list[Span]]]:
     """Up to ``most`` texts with a digit or an @, cut around them, with their regular spans."""
-    part = F.regexp_extract(text, r"(?s).{0,200}[0-9@].{0,200}", 0)
-    rows = docs.filter(F.col(text).rlike("[0-9@]")).select(part.alias("t")).orderBy(F.xxhash64("t"), "t").limit(most).collect()
+    first = F.regexp_instr(text, F.lit("[0-9@]"))
+    part = F.substring(F.col(text), F.greatest(first - 200, F.lit(1)), F.lit(400))
+    rows = docs.select(part.alias("t"), first.alias("at")).filter("at > 0").select("t").orderBy(F.xxhash64("t"), "t").limit(most).collect()
     return [(r.t, pattern_spans(r.t)) for r in rows]
 
 
