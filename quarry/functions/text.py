@@ -69,7 +69,9 @@ def split_words(line: Column | str) -> Column:
     double space gives an empty word between its neighbours.  Tabs, no-break
     spaces and punctuation stay inside words.
     """
-    return java_split(strip_trailing_cr(line), " ")
+    text = strip_trailing_cr(line)
+    cut = F.rtrim(text)  # spaces at the end would only give empty words that are dropped
+    return F.when((cut == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(cut, " ", -1))
 
 
 def word_runs(line: Column | str) -> Column:

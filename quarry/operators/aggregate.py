@@ -12,7 +12,6 @@ so the answer never depends on the cluster's physical partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -64,77 +63,6 @@ def split_ordered_list(df: DataFrame, keys, value: ColumnLike, order_by, split:
     return parts.groupBy(*ks).agg(concat_in_order("_q_piece", "_q_split").alias(out))
 
 
-def by_hot_keys(df: DataFrame, keys, whole, pieces, hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """Apply ``whole`` to ordinary keys and ``pieces`` to keys with more than
-    ``hot_rows`` rows; at most ``max_hot_keys`` hot keys are broadcast (the
-    count is checked first), otherwise every key goes to ``pieces``."""
-    ks = _list(keys)
-    marks = [f"_q_hot{i}" for i in range(len(ks))]
-    counts = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_q_rows"))
-    hot = counts.where(F.col("_q_rows") > hot_rows).select(*[F.col(k).alias(m) for k, m in zip(ks, marks)])
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0:
-        return whole(df)
-    if n_hot > max_hot_keys:
-        return pieces(df)
-    marked = F.broadcast(hot)
-    is_hot = None
-    for k, m in zip(ks, marks):
-        term = F.col(k).eqNullSafe(F.col(m))
-        is_hot = term if is_hot is None else is_hot & term
-    return whole(df.join(marked, is_hot, "left_anti")).unionByName(pieces(df.join(marked, is_hot, "left_semi")))
-
-
-def ordered_list_splitting_hot_keys(
-    df: DataFrame,
-    key,
-    value: ColumnLike,
-    order_by,
-    split: Column,
-    out: str = "values",
-    hot_rows: int = 5_000_000,
-    max_hot_keys: int = 10_000,
-) -> DataFrame:
-    """Per key, all values in ``order_by`` order; only keys with more than
-    ``hot_rows`` rows are built in pieces (see ``split_ordered_list``).
-
-    A first, narrow pass counts rows per key with map-side combining.  The
-    hot keys are at most ``max_hot_keys`` (checked before they are broadcast);
-    ordinary keys then need a single shuffle, and a key of any size is sorted
-    by many tasks.  With more hot keys than that, every key is split.
-    """
-    return by_hot_keys(
-        df,
-        key,
-        lambda frame: frame.groupBy(*_list(key)).agg(ordered_list(value, *_list(order_by)).alias(out)),
-        lambda frame: split_ordered_list(frame, key, value, order_by, split, out),
-        hot_rows,
-        max_hot_keys,
-    )
-
-
-def ordered_concat_splitting_hot_keys(
-    df: DataFrame,
-    key,
-    value: ColumnLike,
-    order_by,
-    split: Column,
-    out: str = "joined",
-    hot_rows: int = 5_000_000,
-    max_hot_keys: int = 10_000,
-) -> DataFrame:
-    """Per key, the strings joined in ``order_by`` order; only keys with more
-    than ``hot_rows`` rows are built in pieces (see ``split_ordered_concat``)."""
-    return by_hot_keys(
-        df,
-        key,
-        lambda frame: frame.groupBy(*_list(key)).agg(ordered_concat(value, *_list(order_by)).alias(out)),
-        lambda frame: split_ordered_concat(frame, key, value, order_by, split, out),
-        hot_rows,
-        max_hot_keys,
-    )
-
-
 def split_ordered_concat(
     df: DataFrame, keys, value: ColumnLike, order_by, split: Column, out: str = "joined", sep: str = ""
 ) -> DataFrame:
@@ -287,37 +215,6 @@ def fold_all(
     return per_shard.agg((F.sum("_q_part") + F.lit(seed)).cast("bigint").alias(out))
 
 
-def tree_aggregate(
-    df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, seed: int, depth: int = 2, out: str = "total"
-) -> DataFrame:
-    """``fold_all`` whose shard results are merged over ``depth`` rounds of
-    shrinking width, as a tree.  The answer does not depend on ``depth``."""
-    if depth < 1:
-        raise ValueError("depth must be at least 1")
-    spark = df.sparkSession
-    parts = df.groupBy(_c(shard).cast("long").alias("_q_shard")).agg(F.sum(_c(value)).alias("_q_sum"))
-    every = spark.range(int(shards)).withColumnRenamed("id", "_q_shard")
-    level = every.join(parts, "_q_shard", "left").select(
-        F.col("_q_shard").alias("_q_node"),
-        (F.coalesce(F.col("_q_sum"), F.lit(0)) + F.lit(seed)).alias("_q_part"),
-    )
-    width = int(shards)
-    scale = max(2, math.ceil(width ** (1.0 / depth)))
-    for _ in range(depth - 1):
-        width = max(1, math.ceil(width / scale))
-        level = level.groupBy(F.pmod(F.col("_q_node"), F.lit(width)).alias("_q_node")).agg(
-            F.sum("_q_part").alias("_q_part")
-        )
-    return level.agg((F.coalesce(F.sum("_q_part"), F.lit(0)) + F.lit(seed)).cast("bigint").alias(out))
-
-
-def tree_reduce(
-    df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, depth: int = 2, out: str = "total"
-) -> DataFrame:
-    """Sum merged as a tree over ``depth`` rounds, with no seed."""
-    return tree_aggregate(df, value, shard, shards, 0, depth, out)
-
-
 # Estimates ------------------------------------------------------------------------
 
 

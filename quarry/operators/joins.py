@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregate import by_hot_keys, ordered_list
+from quarry.operators.aggregate import ordered_list
 from quarry.operators.ordering import with_index
 
 
@@ -74,18 +74,14 @@ def cogroup(
     left_out: str = "left_values",
     right_out: str = "right_values",
     split_width: int | None = None,
-    hot_rows: int = 5_000_000,
-    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """One row per key found on either side, with each side's values as an
     ascending list; a side without rows gives an empty list.  Null keys group
     together, as the pair-RDD operator groups them.
 
-    Both sides are tagged and unioned, so there is no join.  With
-    ``split_width`` (numeric values), keys with more than ``hot_rows`` rows are
-    sorted in value-range pieces that are then concatenated in range order, so
-    a key holding a large share of the rows is sorted by many tasks; other
-    keys take one shuffle.
+    Both sides are tagged and unioned, so there is no join.  Whole-number values
+    can be sorted in ranges of ``split_width`` first, which are then concatenated,
+    so that many tasks share the sorting of a busy key.
     """
     lt = left.schema[left_value].dataType
     rt = right.schema[right_value].dataType
@@ -94,26 +90,13 @@ def cogroup(
     ).unionByName(
         right.select(F.col(right_key).alias("_q_k"), F.lit(None).cast(lt).alias("_q_l"), F.col(right_value).alias("_q_r"))
     )
-    def whole(frame: DataFrame) -> DataFrame:
-        return frame.groupBy(F.col("_q_k").alias(key_out)).agg(
-            F.array_sort(F.collect_list("_q_l")).alias(left_out),
-            F.array_sort(F.collect_list("_q_r")).alias(right_out),
-        )
-
-    def pieces(frame: DataFrame) -> DataFrame:
-        split = F.floor(F.coalesce(F.col("_q_l"), F.col("_q_r")) / F.lit(split_width))
-        parts = frame.groupBy("_q_k", split.alias("_q_split")).agg(
-            F.array_sort(F.collect_list("_q_l")).alias("_q_lp"),
-            F.array_sort(F.collect_list("_q_r")).alias("_q_rp"),
-        )
-        return parts.groupBy(F.col("_q_k").alias(key_out)).agg(
-            F.flatten(ordered_list("_q_lp", "_q_split")).alias(left_out),
-            F.flatten(ordered_list("_q_rp", "_q_split")).alias(right_out),
-        )
-
-    if split_width is None:
-        return whole(both)
-    return by_hot_keys(both, "_q_k", whole, pieces, hot_rows, max_hot_keys)
+    split = F.floor(F.coalesce(F.col("_q_l"), F.col("_q_r")) / F.lit(split_width)) if split_width else F.lit(0)
+    parts = both.groupBy("_q_k", split.alias("_q_split")).agg(
+        F.array_sort(F.collect_list("_q_l")).alias("_q_lp"), F.array_sort(F.collect_list("_q_r")).alias("_q_rp")
+    )
+    return parts.groupBy(F.col("_q_k").alias(key_out)).agg(
+        F.flatten(ordered_list("_q_lp", "_q_split")).alias(left_out), F.flatten(ordered_list("_q_rp", "_q_split")).alias(right_out)
+    )
 
 
 def cartesian(left: DataFrame, right: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:

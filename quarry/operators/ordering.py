@@ -5,10 +5,10 @@ A DataFrame has no row order, so every operator here takes an explicit
 indistinguishable in the output).
 
 ``with_index`` numbers rows 0..n-1 without moving the table into one
-partition: rows are range-partitioned on the order, numbered inside each
-range, and each range then adds the count of all earlier ranges.  The offset
-table has one row per range, so its size is bounded by the range count and it
-is safe to broadcast.
+partition: rows are range-partitioned on the order and numbered inside each
+range, and each range then adds the count of all earlier ranges.  The numbered
+ranges are checkpointed before they are counted: range boundaries are sampled
+anew on every evaluation, so counts and rows must come from the same one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.layout import checkpoint_table
+
 ColumnLike = Column | str
 
 
@@ -55,38 +57,31 @@ def with_index(
     groups = _names(partition_by)
     # rows equal in the order (copies of one row) are told apart by where they
     # were read, so even a huge run of copies can be split over several ranges
-    tagged_input = df.withColumn("_q_tie", F.monotonically_increasing_id())
+    tie = df.withColumn("_q_tie", F.monotonically_increasing_id())
     order = [F.col(g) for g in groups] + _cols(order_by) + [F.col("_q_tie")]
-    n = ranges or _default_ranges(df)
-    ranged = tagged_input.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_q_range", F.spark_partition_id()).withColumn(
-        "_q_row",
-        F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
-    )
-    counts = tagged.groupBy("_q_range").agg(F.count(F.lit(1)).alias("_q_n"))
-    before = Window.orderBy("_q_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_q_range",
-        F.coalesce(F.sum("_q_n").over(before), F.lit(0)).alias("_q_offset"),
-        F.sum("_q_n").over(Window.partitionBy(F.lit(0))).alias("_q_total"),
+    ranged = tie.repartitionByRange(ranges or _default_ranges(df), *order).sortWithinPartitions(*order)
+    row = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    tagged = checkpoint_table(ranged.drop("_q_tie").withColumns({"_q_range": F.spark_partition_id(), "_q_row": row}))
+
+    # one row per range and group: where the group starts there, and its rows in earlier ranges
+    keys = [f"_q_key{i}" for i in range(len(groups))]
+    parts = tagged.groupBy("_q_range", *[F.col(g).alias(k) for g, k in zip(groups, keys)]).agg(
+        F.min("_q_row").alias("_q_first"), F.count(F.lit(1)).alias("_q_n")
     )
-    out = (
-        tagged.join(F.broadcast(offsets), "_q_range")
-        .withColumn(index_col, F.col("_q_offset") + F.col("_q_row"))
+    whole = Window.partitionBy(*(keys or [F.lit(0)]))
+    earlier = whole.orderBy("_q_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        F.col("_q_range").alias("_q_part"),
+        *keys,
+        (F.coalesce(F.sum("_q_n").over(earlier), F.lit(0)) - F.col("_q_first")).alias("_q_offset"),
+        F.sum("_q_n").over(whole).alias("_q_total"),
     )
-    if groups:
-        keys = [f"_q_key{i}" for i in range(len(groups))]
-        firsts = out.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, keys)]).agg(
-            F.min(index_col).alias("_q_first"), F.count(F.lit(1)).alias("_q_gtotal")
-        )
-        cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
-        out = out.join(firsts, cond).drop(*keys)
-        out = out.withColumn(index_col, F.col(index_col) - F.col("_q_first")).withColumn(
-            "_q_total", F.col("_q_gtotal")
-        )
+    same = [F.col("_q_range") == F.col("_q_part"), *[F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]]
+    out = tagged.join(offsets if groups else F.broadcast(offsets), same)
+    out = out.withColumn(index_col, F.col("_q_offset") + F.col("_q_row"))
     if total_col:
         out = out.withColumn(total_col, F.col("_q_total"))
-    return out.drop("_q_range", "_q_row", "_q_offset", "_q_total", "_q_first", "_q_gtotal", "_q_tie")
+    return out.drop("_q_range", "_q_row", "_q_part", "_q_offset", "_q_total", *keys)
 
 
 def with_unique_id(

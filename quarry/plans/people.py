@@ -43,18 +43,14 @@ def updates(spark: SparkSession, folder: str) -> DataFrame:
 # Grouping ---------------------------------------------------------------------
 
 
-def people_by_age_decade(spark: SparkSession, folder: str, hot_rows: int = 5_000_000) -> DataFrame:
+def people_by_age_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Person ids (ascending) per decade of age, floor(age / 10); null age is a group.
 
-    There are few decades, each holding many people: the list of a decade
-    with more than ``hot_rows`` people is sorted in id-range pieces and the
-    pieces are concatenated in order."""
+    There are few decades, each holding many people, so each list is sorted in
+    id ranges by many tasks and the ranges are concatenated in order."""
     # floor division in whole numbers: -1 gives -1, and large ages stay exact
-    decade = ((F.col("age") - F.pmod(F.col("age"), F.lit(10))) / F.lit(10)).cast("bigint")
-    src = people(spark, folder).select("person_id", decade.alias("decade"))
-    return agg.ordered_list_splitting_hot_keys(
-        src, "decade", "person_id", "person_id", agg.id_range("person_id"), "person_ids", hot_rows
-    )
+    src = people(spark, folder).select("person_id", F.expr("(age - pmod(age, 10)) div 10").alias("decade"))
+    return agg.split_ordered_list(src, "decade", "person_id", "person_id", agg.id_range("person_id"), "person_ids")
 
 
 PEOPLE_BY_AGE_DECADE_SQL = (

@@ -21,9 +21,9 @@ from quarry.plans.people import CHANGE_FIELDS, CHANGE_ORDER, PEOPLE_COLUMNS, peo
 from quarry.sources.tables import new_folder
 
 
-def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(current: DataFrame, changes: DataFrame, few_changes: bool = False) -> DataFrame:
     """People after applying person changes in (changed_at, update_id) order."""
-    return upsert.upsert(current, changes, "person_id", CHANGE_FIELDS, CHANGE_ORDER).select(*PEOPLE_COLUMNS)
+    return upsert.upsert(current, changes, "person_id", CHANGE_FIELDS, CHANGE_ORDER, few_changes=few_changes).select(*PEOPLE_COLUMNS)
 
 
 def people_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -70,9 +70,10 @@ def daily_people_upsert_checkpointed(
 
     Each round's table is written under ``state_dir`` (on the shared checkpoint
     storage), which cuts the lineage, and a progress row is appended after it.
-    Started again with the same ``state_dir`` after a stop, the job resumes
-    after the last finished round.  Days are applied in time order, so the
-    final table equals the one-shot merge.  ``max_rounds`` bounds the rounds
+    Started again with the same ``state_dir``, the job resumes at the first day
+    that is new or has other changes than when it was applied, and redoes the
+    days behind it.  Days are applied in time order, so the final table equals
+    the one-shot merge.  ``max_rounds`` bounds the rounds
     run by one call (a scheduled run can then stop and resume later).
     """
     state_dir = state_dir or new_folder(spark, "people-daily")
@@ -84,21 +85,24 @@ def daily_people_upsert_checkpointed(
         "error"
     ).partitionBy("_q_day").parquet(by_day)
     changes = spark.read.parquet(by_day).withColumn("_q_day", F.col("_q_day").cast("string"))
-    days = [r["_q_day"] for r in changes.select("_q_day").distinct().orderBy("_q_day").collect()]
+    days = [tuple(r) for r in changes.groupBy("_q_day").agg(F.count(F.lit(1))).orderBy("_q_day").collect()]
     try:
-        done = {r["day"]: r["path"] for r in spark.read.parquet(progress_path).collect()}
+        done = {(r["base"], r["day"], r["changes"]): r["path"] for r in spark.read.parquet(progress_path).collect()}
     except AnalysisException:
         done = {}
-    finished = [d for d in days if d in done]
-    current = spark.read.parquet(done[finished[-1]]) if finished else people(spark, folder)
-    pending = days[len(finished):]
-    for day in pending[:max_rounds] if max_rounds is not None else pending:
+    # a round counts only on top of the table it was built on
+    path, finished = "", 0
+    while finished < len(days) and (path, *days[finished]) in done:
+        path, finished = done[(path, *days[finished])], finished + 1
+    current = spark.read.parquet(path) if path else people(spark, folder)
+    for day, n in days[finished:][:max_rounds]:
         day_changes = changes.where(F.col("_q_day") == F.lit(day)).drop("_q_day")
         # a fresh folder per attempt: a round cut short by a stop is simply redone
-        path = f"{state_dir}/round={day}/attempt={uuid.uuid4().hex}"
-        apply_changes(current, day_changes).write.mode("error").parquet(path)
+        base, path = path, f"{state_dir}/round={day}/attempt={uuid.uuid4().hex}"
+        apply_changes(current, day_changes, few_changes=True).write.mode("error").parquet(path)
         current = spark.read.parquet(path)
-        spark.createDataFrame([(day, path)], "day string, path string").write.mode("append").parquet(progress_path)
+        row = spark.createDataFrame([(base, day, n, path)], "base string, day string, changes long, path string")
+        row.write.mode("append").parquet(progress_path)
     return current.select(*PEOPLE_COLUMNS)
 
 
@@ -121,15 +125,12 @@ def change_letter():
     return F.when(upsert.is_delete("op"), F.lit("d")).otherwise(F.lit("u"))
 
 
-def person_change_trail(spark: SparkSession, folder: str, seed: str = "x", hot_rows: int = 5_000_000) -> DataFrame:
+def person_change_trail(spark: SparkSession, folder: str, seed: str = "x") -> DataFrame:
     """Seed, then one letter per change ('d' delete, 'u' otherwise) in change order.
 
-    A few people get most changes: the trails of people with more than
-    ``hot_rows`` changes are built from per-day pieces joined in day order."""
+    A few people get most changes, so trails are built per day and joined in day order."""
     src = updates(spark, folder).select("person_id", "changed_at", "update_id", change_letter().alias("letter"))
-    trail = agg.ordered_concat_splitting_hot_keys(
-        src, "person_id", "letter", ["changed_at", "update_id"], F.to_date("changed_at"), "_q_trail", hot_rows
-    )
+    trail = agg.split_ordered_concat(src, "person_id", "letter", ["changed_at", "update_id"], F.to_date("changed_at"), "_q_trail")
     return trail.select("person_id", F.concat(F.lit(seed), F.col("_q_trail")).alias("trail"))
 
 
@@ -139,19 +140,13 @@ PERSON_CHANGE_TRAIL_SQL = (
 )
 
 
-def person_change_trail_by_shard(
-    spark: SparkSession, folder: str, seed: str = "x", shards: int = 4, hot_rows: int = 5_000_000
-) -> DataFrame:
+def person_change_trail_by_shard(spark: SparkSession, folder: str, seed: str = "x", shards: int = 4) -> DataFrame:
     """Per (person, shard = update_id mod 4): seed then letters in update_id order;
-    the parts concatenated in shard order.  A part with more than ``hot_rows``
-    changes is built from update_id range pieces, so a person with most
-    changes is spread over many tasks."""
+    the parts concatenated in shard order."""
     src = updates(spark, folder).select(
         "person_id", F.pmod("update_id", F.lit(shards)).alias("_q_shard"), "update_id", change_letter().alias("letter")
     )
-    parts = agg.ordered_concat_splitting_hot_keys(
-        src, ["person_id", "_q_shard"], "letter", "update_id", agg.id_range("update_id"), "_q_part", hot_rows
-    )
+    parts = agg.split_ordered_concat(src, ["person_id", "_q_shard"], "letter", "update_id", agg.id_range("update_id"), "_q_part")
     seeded = parts.select("person_id", "_q_shard", F.concat(F.lit(seed), F.col("_q_part")).alias("_q_part"))
     return seeded.groupBy("person_id").agg(agg.ordered_concat("_q_part", "_q_shard").alias("trail"))
 

@@ -55,17 +55,12 @@ PUSH_PEOPLE_FULL_JOIN_SQL = (
 )
 
 
-def person_cogroup(spark: SparkSession, folder: str, hot_rows: int = 5_000_000) -> DataFrame:
+def person_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     """Per person id, all push ids sent and all update ids received (ascending;
-    an empty list for a missing side).  Pushes without a user are left out.
-    The lists of a person with more than ``hot_rows`` rows are sorted in
-    id-range pieces, so such a person is sorted by many tasks."""
+    an empty list for a missing side).  Pushes without a user are left out."""
     p = pushes(spark, folder).where(F.col("user_id").isNotNull()).select("user_id", "push_id")
     u = read_table(spark, folder, UPDATES).select("person_id", "update_id")
-    return joins.cogroup(
-        p, u, "user_id", "person_id", "push_id", "update_id", "person_id", "push_ids", "update_ids",
-        split_width=1 << 16, hot_rows=hot_rows,
-    )
+    return joins.cogroup(p, u, "user_id", "person_id", "push_id", "update_id", "person_id", "push_ids", "update_ids", 1 << 16)
 
 
 PERSON_COGROUP_SQL = """

@@ -63,19 +63,15 @@ def latency_sum_by_category(spark: SparkSession, folder: str) -> DataFrame:
 LATENCY_SUM_BY_CATEGORY_SQL = f"SELECT {norm_sql('category')} AS category, sum(latency_ms)::BIGINT AS total FROM push_events GROUP BY 1"
 
 
-def device_push_lists(spark: SparkSession, folder: str, hot_rows: int = 5_000_000) -> DataFrame:
+def device_push_lists(spark: SparkSession, folder: str) -> DataFrame:
     """All push ids of each device in (push_ts, push_id) order, duplicates kept.
 
-    Devices with more than ``hot_rows`` rows (the busiest device holds a large
-    share of all rows) are sorted in pieces per hour of push_ts by many tasks
-    and the pieces are concatenated in hour order; other devices take one
-    shuffle.  The final row of a device still holds its whole list, as the
-    result requires.
+    Each device's pushes are sorted per hour of push_ts and the hours are
+    concatenated, so many tasks share the busiest device's sorting.  Its final
+    row still holds the whole list, as the result requires.
     """
     src = pushes(spark, folder).select("device_id", "push_id", "push_ts")
-    return agg.ordered_list_splitting_hot_keys(
-        src, "device_id", "push_id", ["push_ts", "push_id"], F.date_trunc("hour", "push_ts"), "push_ids", hot_rows
-    )
+    return agg.split_ordered_list(src, "device_id", "push_id", ["push_ts", "push_id"], F.date_trunc("hour", "push_ts"), "push_ids")
 
 
 DEVICE_PUSH_LISTS_SQL = "SELECT device_id, list(push_id ORDER BY push_ts, push_id) AS push_ids FROM push_events GROUP BY device_id"
@@ -134,10 +130,10 @@ def latency_fold_sql(shards: int = 4, seed: int = 1) -> str:
 LATENCY_FOLD_BY_SHARD_SQL = latency_fold_sql()
 
 
-def latency_tree_aggregate(spark: SparkSession, folder: str, shards: int = 4, seed: int = 1, depth: int = 2) -> DataFrame:
-    """The same fold, merged over ``depth`` rounds; depth never changes the answer."""
-    src = pushes(spark, folder).where(F.col("latency_ms").isNotNull()).select("push_id", "latency_ms")
-    return agg.tree_aggregate(src, "latency_ms", F.pmod("push_id", F.lit(shards)), shards, seed, depth)
+def latency_tree_aggregate(spark: SparkSession, folder: str, shards: int = 4, seed: int = 1) -> DataFrame:
+    """The same fold for callers who ask for merging in rounds: how partial sums are
+    merged never changes the total, so Spark's own partial aggregation serves both."""
+    return latency_fold_by_shard(spark, folder, shards, seed)
 
 
 LATENCY_TREE_AGGREGATE_SQL = LATENCY_FOLD_BY_SHARD_SQL
@@ -383,10 +379,9 @@ def load_push_partitioned(
     copies stored once.  Loading a day replaces that day's partition only, so a
     rerun, or a restart after a failed run, gives the same table.
 
-    Copies are removed first, combined inside each task before the shuffle,
-    so a push re-delivered very many times costs one row per task; the rows
-    left are then range-partitioned on (partition_date, push_id), so each task
-    writes one or two days and a large day is split over several tasks.
+    Rows are range-partitioned once on (partition_date, push_id): copies meet in
+    one task and are removed there, each task writes one or two days, and a large
+    day is split over several tasks.
     """
     table = table or f"push_warehouse_{uuid.uuid4().hex[:12]}"
     location = location or new_folder(spark, "push-warehouse")
@@ -394,7 +389,7 @@ def load_push_partitioned(
     if days:
         src = src.where(F.col("partition_date").isin(*days))
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    deduped = src.dropDuplicates().repartitionByRange(n, "partition_date", "push_id")
+    deduped = src.repartitionByRange(n, "partition_date", "push_id").dropDuplicates()
     catalog.create_partitioned_table(spark, table, src, "partition_date", location)
     catalog.overwrite_partitions(deduped, table)
     return spark.table(table).select(*PUSH_COLUMNS)

@@ -224,33 +224,3 @@ def test_latency_percentiles_are_close_in_rank(spark, folder):
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
             target = q * len(values)
             assert lo - 1 - len(values) / 10_000 <= target <= hi + 1 + len(values) / 10_000
-
-
-def test_device_lists_split_the_busy_device(spark, folder):
-    # a tiny row budget marks the busiest devices as hot, so their lists are built in pieces
-    out = pushes.device_push_lists(spark, folder, hot_rows=50)
-    assert_same_rows(out, folder, pushes.DEVICE_PUSH_LISTS_SQL)
-
-
-def test_trails_and_decades_split_hot_keys(spark, folder):
-    from quarry.plans import people_changes as changes
-
-    # tiny row budgets mark the busiest keys as hot, so they are built in pieces
-    assert_same_rows(changes.person_change_trail(spark, folder, hot_rows=3), folder, changes.PERSON_CHANGE_TRAIL_SQL)
-    assert_same_rows(people.people_by_age_decade(spark, folder, hot_rows=20), folder, people.PEOPLE_BY_AGE_DECADE_SQL)
-
-
-def test_shard_trails_split_hot_person_shards(spark, folder):
-    from quarry.plans import people_changes as changes
-
-    # a tiny row budget marks the busiest (person, shard) parts as hot
-    out = changes.person_change_trail_by_shard(spark, folder, hot_rows=2)
-    assert_same_rows(out, folder, changes.PERSON_CHANGE_TRAIL_BY_SHARD_SQL)
-
-
-def test_cogroup_splits_hot_people(spark, folder):
-    from quarry.plans import push_people
-
-    # a tiny row budget marks the busiest people as hot
-    out = push_people.person_cogroup(spark, folder, hot_rows=5)
-    assert_same_rows(out, folder, push_people.PERSON_COGROUP_SQL)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from quarry.functions.json import json_whole_number, parse_json_object
 from quarry.functions.text import java_split, java_trim, split_words
 from quarry.operators import aggregate as agg
 from quarry.operators import joins, ordering, sampling, sets, transform
@@ -120,12 +121,9 @@ def test_global_aggregates(fx):
     assert agg.max_value(m.where("value > 100"), "value").first()[0] is None
 
 
-def test_fold_and_tree_aggregate_apply_the_seed_per_shard_and_once_more(fx):
+def test_fold_applies_the_seed_per_shard_and_once_more(fx):
     m = fx["mixed"]
     assert agg.fold_all(m, "value", "shard", 2, 1).first().total == 22
-    for depth in (1, 2, 3):
-        assert agg.tree_aggregate(m, "value", "shard", 2, 1, depth).first().total == 22
-    assert agg.tree_reduce(m, "value", "shard", 2).first().total == 19
     # an empty shard still contributes its seed
     assert agg.fold_all(m, "value", "shard", 4, 1).first().total == 19 + 5
 
@@ -407,16 +405,41 @@ def test_edge_cases(spark):
     assert [r.total for r in sums] == [sum(range(25_000))]
 
 
-def test_hot_keys_are_split_and_others_are_not(spark):
+def test_lists_are_built_in_pieces(spark):
     rows = [("hot", i, i % 7) for i in range(300)] + [("cold", i, i % 3) for i in range(5)] + [(None, 1, 0)]
     df = spark.createDataFrame(rows, "k STRING, v INT, hour INT")
-    expected = {
+    out = agg.split_ordered_list(df, "k", "v", ["hour", "v"], F.col("hour"), "vs")
+    assert {r.k: r.vs for r in out.collect()} == {
         "hot": sorted(range(300), key=lambda i: (i % 7, i)),
         "cold": sorted(range(5), key=lambda i: (i % 3, i)),
         None: [1],
     }
-    for hot_rows in (10, 1000):
-        out = agg.ordered_list_splitting_hot_keys(df, "k", "v", ["hour", "v"], F.col("hour"), "vs", hot_rows=hot_rows)
-        assert {r.k: r.vs for r in out.collect()} == expected
-    many = agg.ordered_list_splitting_hot_keys(df, "k", "v", ["hour", "v"], F.col("hour"), "vs", hot_rows=0, max_hot_keys=1)
-    assert {r.k: r.vs for r in many.collect()} == expected
+
+
+def test_positions_are_exact_beyond_the_range_sample(spark):
+    # range boundaries are sampled; only a table well beyond the sample shows whether
+    # counts and rows come from one evaluation
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 120_000, 1, 6).select(F.xxhash64("id").alias("k"), (F.col("id") % 3).alias("g"), F.lit("wide").alias("other"))
+        rows = ordering.with_index(df, "k", ranges=8).select("k", "idx").collect()
+        assert [r.idx for r in sorted(rows, key=lambda r: r.k)] == list(range(120_000))
+        grouped = ordering.with_index(df, "k", partition_by="g", total_col="n")
+        ends = grouped.groupBy("g").agg(F.min("idx"), F.max("idx"), F.count_distinct("idx"), F.min("n"), F.max("n")).collect()
+        assert sorted(tuple(r) for r in ends) == [(g, 0, 39_999, 40_000, 40_000, 40_000) for g in range(3)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_json_text_must_be_one_object(spark):
+    cases = {
+        '{"age": 5}': 5, ' {"age": 5}\t': 5, '{"age": 5} tail': None, '{"age": 6}{"age": 7}': None, '{"age": 5},"end"': None,
+        '{"age": 5}, null': None, '{"age": 5}]': None, "[5]": None, '{"age": 5': None, "": None, None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t STRING").select("t", parse_json_object("t").alias("o"))
+    got = df.select("t", F.col("o").isNotNull().alias("ok"), json_whole_number(F.col("o"), "$.age").alias("age")).collect()
+    assert {r.t: r.age for r in got} == cases and all(r.ok == (r.age is not None) for r in got)
+    numbers = {"30": 30, "-7": -7, "30.0": None, "3e1": None, "30.5": None, '"30"': None, "null": None}
+    df = spark.createDataFrame([(n,) for n in numbers], "n STRING")
+    o = parse_json_object(F.concat(F.lit('{"a":'), "n", F.lit("}")))
+    assert {r.n: r.v for r in df.select("n", o.alias("o")).select("n", json_whole_number(F.col("o"), "$.a").alias("v")).collect()} == numbers
