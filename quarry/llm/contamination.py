@@ -58,6 +58,11 @@ def is_slot(word: Column) -> Column:
     return word.isin(NAME, NUMBER)
 
 
+def once(value: Column) -> Column:
+    """The value as a generated row, so that it is computed once however often it is used."""
+    return F.explode(F.array(value))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold questions of ``benchmark`` (item_id, text).
 
@@ -83,31 +88,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lines = windows.join(near(known), "window").select("doc_id", "item_id", (c("at") * STEP - c("item_at")).alias("shift")).distinct()
 
     # only documents with a match are read again, in full
-    both = texts.join(lines, "doc_id").join(near(items), "item_id").withColumn("doc", spaced(c("text"))).withColumn("doc_words", template(c("doc")))
+    both = texts.join(lines, "doc_id").join(near(items), "item_id")
+    doc = spaced(c("text"))
+    both = both.select("doc_id", "item_id", "shift", "item", "item_words", once(F.struct(template(doc).alias("kinds"), F.split(doc, " ").alias("words"))).alias("doc"))
     start = F.greatest("shift", F.lit(0))
-    length = F.least(F.size("doc_words") - start, F.size("item_words") - start + c("shift"))
+    length = F.greatest(F.least(F.size("doc.kinds") - start, F.size("item_words") - start + c("shift")), F.lit(0))
     value = lambda w: F.btrim(w, F.lit(".,;:!?()\"'"))
-    part = lambda words, skip: F.slice(words, start - skip + 1, F.greatest(length, F.lit(0)))
-    own = lambda words, text, skip: F.arrays_zip(part(words, skip).alias("kind"), part(F.split(text, " "), skip).alias("word"))
-    same = F.zip_with(
-        own(c("doc_words"), "doc", F.lit(0)),
-        own(c("item_words"), "item", c("shift")),
-        lambda a, b: F.when((a["kind"] == b["kind"]) | (F.lower(value(a["word"])) == F.lower(value(b["word"]))), "1").otherwise("0"),
+    line = F.arrays_zip(
+        F.slice("doc.kinds", start + 1, length).alias("kind"),
+        F.slice("doc.words", start + 1, length).alias("word"),
+        F.slice("item_words", start - c("shift") + 1, length).alias("item_kind"),
+        F.slice(F.split("item", " "), start - c("shift") + 1, length).alias("item_word"),
     )
-    both = both.withColumn("start", start).withColumn("same", F.array_join(same, ""))
+    line = F.transform(line, lambda w: F.struct(w["kind"].alias("kind"), (w["kind"] == w["item_kind"]).alias("same"), value(w["word"]).alias("a"), value(w["item_word"]).alias("b")))
+    both = both.select("doc_id", "item_id", start.alias("start"), once(line).alias("line"))
+    same = F.array_join(F.transform("line", lambda w: F.when(w["same"] | (F.lower(w["a"]) == F.lower(w["b"])), "1").otherwise("0")), "")
+    both = both.select("doc_id", "item_id", "start", "line", once(same).alias("same"))
     both = both.withColumn("run", F.instr("same", "1" * LEAST_RUN)).filter("run > 0")
     both = both.withColumn("first_word", c("start") + c("run") - 1)
     both = both.withColumn("n_words", F.length(F.regexp_extract(F.substring(c("same"), c("run"), F.length("same")), "^1+", 0)))
-    run = lambda words, at: F.slice(words, F.greatest(at + 1, F.lit(1)), c("n_words"))  # also evaluated for rows without a run
-    slots = F.filter(
-        F.arrays_zip(
-            run(c("doc_words"), c("first_word")).alias("kind"),
-            run(F.split("doc", " "), c("first_word")).alias("a"),
-            run(F.split("item", " "), c("first_word") - c("shift")).alias("b"),
-        ),
-        lambda s: is_slot(s["kind"]),
-    )
-    both = both.withColumn("slots", F.transform(slots, lambda s: F.struct(value(s["a"]).alias("a"), value(s["b"]).alias("b"))))
+    # the position is also evaluated for rows without a run
+    slots = F.filter(F.slice("line", F.greatest("run", F.lit(1)), c("n_words")), lambda w: is_slot(w["kind"]))
+    both = both.withColumn("slots", F.transform(slots, lambda w: F.struct(w["a"].alias("a"), w["b"].alias("b"))))
     pairs = F.size(F.array_distinct("slots"))
     agree = (pairs == F.size(F.array_distinct("slots.a"))) & (pairs == F.size(F.array_distinct("slots.b")))
     best = F.max(F.struct("n_words", (-c("first_word")).alias("first"))).alias("best")
