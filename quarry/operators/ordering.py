@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.layout import checkpoint_table
+from quarry.sources.tables import checkpoint_table
 
 ColumnLike = Column | str
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import poisson_cdf, uniform_hash
-from quarry.operators.layout import checkpoint_table
 from quarry.operators.ordering import with_index
+from quarry.sources.tables import checkpoint_table
 
 
 def sample_bernoulli(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
@@ -67,14 +67,16 @@ def sample_exact(df: DataFrame, key: str, n: int, seed: int, u_col: str = "u") -
     return keys.withColumn(u_col, uniform_hash(key, seed)).orderBy(u_col, key).limit(int(n))
 
 
-def sample_exact_with_replacement(df: DataFrame, order_by: list, n: int, seed: int, draw_col: str = "draw") -> DataFrame:
-    """Exactly ``n`` rows drawn with replacement: draw i picks the row at position
-    floor(u(i) * N) of ``order_by`` (a total order), u being the key hash of i."""
-    spark = df.sparkSession
-    indexed = with_index(df, order_by, index_col="_q_pos", total_col="_q_N")
-    total = indexed.select("_q_N").limit(1)
-    draws = spark.range(int(n)).select(F.col("id").alias(draw_col), uniform_hash(F.col("id"), seed).alias("_q_u"))
-    picks = draws.crossJoin(F.broadcast(total)).select(
-        draw_col, F.floor(F.col("_q_u") * F.col("_q_N")).cast("long").alias("_q_pos")
-    )
-    return picks.join(indexed.drop("_q_N"), "_q_pos").drop("_q_pos")
+def sample_with_replacement(df: DataFrame, order_by: list, n: int | None, seed: int, draw_col: str = "draw") -> DataFrame:
+    """Exactly ``n`` rows drawn with replacement, by default as many as ``df`` has.
+
+    Draw i takes the row at position h(i) mod N of ``order_by`` (a total order),
+    h(i) being the first 15 hexadecimal digits of MD5("<seed>:<i>").  An empty
+    table gives no rows.
+    """
+    placed = checkpoint_table(with_index(df, order_by, index_col="_q_pos"))
+    total = placed.count()
+    draws = df.sparkSession.range((total if n is None else int(n)) if total else 0).withColumnRenamed("id", draw_col)
+    digest = F.substring(F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col(draw_col).cast("string"))), 1, 15)
+    picked = draws.withColumn("_q_pos", F.conv(digest, 16, 10).cast("long") % F.lit(max(total, 1)))
+    return picked.join(placed, "_q_pos").drop("_q_pos")

@@ -391,7 +391,10 @@ def load_push_partitioned(
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     deduped = src.repartitionByRange(n, "partition_date", "push_id").dropDuplicates()
     catalog.create_partitioned_table(spark, table, src, "partition_date", location)
-    catalog.overwrite_partitions(deduped, table)
+    if days:
+        catalog.replace_partitions(deduped, table, "partition_date", days)
+    else:
+        catalog.overwrite_partitions(deduped, table)
     return spark.table(table).select(*PUSH_COLUMNS)
 
 

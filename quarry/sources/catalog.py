@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import checkpoint_table
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -58,6 +60,22 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def replace_partitions(df: DataFrame, table: str, partition_col: str, values: list[str]) -> None:
+    """Make ``df`` the whole content of the partitions ``values``; one without rows
+    in ``df`` holds none afterwards.  ``df`` may read the table itself: it is
+    checkpointed before anything is replaced."""
+    spark = df.sparkSession
+    df = checkpoint_table(df)
+    overwrite_partitions(df, table)
+    left = {r[0] for r in df.select(partition_col).distinct().collect()}
+    stored = {r.partition for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
+    nothing = spark.createDataFrame([], df.drop(partition_col).schema)
+    for value in values:
+        if value not in left and f"{partition_col}={value}" in stored:
+            nothing.write.mode("overwrite").parquet(f"{table_location(spark, table)}/{partition_col}={value}")
+    spark.catalog.refreshTable(table)
+
+
 def read_partition(spark: SparkSession, table: str, partition_col: str, value: str) -> DataFrame:
     """Rows of one partition; other partitions are pruned, not read."""
     return spark.table(table).where(F.col(partition_col) == F.lit(value))

@@ -269,7 +269,7 @@ def test_samples_follow_the_key_hash(spark):
 
 def test_sample_with_replacement_has_exactly_n_rows(spark):
     df = spark.range(50).withColumnRenamed("id", "k")
-    out = sampling.sample_exact_with_replacement(df, ["k"], 200, 3)
+    out = sampling.sample_with_replacement(df, ["k"], 200, 3)
     assert out.count() == 200 and out.select("draw").distinct().count() == 200
 
 
