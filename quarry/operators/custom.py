@@ -14,6 +14,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -122,6 +123,36 @@ def map_shards(
     return placed.mapInPandas(per_partition, schema)
 
 
+def fold_shards(df: DataFrame, shard: Column | str, fn: Any, schema: str) -> DataFrame:
+    """Like ``map_shards`` for functions whose states can be merged and that do not
+    depend on row order: ``fn`` also has ``merge(state, other)``.
+
+    Every partition folds its rows into one state per shard, and only these
+    states are shuffled, so the work follows the data and not the shard count.
+    """
+    s = F.col(shard) if isinstance(shard, str) else shard
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for b in batches:
+            for key, rows in b.groupby("_q_shard", dropna=False, sort=False):
+                key = None if pd.isna(key) else key
+                states[key] = fn.add(states[key] if key in states else fn.start(key), rows.drop(columns=["_q_shard"]))
+        if states:
+            yield pd.DataFrame({"_q_state": [cloudpickle.dumps(item) for item in states.items()], "_q_key": [str(k) for k in states]})
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for b in batches:
+            for key, state in map(cloudpickle.loads, b["_q_state"]):
+                states[key] = fn.merge(states[key], state) if key in states else state
+        for key, state in states.items():
+            yield from _non_empty(fn.finish(key, state))
+
+    folded = df.withColumn("_q_shard", s).mapInPandas(partial, "_q_state binary, _q_key string")
+    return folded.repartition("_q_key").mapInPandas(final, schema)
+
+
 class _Piped:
     """One external process fed through stdin while stdout is drained by a thread.
 
@@ -246,28 +277,26 @@ class Aggregator(Protocol):
 def apply_aggregator(df: DataFrame, key: str, aggregator: Aggregator, schema: str) -> DataFrame:
     """Aggregate per key with a user aggregator, combining on the map side.
 
-    Each partition folds its batches into one state per key; the states are
-    hash-placed by key and merged again, batch by batch.  A hot key thus
-    reaches the shuffle as one state per partition, never as raw rows, and no
-    step holds more than one batch plus one state per key.  ``schema`` names
-    the key and the state fields, in that order.
+    Each batch is folded into one state per key before the shuffle, so a hot key
+    sends one state per batch, never raw rows.  States then arrive sorted by key
+    and are merged run by run; only the last key of a batch, which may go on in
+    the next, is carried over.  ``schema`` names the key and the state fields, in
+    that order.
     """
     names = [key, *aggregator.state_fields]
 
-    def fold(frames: Iterator[pd.DataFrame], first: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for b in frames:
-            if len(b) == 0:
-                continue
-            part = first(b)
-            acc = part if acc is None else aggregator.merge(pd.concat([acc, part], ignore_index=True), key)
-        if acc is not None and len(acc):
-            yield acc[names]
-
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return fold(batches, lambda b: aggregator.update(b, key))
+        for b in batches:
+            yield from _non_empty(aggregator.update(b, key)[names] if len(b) else None)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return fold(batches, lambda b: aggregator.merge(b, key))
-
-    return df.mapInPandas(partial, schema).repartition(key).mapInPandas(final, schema)
+        last = None
+        for b in batches:
+            if len(b):
+                merged = aggregator.merge(b if last is None else pd.concat([last, b], ignore_index=True), key)[names]
+                at_end = merged[key].map(lambda k, end=b[key].iloc[-1]: _same_key(k, end)).astype(bool)
+                yield from _non_empty(merged[~at_end])
+                last = merged[at_end]
+        yield from _non_empty(last)
+
+    return df.mapInPandas(partial, schema).repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)

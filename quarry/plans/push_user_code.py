@@ -7,16 +7,14 @@ its own small state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import json
-import os
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.text import CONTROL_AND_SPACE
 from quarry.operators import custom
@@ -73,6 +71,9 @@ class LatencyShardSum:
         lat = batch["latency_ms"].dropna()
         return (state[0] + int(lat.sum()), state[1] + len(lat))
 
+    def merge(self, state, other):
+        return (state[0] + other[0], state[1] + other[1])
+
     def finish(self, shard, state):
         return pd.DataFrame(
             {"shard": [int(shard)], "total": pd.array([state[0] if state[1] else None], dtype="Int64")}
@@ -81,10 +82,11 @@ class LatencyShardSum:
 
 def shard_latency_sums(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
     """A user function per shard (push_id mod 4) that gets the shard number and
-    every row of its shard, streamed in batches."""
+    every row of its shard.  Its sums can be merged, so rows stay where they are
+    read and only one state per partition and shard moves."""
     src = pushes(spark, folder).select("push_id", "latency_ms")
     shard = F.pmod("push_id", F.lit(shards)).cast("int")
-    return custom.map_shards(src, shard, LatencyShardSum(), "shard int, total bigint")
+    return custom.fold_shards(src, shard, LatencyShardSum(), "shard int, total bigint")
 
 
 SHARD_LATENCY_SUMS_SQL = "SELECT (push_id % 4)::INTEGER AS shard, sum(latency_ms)::BIGINT AS total FROM push_events GROUP BY 1"
@@ -128,49 +130,26 @@ DEVICE_LATENCY_AGGREGATOR_SQL = (
 
 
 def export_push_partitions(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
-    """Send every push row to an external sink from the executors.
-
-    Each partition is written by a per-partition function as one JSON-lines
-    file named after the partition (written to a temporary name and renamed,
-    so a retried task replaces rather than duplicates it) plus a manifest line;
-    inside it a per-row function formats each row and counts it into an
-    accumulator, so the table is read once.  ``sink`` must be a folder every
-    executor can write.  Returns the manifest: (partition, rows, file, rows_seen).
+    """Send every push row to an external folder through user functions.
+
+    A per-row function formats a row as a line of JSON, and a per-partition
+    function runs it over its rows and counts them.  Spark writes the lines, so
+    ``sink`` can be any storage it reaches, a retried task leaves no second copy,
+    and nothing stays on an executor's disk.  Returns what the folder then holds:
+    (partition, rows).
     """
-    if sink is None:
-        sink = new_folder(spark, "push-export")
-        if "://" in sink and not sink.startswith("file:"):
-            raise ValueError("give a sink folder that every executor has mounted")
-    if sink.startswith("file:"):
-        sink = sink[len("file:"):]
-    src = pushes(spark, folder).select(
-        "push_id", "device_id", "user_id", "category", "platform", "app_version",
-        F.col("push_ts").cast("string").alias("push_ts"), "partition_date", "latency_ms", "opened", "payload",
-    )
-    seen = spark.sparkContext.accumulator(0)
+    sink = sink or new_folder(spark, "push-export")
 
-    def send_row(row, out) -> None:
-        out.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
-        seen.add(1)
+    def format_row(row: dict) -> str:
+        return json.dumps(row, ensure_ascii=False, default=str)
 
-    def write_partition(rows) -> None:
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        os.makedirs(sink, exist_ok=True)
-        data = os.path.join(sink, f"part-{pid:05d}.jsonl")
-        tmp = f"{data}.{uuid.uuid4().hex}.tmp"
-        n = 0
-        with open(tmp, "w", encoding="utf-8") as out:
-            for r in rows:
-                send_row(r, out)
-                n += 1
-        os.replace(tmp, data)
-        manifest = os.path.join(sink, f"manifest-{pid:05d}.json")
-        mtmp = f"{manifest}.{uuid.uuid4().hex}.tmp"
-        with open(mtmp, "w", encoding="utf-8") as out:
-            out.write(json.dumps({"partition": pid, "rows": n, "file": os.path.basename(data)}) + "\n")
-        os.replace(mtmp, manifest)
-
-    custom.foreach_partition(src, write_partition)
-    manifest = spark.read.schema("partition int, rows bigint, file string").json(f"{sink}/manifest-*.json")
-    return manifest.withColumn("rows_seen", F.lit(int(seen.value)).cast("bigint"))
+        for b in batches:
+            lines = [format_row(row) for row in b.to_pylist()]
+            yield pa.RecordBatch.from_pydict({"partition": pa.array([ctx.partitionId()] * len(lines), pa.int32()), "line": pa.array(lines, pa.string())})
+
+    sent = pushes(spark, folder).mapInArrow(send_partition, "partition int, line string")
+    sent.write.partitionBy("partition").option("lineSep", "\n").text(sink)
+    stored = spark.read.schema("value string, partition int").option("lineSep", "\n").text(sink)
+    return stored.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))

@@ -305,3 +305,31 @@ def test_shard_function_may_emit_nothing(spark):
 
     df = spark.range(50).select((F.col("id") % 2).alias("s"))
     assert custom.map_shards(df, "s", Silent(), "shard long, n long").count() == 0
+
+
+def test_offsets_of_a_file_read_in_several_splits(spark, tmp_path):
+    lines = ["é" * (i % 50) + ("\r" if i % 7 == 0 else "") for i in range(5000)]  # made up for the test
+    data = "".join(f"{x}\n" for x in lines).encode()
+    (tmp_path / "long.txt").write_bytes(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = text.read_lines_with_offsets(spark, str(tmp_path))
+        rows = sorted((r.line_no, r.offset, r.value) for r in df.collect())
+        assert df.select("path").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want, at = [], 0
+    for i, x in enumerate(lines, 1):
+        want.append((i, at, x.removesuffix("\r")))
+        at += len(x.encode()) + 1
+    assert rows == want
+
+
+def test_database_rerun_appends_one_copy(spark, data_root):
+    from quarry.plans.person_files import people_json_to_database
+    from quarry.sources import jdbc
+
+    folder, conn = os.path.join(data_root, "sf0.001"), jdbc.connection_from_conf(spark)
+    first = people_json_to_database(spark, folder, conn, table="PEOPLE_RERUN").count()
+    second = people_json_to_database(spark, folder, conn, append_conn=jdbc.Connection(conn.url, {**conn.properties, "batchsize": "500"}), table="PEOPLE_RERUN").count()
+    assert first % 2 == 0 and second == first // 2 * 3

@@ -142,8 +142,15 @@ def test_partition_level_jobs_cover_every_row(spark, folder):
     assert sum(r.rows for r in profile) == total and len(profile) == profile[0].partitions
     sums = push_user_code.partition_latency_sums(spark, folder).collect()
     assert sum(r.rows for r in sums) == total and sum(r.total or 0 for r in sums) == latency
-    manifest = push_user_code.export_push_partitions(spark, folder).collect()
-    assert sum(r.rows for r in manifest) == total and all(r.rows_seen == total for r in manifest)
+
+
+def test_export_sends_every_row_once(spark, folder, tmp_path):
+    sink = str(tmp_path / "sink")
+    manifest = push_user_code.export_push_partitions(spark, folder, sink).collect()
+    rows = spark.read.parquet(f"{folder}/push_events.parquet")
+    assert sum(r.rows for r in manifest) == rows.count() and len({r.partition for r in manifest}) == len(manifest)
+    sent = spark.read.json(sink)
+    assert sorted(r.push_id for r in sent.select("push_id").collect()) == sorted(r.push_id for r in rows.select("push_id").collect())
 
 
 def test_layout_jobs_keep_rows(spark, folder):
