@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators.upsert import is_delete
 from quarry.plans.people import CHANGE_FIELDS, people, updates
 from quarry.plans.people_changes import latest_person_change
-from quarry.plans.pushes import pushes
+from quarry.plans.pushes import PUSH_COLUMNS, pushes
 from quarry.sources import catalog
 from quarry.sources.tables import new_folder
 
@@ -123,7 +123,7 @@ def erase_deleted_people(spark: SparkSession, folder: str, table: str) -> DataFr
     if days:
         left = rows.where(F.col("partition_date").isin(days)).join(deleted, "user_id", "left_anti").select(rows.columns)
         catalog.replace_partitions(left, table, "partition_date", days)
-    return spark.table(table)
+    return spark.table(table).select(*PUSH_COLUMNS)
 
 
 ERASE_DELETED_PEOPLE_SQL = """
