@@ -81,21 +81,11 @@ def id_range(c: ColumnLike, width: int = 1 << 16) -> Column:
 # Keyed ------------------------------------------------------------------------
 
 
-def reduce_by_key(df: DataFrame, keys, aggs: Sequence[Column]) -> DataFrame:
-    """Associative reduction per key with built-in aggregates (map-side combined)."""
-    return df.groupBy(*_list(keys)).agg(*aggs)
-
-
 def group_by_key(df: DataFrame, keys, value: ColumnLike, order_by, out: str = "values") -> DataFrame:
     """All values per key, duplicates kept, listed in ``order_by`` order."""
     return df.groupBy(*_list(keys)).agg(ordered_list(value, *_list(order_by)).alias(out))
 
 
-def group_by_expr(df: DataFrame, key: Column, key_name: str, value: ColumnLike, order_by, out: str = "values") -> DataFrame:
-    """Group rows by a derived key and list their values in ``order_by`` order."""
-    return df.groupBy(key.alias(key_name)).agg(ordered_list(value, *_list(order_by)).alias(out))
-
-
 def aggregate_by_shard(
     df: DataFrame, keys, shard: ColumnLike, partial: Sequence[Column], merge: Sequence[Column]
 ) -> DataFrame:
@@ -169,35 +159,11 @@ def last_by_key(df: DataFrame, keys, order_by, values: Sequence[str]) -> DataFra
 # Global -------------------------------------------------------------------------
 
 
-def count_rows(df: DataFrame, out: str = "cnt") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
 def is_empty(df: DataFrame, out: str = "is_empty") -> DataFrame:
     """One row telling whether ``df`` has no rows; reads at most one row."""
     return df.select(F.lit(1).alias("_q_one")).limit(1).agg((F.count(F.lit(1)) == 0).alias(out))
 
 
-def max_value(df: DataFrame, column: ColumnLike, out: str = "max") -> DataFrame:
-    """Largest value; null for empty input."""
-    return df.agg(F.max(_c(column)).alias(out))
-
-
-def min_value(df: DataFrame, column: ColumnLike, out: str = "min") -> DataFrame:
-    """Smallest value; null for empty input."""
-    return df.agg(F.min(_c(column)).alias(out))
-
-
-def reduce_all(df: DataFrame, aggregate: Column, out: str = "value") -> DataFrame:
-    """Reduction of all rows with one associative built-in aggregate, no seed."""
-    return df.agg(aggregate.alias(out))
-
-
-def aggregate_all(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
-    """Several aggregates of all rows in one pass (e.g. a sum and a count)."""
-    return df.agg(*aggs)
-
-
 def fold_all(
     df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, seed: int, out: str = "total"
 ) -> DataFrame:

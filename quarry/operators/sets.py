@@ -8,25 +8,11 @@ is written as a null-safe anti join against the distinct right rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from quarry.operators.joins import null_safe_condition
 
 
-def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Concatenate by column name, duplicates kept."""
-    return left.unionByName(right)
-
-
-def distinct_rows(df: DataFrame, partitions: int | None = None, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove duplicate rows (nulls equal nulls)."""
-    if partitions:
-        df = df.repartition(partitions, *(subset or df.columns))
-    return df.dropDuplicates(list(subset)) if subset else df.distinct()
-
-
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows found on both sides (nulls equal nulls)."""
     return left.intersect(right)

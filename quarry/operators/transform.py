@@ -17,36 +17,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def select_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Keep and reorder columns."""
-    return df.select(*names)
-
-
 def select_computed(df: DataFrame, **exprs: Column) -> DataFrame:
     """Computed columns, each named by its keyword."""
     return df.select(*[e.alias(n) for n, e in exprs.items()])
 
 
-def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Keep rows satisfying a Column or SQL predicate (null counts as false)."""
-    return df.where(condition)
-
-
-def map_rows(df: DataFrame, **exprs: Column) -> DataFrame:
-    """One output row per input row."""
-    return select_computed(df, **exprs)
-
-
-def flat_map(df: DataFrame, array_expr: Column, out: str = "value", keep: Sequence[str] = (), position: str | None = None) -> DataFrame:
-    """Zero or more output rows per input row, from an array expression.
-
-    With ``position`` the 0-based index within the array is kept as well.
-    """
-    if position:
-        return df.select(*keep, F.posexplode(array_expr).alias(position, out))
-    return df.select(*keep, F.explode(array_expr).alias(out))
-
-
 def match_cases(df: DataFrame, cases: Sequence[tuple[Column, Column]], out: str, keep: Sequence[str] = ()) -> DataFrame:
     """Map each row by the first matching case; rows matching no case are dropped.
 
@@ -61,22 +36,6 @@ def match_cases(df: DataFrame, cases: Sequence[tuple[Column, Column]], out: str,
     return df.where(any_case).select(*keep, chain.alias(out))
 
 
-def key_by(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
-    """Attach a derived key as the first column."""
-    return df.select(key.alias(name), "*")
-
-
-def map_values(df: DataFrame, value: str, expr: Column) -> DataFrame:
-    """Replace the value column, keep the key and everything else."""
-    return df.withColumn(value, expr)
-
-
-def flat_map_values(df: DataFrame, keys: Sequence[str] | str, array_expr: Column, out: str = "value") -> DataFrame:
-    """Expand each value into several rows, repeating the key."""
-    ks = [keys] if isinstance(keys, str) else list(keys)
-    return df.select(*ks, F.explode(array_expr).alias(out))
-
-
 def rename_columns(df: DataFrame, *names: str) -> DataFrame:
     """Rename by position; with no names the frame is returned unchanged."""
     return df.toDF(*names) if names else df
@@ -87,21 +46,9 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.to(schema)
 
 
-def get_field(df: DataFrame, field: int | str, out: str = "value") -> DataFrame:
-    """One field, by 0-based position (as text) or by name (as stored)."""
-    if isinstance(field, int):
-        return df.select(df[df.columns[field]].cast("string").alias(out))
-    return df.select(F.col(field).alias(out))
-
-
 def row_to_map(names: Sequence[str]) -> Column:
     """A map from each chosen field name to the field as text (null stays null)."""
     parts = []
     for n in names:
         parts += [F.lit(n), F.col(n).cast("string")]
     return F.create_map(*parts)
-
-
-def alias_table(df: DataFrame, alias: str) -> DataFrame:
-    """Name a relation for qualified column references; columns keep their names."""
-    return df.alias(alias)

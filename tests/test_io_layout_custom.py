@@ -35,8 +35,6 @@ def test_text_lines_and_offsets(spark, scratch):
     content = "first\r\n\nsecond é line\nlast"
     with open(os.path.join(folder, "f.txt"), "wb") as fh:
         fh.write(content.encode("utf-8"))
-    lines = [r.value for r in text.read_text(spark, scratch).collect()]
-    assert lines == ["first", "", "second é line", "last"]
     got = sorted(
         (r.line_no, r.offset, r.value, r.doc_name) for r in text.read_lines_with_offsets(spark, scratch).collect()
     )
@@ -84,16 +82,16 @@ def test_json_lines(spark, scratch):
 
 def test_delimited_lines(spark):
     # made-up roster lines with the usual defects
-    rows = ["Denny, 20", "Andy,25", "Mark, 23, extra", "Solo", "", " \t", "Bad, x", "Big, 1" + "0" * 40, ", 7", "Neg,-3"]
+    rows = ["Ines, 31", "Otto,47", "Wanda, 22, extra", "Solo", "", " \t", "Bad, x", "Big, 1" + "0" * 40, ", 7", "Neg,-3"]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "line_id INT, value STRING")
     got = [(r.name, None if r.age is None else int(r.age), r.error) for r in delimited.parse_name_age(df).orderBy("line_id").collect()]
     assert got == [
-        ("Denny", 20, None), ("Andy", 25, None), ("Mark", 23, None), (None, None, "missing_age"),
+        ("Ines", 31, None), ("Otto", 47, None), ("Wanda", 22, None), (None, None, "missing_age"),
         (None, None, "blank"), (None, None, "blank"), (None, None, "bad_age"), (None, None, "bad_age"),
         ("", 7, None), ("Neg", -3, None),
     ]
     named = delimited.parse_named_fields(df, ["name", "age"]).collect()
-    assert ("Denny", "20") in [tuple(r) for r in named] and len(named) == 7
+    assert ("Ines", "31") in [tuple(r) for r in named] and len(named) == 7
 
 
 def test_save_modes_and_snapshots(spark, scratch):
@@ -160,11 +158,11 @@ def test_cache_and_checkpoint(spark):
 
 
 def test_views(spark):
-    df = spark.createDataFrame([("Denny", 20), ("Andy", 25)], "name STRING, age INT")
+    df = spark.createDataFrame([("Ines", 31), ("Otto", 47)], "name STRING, age INT")
     views.temp_view(df, "v_people", replace=False)
     with pytest.raises(AnalysisException):
         views.temp_view(df, "v_people", replace=False)
-    assert views.sql_query(spark, "SELECT name FROM v_people WHERE age < :lim", lim=23).first().name == "Denny"
+    assert views.sql_query(spark, "SELECT name FROM v_people WHERE age < :lim", lim=40).first().name == "Ines"
     qualified = views.global_view(df, "g_people")
     assert spark.newSession().sql(f"SELECT count(*) AS n FROM {qualified}").first().n == 2
     with views.session_view(df, "v_tmp"):

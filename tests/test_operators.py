@@ -62,21 +62,11 @@ def test_word_count(fx):
     assert got == {"Hello": 2, "Java": 2, "World": 1, "C": 1}
 
 
-def test_reduce_by_key(fx):
-    out = agg.reduce_by_key(fx["repeats"], "key", [F.sum("value").alias("total")])
-    assert as_set(out, "key", "total") == [("a", 5), ("b", 4), ("c", 6)]
-
-
 def test_group_by_key_keeps_input_order_and_duplicates(fx):
     out = agg.group_by_key(fx["repeats"], "key", "value", "pos")
     assert as_set(out, "key", "values") == [("a", [1, 2, 1, 1]), ("b", [4]), ("c", [6])]
 
 
-def test_group_by_expr(fx):
-    out = agg.group_by_expr(fx["low"], F.col("value") % 2, "parity", "value", "pos")
-    assert as_set(out, "parity", "values") == [(0, [2, 4]), (1, [1, 3, 5])]
-
-
 def test_combine_by_shard_prepends_then_concatenates(fx):
     out = agg.combine_lists_by_shard(fx["repeats"], "key", "value", "shard", "pos")
     assert as_set(out, "key", "values") == [("a", [2, 1, 1, 1]), ("b", [4]), ("c", [6])]
@@ -112,13 +102,8 @@ def test_last_by_key(fx):
 
 def test_global_aggregates(fx):
     m = fx["mixed"]
-    assert agg.count_rows(m).first().cnt == 5
     assert agg.is_empty(m).first().is_empty is False
     assert agg.is_empty(m.where("value > 100")).first().is_empty is True
-    assert agg.max_value(m, "value").first()[0] == 9
-    assert agg.min_value(m, "value").first()[0] == 1
-    assert agg.reduce_all(m, F.sum("value")).first()[0] == 19
-    assert agg.max_value(m.where("value > 100"), "value").first()[0] is None
 
 
 def test_fold_applies_the_seed_per_shard_and_once_more(fx):
@@ -128,12 +113,8 @@ def test_fold_applies_the_seed_per_shard_and_once_more(fx):
     assert agg.fold_all(m, "value", "shard", 4, 1).first().total == 19 + 5
 
 
-def test_aggregate_all(fx):
-    assert agg.aggregate_all(fx["mixed"], [F.sum("value")]).first()[0] == 19
-    rev = agg.aggregate_all(fx["mixed"], [F.reverse(agg.ordered_list("value", "pos")).alias("l")]).first().l
-    assert rev == [5, 9, 2, 2, 1]
-    r = agg.aggregate_all(fx["ten"], [F.sum("value").alias("s"), F.count("value").alias("n")]).first()
-    assert (r.s, r.n) == (55, 10)
+def test_ordered_list(fx):
+    assert fx["mixed"].agg(F.reverse(agg.ordered_list("value", "pos")).alias("l")).first().l == [5, 9, 2, 2, 1]
 
 
 def test_estimates_cover_the_truth(spark):
@@ -277,9 +258,7 @@ def test_sample_with_replacement_has_exactly_n_rows(spark):
 
 
 def test_set_operations(fx):
-    low, high, evens = (fx[n].select("value") for n in ("low", "high", "evens"))
-    assert sorted(r.value for r in sets.union_all(low, high).collect()) == list(range(1, 11))
-    assert sorted(r.value for r in sets.distinct_rows(evens).collect()) == [2, 4, 8]
+    low, evens = (fx[n].select("value") for n in ("low", "evens"))
     assert sorted(r.value for r in sets.intersection(low, evens).collect()) == [2, 4]
     assert sorted(r.value for r in sets.subtract(low, evens).collect()) == [1, 3, 5]
 
@@ -297,19 +276,8 @@ def test_projections_and_filters(spark, fx):
     people = spark.createDataFrame([(19, "Michael")], "age BIGINT, name STRING")
     assert transform.select_computed(people, name=F.col("name"), next=F.col("age") + 1).first().asDict() == {
         "name": "Michael", "next": 20}
-    assert sorted(r.value for r in transform.filter_rows(fx["low"], F.col("value") > 3).collect()) == [4, 5]
-    small = spark.createDataFrame([(1,), (1,), (2,)], "value INT")
-    assert sorted(r.v for r in transform.map_rows(small, v=F.col("value") + 1).collect()) == [2, 2, 3]
-    words = transform.flat_map(fx["greetings"], F.split("value", " "), out="w")
-    assert sorted(r.w for r in words.collect()) == ["Hello", "Hello", "Java", "World"]
     cases = transform.match_cases(fx["low"], [(F.col("value") == 1, F.lit("one")), (F.lit(True), F.lit("other"))], "v")
     assert sorted(r.v for r in cases.collect()) == ["one"] + ["other"] * 4
-    keyed = transform.key_by(fx["low"].select("value"), F.lit("a"))
-    assert keyed.columns[0] == "key" and {r.key for r in keyed.collect()} == {"a"}
-    lengths = transform.map_values(fx["tags"], "value", F.length("value"))
-    assert as_set(lengths, "key", "value") == [(1, 10), (2, 11)]
-    exploded = transform.flat_map_values(fx["tags"], "key", F.split("value", ","))
-    assert as_set(exploded, "key", "value") == [(1, "Java"), (1, "Scala"), (2, "Flink"), (2, "Spark")]
 
 
 def test_rename_is_positional_and_conform_is_by_name(spark):
@@ -323,12 +291,8 @@ def test_rename_is_positional_and_conform_is_by_name(spark):
 
 
 def test_fields_and_maps(spark):
-    df = spark.createDataFrame([("Denny", 20)], "name STRING, age INT")
-    assert transform.get_field(df, 0).first().value == "Denny"
-    assert transform.get_field(df, 1).first().value == "20"
-    assert transform.get_field(df, "age").first().value == 20
-    assert df.select(transform.row_to_map(["name", "age"]).alias("m")).first().m == {"name": "Denny", "age": "20"}
-    assert transform.alias_table(df, "p").select("p.name").columns == ["name"]
+    df = spark.createDataFrame([("Ines", 31)], "name STRING, age INT")
+    assert df.select(transform.row_to_map(["name", "age"]).alias("m")).first().m == {"name": "Ines", "age": "31"}
 
 
 def test_string_rules(spark):
@@ -387,8 +351,6 @@ def test_edge_cases(spark):
     single = spark.createDataFrame([(5, 0)], "v INT, shard INT")
     assert agg.fold_all(single, "v", "shard", 3, 1).first().total == 9
     empty = spark.createDataFrame([], "v INT, pos INT")
-    assert agg.max_value(empty, "v").first()[0] is None
-    assert agg.reduce_all(empty, F.sum("v")).first()[0] is None
     assert ordering.first_rows(empty, ["pos"], 1).count() == 0
     low = spark.createDataFrame([(i,) for i in range(1, 6)], "value INT")
     only_one = transform.match_cases(low, [(F.col("value") == 1, F.lit("one"))], "v")

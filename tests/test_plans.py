@@ -10,6 +10,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import people, people_changes, push_order, push_people, push_user_code, pushes, words
 
@@ -47,10 +48,11 @@ def test_top_k_is_not_a_full_sort(spark, folder):
 
 
 def test_positions_use_range_partitions(spark, folder):
-    p = plan(push_order.pushes_sorted_by_latency(spark, folder))
-    assert "rangepartitioning" in p.lower()
+    out = push_order.pushes_sorted_by_latency(spark, folder)
+    parts = out.groupBy(F.spark_partition_id().alias("p")).agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count("pos").alias("n")).orderBy("lo").collect()
+    assert len(parts) > 2 and all(r.hi - r.lo + 1 == r.n for r in parts)
     # the only single-partition exchange carries the per-range counts, not rows
-    for line in p.splitlines():
+    for line in plan(out).splitlines():
         if "SinglePartition" in line and "Exchange" in line:
             assert "Window" not in line
 

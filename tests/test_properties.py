@@ -49,8 +49,6 @@ def test_set_operations_match_rdds(spark, left, right):
     rl, rr = sc.parallelize(left, 2), sc.parallelize(right, 3)
     assert ordered(tuple(r) for r in sets.subtract(a, b).collect()) == ordered(rl.subtract(rr).collect())
     assert ordered(tuple(r) for r in sets.intersection(a, b).collect()) == ordered(rl.intersection(rr).collect())
-    assert ordered(tuple(r) for r in sets.distinct_rows(a).collect()) == ordered(rl.distinct().collect())
-    assert ordered(tuple(r) for r in sets.union_all(a, b).collect()) == ordered(rl.union(rr).collect())
 
 
 @SETTINGS
@@ -58,8 +56,6 @@ def test_set_operations_match_rdds(spark, left, right):
 def test_keyed_aggregation_matches_rdds(spark, rows):
     sc = spark.sparkContext
     df = frame(spark, rows)
-    got = {r.k: r.total for r in agg.reduce_by_key(df, "k", [F.sum("v").alias("total")]).collect()}
-    assert got == dict(sc.parallelize(rows, 3).reduceByKey(lambda x, y: x + y).collect())
     got = {r.k: r.cnt for r in agg.count_by_key(df, "k").collect()}
     assert got == dict(Counter(k for k, _ in rows))
     got = {(r.k, r.v): r.cnt for r in agg.count_by_value(df).collect()}
