@@ -192,11 +192,15 @@ def plausible(text: str, span: Span) -> bool:
 
 
 def labelled_sample(docs: DataFrame, text: str, most: int) -> list[tuple[str, list[Span]]]:
-    """Up to ``most`` texts with a digit or an @, cut around them, with their regular spans."""
+    """Up to ``most`` texts with a digit or an @, cut around the first, with their regular spans.
+
+    Texts are dealt into ``most`` groups by hash and one of each is taken, so no
+    more than these ever reach the driver."""
     first = F.regexp_instr(text, F.lit("[0-9@]"))
     part = F.substring(F.col(text), F.greatest(first - 200, F.lit(1)), F.lit(400))
-    rows = docs.select(part.alias("t"), first.alias("at")).filter("at > 0").select("t").orderBy(F.xxhash64("t"), "t").limit(most).collect()
-    return [(r.t, pattern_spans(r.t)) for r in rows]
+    parts = docs.select(part.alias("t"), first.alias("at")).filter("at > 0").withColumn("hash", F.xxhash64("t"))
+    rows = parts.groupBy(F.pmod("hash", F.lit(most)).alias("group")).agg(F.min_by("t", "hash").alias("t")).collect()
+    return [(r.t, pattern_spans(r.t)) for r in sorted(rows)]
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans", most: int = 1500) -> DataFrame:
