@@ -69,7 +69,8 @@ def frequent_pre_tokens(docs: DataFrame, text: str, size: int, per_task: int = 4
         yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
 
     merged = docs.select(F.col(text)).mapInArrow(summaries, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in merged.orderBy(F.desc("n"), "word").limit(size).collect()]
+    top = merged.orderBy(F.desc("n"), "word").limit(size)
+    return [r.word for r in top.coalesce(1).collect()]  # merged in a task: the driver gets ``size`` rows, not that many per partition
 
 
 def count_tokens(docs: DataFrame, model_path: str, text: str = "text", out: str = "n_tokens", frequent: int = 32_768) -> DataFrame:
