@@ -124,7 +124,7 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
                 (None, "".join(rng.choices("0123456789abcdef", k=rng.randint(8, 40)))),
                 (None, "".join(rng.choices("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=20))),
                 (None, f"${number(2)},{number(3)}.{number(2)}"),
-            ])
+            ])
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
             text += value + rng.choice([" ", ". ", ", ", ") ", "\n"])

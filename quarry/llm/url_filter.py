@@ -25,7 +25,7 @@ STRICT_TERMS = ("adult", "casino", "cialis", "escort", "escorts", "gambling", "h
 SOFT_TERMS = (
     "ads", "bet", "bets", "betting", "bonus", "cheap", "coupon", "coupons", "crack", "cracked", "deals", "free", "jackpot", "keygen",
     "loan", "loans", "lottery", "pharmacy", "pills", "poker", "popup", "prize", "promo", "slots", "track", "tracker", "win", "winner",
-)
+)
 TERMS = dict.fromkeys(STRICT_TERMS, 1.0) | dict.fromkeys(SOFT_TERMS, 0.5)
 
 #: (verdict, host and start of the path)
