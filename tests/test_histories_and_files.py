@@ -43,7 +43,7 @@ def test_article_keywords(spark, folder):
 def test_json_file_fields(spark, tmp_path):
     assert field_types('{"a": {"b": 1, "c": [{"d": 1}]}, "e": 1.0, "f": null, "g": true, "h": "x"}') == {
         ("a", "object"), ("a.b", "integer"), ("a.c", "array"), ("e", "fraction"), ("f", "null"), ("g", "boolean"), ("h", "string"),
-    }
+    }
     assert all(field_types(t) == set() for t in ("", "[1]", '{"a": 1} x', '{"a": NaN}', '{"a": 1', "{" * 5000))
     spark.createDataFrame([('{"a": 1}',), ('{"a": "x"}\r',), ('{"a": 1}',), ("",)], "v string").write.text(str(tmp_path / "in"))
     got = {tuple(r) for r in person_json_file_fields(spark, str(tmp_path / "in")).collect()}
