@@ -8,14 +8,17 @@ template words holds a matching pair wherever it lies.  One more is asked for,
 because the first word of a quoted question may look like a name.
 
 A match fixes how document and question line up.  Along that line their words
-are compared in full, and their slots must agree: equal values in one text stand
-for equal values in the other, as they do when a question is given new numbers.
+are compared in full, and the longest stretch counts that is equal word for word
+or whose slots agree: equal values in one text stand for equal values in the
+other, as they do when a question is given new numbers.
 
 Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +66,38 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def clashes(line: str, wrong: Callable[[Column], Column]) -> Column:
+    """Positions (at, since) of the words that no stretch may hold."""
+    return F.filter(F.transform(line, lambda w, i: F.when(wrong(w), F.struct(i.alias("at"), i.alias("since")))), lambda x: x.isNotNull())
+
+
+def slot_clashes(line: str, key: str, other: str) -> Column:
+    """Pairs of positions (at, since) whose slots hold one value in ``key`` but two in ``other``.
+
+    Each slot is compared with the last one before it that holds the same value.
+    """
+    slots = F.transform(line, lambda w, i: F.when(w["slot"], F.struct(w[key].alias("key"), i.alias("at"), w[other].alias("other"))))
+    slots = F.array_sort(F.filter(slots, lambda x: x.isNotNull()))
+    pairs = F.zip_with(slots, F.slice(slots, 2, F.size(line)), lambda x, y: F.when((x["key"] == y["key"]) & (x["other"] != y["other"]), F.struct(y["at"].alias("at"), x["at"].alias("since"))))
+    return F.filter(pairs, lambda x: x.isNotNull())
+
+
+def longest_stretch(line: str, clashes: Column) -> Column:
+    """The longest stretch (first, n_words) of ``line`` that holds no clash's two positions together."""
+    end = F.array(F.struct(F.size(line).alias("at"), F.size(line).alias("since")))
+    zero = F.lit(0)
+    return F.aggregate(
+        F.array_sort(F.concat(clashes, end)),
+        F.struct(zero.alias("low"), zero.alias("first"), zero.alias("n_words")),
+        lambda s, x: F.struct(
+            F.greatest(s["low"], x["since"] + 1).alias("low"),
+            F.when(x["at"] - s["low"] > s["n_words"], s["low"]).otherwise(s["first"]).alias("first"),
+            F.greatest(s["n_words"], x["at"] - s["low"]).alias("n_words"),
+        ),
+        lambda s: F.struct(s["first"].alias("first"), s["n_words"].alias("n_words")),
+    )
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold questions of ``benchmark`` (item_id, text).
 
@@ -78,42 +113,49 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.filter("item_id is not null").select("item_id", spaced(c("text")).alias("item"))
     items = items.select("item_id", "item", template(c("item")).alias("item_words"))
     plain = F.transform("item_words", lambda w: F.when(is_slot(w) | w.isin(UNIT, ""), 0).otherwise(1))
-    known = items.select("item_id", "item_words", plain.alias("plain"), F.posexplode(windows_of(c("item_words"), 1)).alias("item_at", "window"))
+    known = items.select("item_id", "item_words", F.size("item_words").alias("item_size"), plain.alias("plain"), F.posexplode(windows_of(c("item_words"), 1)).alias("item_at", "window"))
     enough = F.aggregate(F.slice("plain", c("item_at") + 1, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b) >= PLAIN_WORDS
-    known = known.filter(enough).select("item_id", "item_at", "window")
+    known = known.filter(enough).select("item_id", "item_size", "item_at", "window")
     small = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     near = F.broadcast if small else lambda df: df
 
     windows = texts.select("doc_id", template(spaced(c("text"))).alias("words")).select("doc_id", F.posexplode(windows_of(c("words"), STEP)).alias("at", "window"))
-    lines = windows.join(near(known), "window").select("doc_id", "item_id", (c("at") * STEP - c("item_at")).alias("shift")).distinct()
-
-    # only documents with a match are read again, in full
-    both = texts.join(lines, "doc_id").join(near(items), "item_id")
-    doc = spaced(c("text"))
-    both = both.select("doc_id", "item_id", "shift", "item", "item_words", once(F.struct(template(doc).alias("kinds"), F.split(doc, " ").alias("words"))).alias("doc"))
-    start = F.greatest("shift", F.lit(0))
-    length = F.greatest(F.least(F.size("doc.kinds") - start, F.size("item_words") - start + c("shift")), F.lit(0))
-    value = lambda w: F.btrim(w, F.lit(".,;:!?()\"'"))
+    lines = windows.join(near(known), "window").select("doc_id", "item_id", "item_size", (c("at") * STEP - c("item_at")).alias("shift"))
+
+    # only documents with a match are read again, in full, and each is split once for all its lines
+    lines = lines.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "item_size", "shift")).alias("lines"))
+    both = texts.join(lines, "doc_id").withColumn("text", once(spaced(c("text"))))
+    both = both.select("doc_id", "lines", once(F.struct(template(c("text")).alias("kinds"), F.split("text", " ").alias("words"))).alias("doc"))
+    both = both.select("doc_id", "doc", F.inline("lines")).withColumn("start", F.greatest("shift", F.lit(0)))
+    length = F.greatest(F.least(F.size("doc.kinds") - c("start"), c("item_size") - c("start") + c("shift")), F.lit(0))
+    part = lambda words: F.slice(words, c("start") + 1, length)
+    both = both.select("doc_id", "item_id", "start", (c("start") - c("shift")).alias("item_start"), part("doc.kinds").alias("kinds"), part("doc.words").alias("words"))
+
+    both = both.join(near(items), "item_id")
+    item_part = lambda words: F.slice(words, c("item_start") + 1, F.size("kinds"))
     line = F.arrays_zip(
-        F.slice("doc.kinds", start + 1, length).alias("kind"),
-        F.slice("doc.words", start + 1, length).alias("word"),
-        F.slice("item_words", start - c("shift") + 1, length).alias("item_kind"),
-        F.slice(F.split("item", " "), start - c("shift") + 1, length).alias("item_word"),
+        c("kinds").alias("kind"),
+        c("words").alias("word"),
+        item_part(c("item_words")).alias("item_kind"),
+        item_part(F.split("item", " ")).alias("item_word"),
     )
-    line = F.transform(line, lambda w: F.struct(w["kind"].alias("kind"), (w["kind"] == w["item_kind"]).alias("same"), value(w["word"]).alias("a"), value(w["item_word"]).alias("b")))
-    both = both.select("doc_id", "item_id", start.alias("start"), once(line).alias("line"))
-    same = F.array_join(F.transform("line", lambda w: F.when(w["same"] | (F.lower(w["a"]) == F.lower(w["b"])), "1").otherwise("0")), "")
-    both = both.select("doc_id", "item_id", "start", "line", once(same).alias("same"))
-    both = both.withColumn("run", F.instr("same", "1" * LEAST_RUN)).filter("run > 0")
-    both = both.withColumn("first_word", c("start") + c("run") - 1)
-    both = both.withColumn("n_words", F.length(F.regexp_extract(F.substring(c("same"), c("run"), F.length("same")), "^1+", 0)))
-    # the position is also evaluated for rows without a run
-    slots = F.filter(F.slice("line", F.greatest("run", F.lit(1)), c("n_words")), lambda w: is_slot(w["kind"]))
-    both = both.withColumn("slots", F.transform(slots, lambda w: F.struct(w["a"].alias("a"), w["b"].alias("b"))))
-    pairs = F.size(F.array_distinct("slots"))
-    agree = (pairs == F.size(F.array_distinct("slots.a"))) & (pairs == F.size(F.array_distinct("slots.b")))
-    best = F.max(F.struct("n_words", (-c("first_word")).alias("first"))).alias("best")
-    return both.filter(agree).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
+    value = lambda w: F.lower(F.btrim(w, F.lit(".,;:!?()\"'")))
+    line = F.transform(line, lambda w: F.struct(
+        (w["kind"] == w["item_kind"]).alias("alike"),
+        (is_slot(w["kind"]) | is_slot(w["item_kind"])).alias("slot"),
+        value(w["word"]).alias("a"),
+        value(w["item_word"]).alias("b"),
+    ))
+    both = both.select("doc_id", "item_id", "start", once(line).alias("line"))
+    equal = lambda w: (w["a"] == w["b"]) | (w["alike"] & ~w["slot"])
+    other_words = clashes("line", lambda w: ~F.coalesce(equal(w), F.lit(False)))
+    other_kinds = clashes("line", lambda w: ~F.coalesce(equal(w) | w["alike"], F.lit(False)))
+    both = both.select("doc_id", "item_id", "start", F.inline(F.array(
+        longest_stretch("line", other_words),
+        longest_stretch("line", F.concat(other_kinds, slot_clashes("line", "a", "b"), slot_clashes("line", "b", "a"))),
+    )))
+    best = F.max(F.struct("n_words", (-c("start") - c("first")).alias("first"))).alias("best")
+    return both.filter(c("n_words") >= LEAST_RUN).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quarry.llm.contamination import LEAST_RUN, contaminated_documents, find_con
 
 # made up for the test
 QUESTION = "A train leaves Boston at 5 pm and goes 60 miles to Salem while Anna waits 5 hours in Boston for the slow evening train."
+FARMER = "A farmer sells 5 red apples and 5 green pears to his neighbour every day"
 OTHER = "Why do all the red birds in this large garden sing so loud before the sun has come up again?"
 FILLER = "some text that has nothing to do with it and goes on for a while "
 
@@ -25,7 +26,7 @@ def test_verbatim_and_changed_questions(spark):
     texts = [
         FILLER * 3 + QUESTION + " " + FILLER,
         FILLER + QUESTION.replace("Boston", "Paris").replace("Anna", "Marie").replace("5", "7").replace("60", "90"),
-        FILLER + QUESTION.replace("in Boston", "in Paris").replace("waits 5", "waits 8"),  # slots no longer agree
+        FILLER + QUESTION.replace("in Boston", "in Paris").replace("waits 5", "waits 8"),  # the first 16 words are equal
         OTHER.upper().replace(" ", "\n "),
         FILLER * 40,
         " ".join(OTHER.split()[: LEAST_RUN - 1]),
@@ -33,7 +34,17 @@ def test_verbatim_and_changed_questions(spark):
         "",
         "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18",
     ]
-    assert found(spark, texts) == {(0, 0), (1, 0), (3, 1)}
+    assert found(spark, texts) == {(0, 0), (1, 0), (2, 0), (3, 1)}
+
+
+def test_slots_agree_within_a_stretch(spark):
+    texts = [
+        FILLER + FARMER.replace("5", "7"),
+        FILLER + FARMER.replace("5 green", "8 green"),  # one number became two, with fewer than LEAST_RUN words on either side
+        FILLER + "A train leaves Rome at 5 " + QUESTION.split(" at 5 ")[1],  # Boston comes again, but 15 words agree before it
+        FILLER + " ".join([*OTHER.split()[:6], "grey", *OTHER.split()[7:]]),  # the longer run is behind the changed word
+    ]
+    assert found(spark, texts, [FARMER, QUESTION, OTHER]) == {(0, 0), (2, 1), (3, 2)}
 
 
 @pytest.mark.parametrize("before", range(7))
