@@ -1,7 +1,9 @@
 """Documents that hold benchmark questions, word for word or with other numbers and names.
 
 Texts are compared as templates: numbers, names and units of measure become
-typed placeholders, case and marks are dropped.  Windows of ``WINDOW`` template
+typed placeholders, case and marks are dropped.  As a name is known by its
+capital letter only, texts are also compared with their names as plain words,
+which finds lower-cased and upper-cased copies.  Windows of ``WINDOW`` template
 words are matched by hash.  A document's windows start at every ``STEP``-th word
 only, a question's at every word, so each run of WINDOW + STEP - 1 equal
 template words holds a matching pair wherever it lies.  One more is asked for,
@@ -29,6 +31,7 @@ LEAST_RUN = WINDOW + STEP  # shortest shared run of words that counts
 PLAIN_WORDS = 4  # a question's window with fewer words beside placeholders says nothing
 BROADCAST_WINDOWS = 2_000_000  # a benchmark with more windows is joined by shuffle instead
 
+FORMS = ("kinds", "numbers", "plain")
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"  # placeholders
 UNITS = "kg|g|mg|lbs?|oz|km|m|cm|mm|mi|miles?|ft|feet|inch|inches|l|ml|liters?|litres?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|pounds?|cents?|percent|degrees?|mph"
 
@@ -50,11 +53,22 @@ def template(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(t, f"[^\\p{{L}}\\p{{N}} {NAME}{NUMBER}{UNIT}]+", "")), " ")
 
 
+def forms(text: Column) -> Column:
+    """A ``spaced`` text's words in three forms: as a template, with placeholders for numbers only, and as they are.
+
+    A copy in lower or upper case shows no names, so it equals its question in
+    the last two forms only.
+    """
+    both = F.struct(template(text).alias("kinds"), F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N} ]+", "")), " ").alias("plain"))
+    numbers = lambda x: F.zip_with(x["kinds"], x["plain"], lambda kind, word: F.when(kind == NUMBER, kind).otherwise(word))
+    return F.transform(F.array(both), lambda x: F.struct(x["kinds"].alias("kinds"), numbers(x).alias("numbers"), x["plain"].alias("plain")))
+
+
 def windows_of(words: Column, step: int) -> Column:
-    """Hashes of the windows that start at every ``step``-th word."""
-    last = F.size(words) - WINDOW
+    """Hashes of the windows that start at every ``step``-th word, those of all ``forms`` for each start."""
+    last = F.size(words["kinds"]) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW))))
+    return F.transform(starts, lambda i: F.array_distinct(F.array(*[F.xxhash64(F.slice(words[f], i + 1, F.lit(WINDOW))) for f in FORMS])))
 
 
 def is_slot(word: Column) -> Column:
@@ -111,16 +125,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     c = F.col
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     items = benchmark.filter("item_id is not null").select("item_id", spaced(c("text")).alias("item"))
-    items = items.select("item_id", "item", template(c("item")).alias("item_words"))
+    items = items.select("item_id", "item", F.explode(forms(c("item"))).alias("forms")).withColumn("item_words", c("forms.kinds"))
     plain = F.transform("item_words", lambda w: F.when(is_slot(w) | w.isin(UNIT, ""), 0).otherwise(1))
-    known = items.select("item_id", "item_words", F.size("item_words").alias("item_size"), plain.alias("plain"), F.posexplode(windows_of(c("item_words"), 1)).alias("item_at", "window"))
+    known = items.select("item_id", "item_words", F.size("item_words").alias("item_size"), plain.alias("plain"), F.posexplode(windows_of(c("forms"), 1)).alias("item_at", "windows"))
     enough = F.aggregate(F.slice("plain", c("item_at") + 1, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b) >= PLAIN_WORDS
-    known = known.filter(enough).select("item_id", "item_size", "item_at", "window")
+    known = known.filter(enough).select("item_id", "item_size", "item_at", F.explode("windows").alias("window"))
     small = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     near = F.broadcast if small else lambda df: df
 
-    windows = texts.select("doc_id", template(spaced(c("text"))).alias("words")).select("doc_id", F.posexplode(windows_of(c("words"), STEP)).alias("at", "window"))
-    lines = windows.join(near(known), "window").select("doc_id", "item_id", "item_size", (c("at") * STEP - c("item_at")).alias("shift"))
+    windows = texts.select("doc_id", F.explode(forms(spaced(c("text")))).alias("forms")).select("doc_id", F.posexplode(windows_of(c("forms"), STEP)).alias("at", "windows"))
+    lines = windows.select("doc_id", "at", F.explode("windows").alias("window")).join(near(known), "window").select("doc_id", "item_id", "item_size", (c("at") * STEP - c("item_at")).alias("shift"))
 
     # only documents with a match are read again, in full, and each is split once for all its lines
     lines = lines.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "item_size", "shift")).alias("lines"))

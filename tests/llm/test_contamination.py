@@ -47,6 +47,13 @@ def test_slots_agree_within_a_stretch(spark):
     assert found(spark, texts, [FARMER, QUESTION, OTHER]) == {(0, 0), (2, 1), (3, 2)}
 
 
+def test_copies_in_other_letters(spark):
+    german = "Warum fuhr Anna mit dem Zug nach Bremen, als Peter im Garten die Blumen der Tante Ida mit Wasser goss?"
+    copies = [q for text in (german, QUESTION) for q in (text.lower(), text.upper(), text.lower().replace("60", "90"))]
+    texts = ["x " * before + q + " y" * 9 for before in range(5) for q in copies]
+    assert found(spark, texts, [german, QUESTION]) == {(i, i % 6 // 3) for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("before", range(7))
 def test_the_shortest_run_is_found_at_any_place(spark, before):
     words = OTHER.split()
