@@ -28,7 +28,7 @@ from quarry.sources.tables import read_table
 
 WINDOW, STEP = 8, 5
 LEAST_RUN = WINDOW + STEP  # shortest shared run of words that counts
-PLAIN_WORDS = 4  # a question's window with fewer words beside placeholders says nothing
+PLAIN_WORDS = 4  # a template with fewer words beside placeholders says nothing, nor do marks with fewer words
 BROADCAST_WINDOWS = 2_000_000  # a benchmark with more windows is joined by shuffle instead
 
 FORMS = ("kinds", "numbers", "plain")
@@ -64,11 +64,24 @@ def forms(text: Column) -> Column:
     return F.transform(F.array(both), lambda x: F.struct(x["kinds"].alias("kinds"), numbers(x).alias("numbers"), x["plain"].alias("plain")))
 
 
-def windows_of(words: Column, step: int) -> Column:
-    """Hashes of the windows that start at every ``step``-th word, those of all ``forms`` for each start."""
+def tells(form: str, window: Column) -> Column:
+    """Whether a question's window is worth looking up; as plain words it is unless it holds marks only."""
+    words = F.size(F.filter(window, lambda w: ~w.isin(NAME, NUMBER, UNIT, "")))
+    return words >= (1 if form == "plain" else PLAIN_WORDS)
+
+
+def windows_of(words: Column, step: int, keep: Callable[[str, Column], Column] | None = None) -> Column:
+    """Hashes of the windows that start at every ``step``-th word, those of all ``forms`` for each start.
+
+    A window that ``keep`` refuses has no hash."""
     last = F.size(words["kinds"]) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    return F.transform(starts, lambda i: F.array_distinct(F.array(*[F.xxhash64(F.slice(words[f], i + 1, F.lit(WINDOW))) for f in FORMS])))
+
+    def window(form: str, start: Column) -> Column:
+        part = F.slice(words[form], start + 1, F.lit(WINDOW))
+        return F.when(keep(form, part), F.xxhash64(part)) if keep else F.xxhash64(part)
+
+    return F.transform(starts, lambda i: F.array_distinct(F.array(*[window(f, i) for f in FORMS])))
 
 
 def is_slot(word: Column) -> Column:
@@ -96,17 +109,26 @@ def slot_clashes(line: str, key: str, other: str) -> Column:
     return F.filter(pairs, lambda x: x.isNotNull())
 
 
-def longest_stretch(line: str, clashes: Column) -> Column:
-    """The longest stretch (first, n_words) of ``line`` that holds no clash's two positions together."""
+def longest_stretch(line: str, clashes: Column, telling: str) -> Column:
+    """The longest stretch (first, n_words) of ``line`` that holds no clash's two positions together.
+
+    Only stretches count that have ``LEAST_RUN`` words, ``PLAIN_WORDS`` of them ``telling``; without one, n_words is 0.
+    """
     end = F.array(F.struct(F.size(line).alias("at"), F.size(line).alias("since")))
     zero = F.lit(0)
+
+    def better(s: Column, x: Column) -> Column:
+        length = x["at"] - s["low"]
+        part = F.slice(line, s["low"] + 1, F.greatest(length, zero))
+        return (length >= LEAST_RUN) & (length > s["n_words"]) & (F.size(F.filter(part, lambda w: w[telling])) >= PLAIN_WORDS)
+
     return F.aggregate(
         F.array_sort(F.concat(clashes, end)),
         F.struct(zero.alias("low"), zero.alias("first"), zero.alias("n_words")),
         lambda s, x: F.struct(
             F.greatest(s["low"], x["since"] + 1).alias("low"),
-            F.when(x["at"] - s["low"] > s["n_words"], s["low"]).otherwise(s["first"]).alias("first"),
-            F.greatest(s["n_words"], x["at"] - s["low"]).alias("n_words"),
+            F.when(better(s, x), s["low"]).otherwise(s["first"]).alias("first"),
+            F.when(better(s, x), x["at"] - s["low"]).otherwise(s["n_words"]).alias("n_words"),
         ),
         lambda s: F.struct(s["first"].alias("first"), s["n_words"].alias("n_words")),
     )
@@ -126,10 +148,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     items = benchmark.filter("item_id is not null").select("item_id", spaced(c("text")).alias("item"))
     items = items.select("item_id", "item", F.explode(forms(c("item"))).alias("forms")).withColumn("item_words", c("forms.kinds"))
-    plain = F.transform("item_words", lambda w: F.when(is_slot(w) | w.isin(UNIT, ""), 0).otherwise(1))
-    known = items.select("item_id", "item_words", F.size("item_words").alias("item_size"), plain.alias("plain"), F.posexplode(windows_of(c("forms"), 1)).alias("item_at", "windows"))
-    enough = F.aggregate(F.slice("plain", c("item_at") + 1, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b) >= PLAIN_WORDS
-    known = known.filter(enough).select("item_id", "item_size", "item_at", F.explode("windows").alias("window"))
+    known = items.select("item_id", F.size("item_words").alias("item_size"), F.posexplode(windows_of(c("forms"), 1, tells)).alias("item_at", "windows"))
+    known = known.select("item_id", "item_size", "item_at", F.explode("windows").alias("window")).filter("window is not null")
     small = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     near = F.broadcast if small else lambda df: df
 
@@ -156,6 +176,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     value = lambda w: F.lower(F.btrim(w, F.lit(".,;:!?()\"'")))
     line = F.transform(line, lambda w: F.struct(
         (w["kind"] == w["item_kind"]).alias("alike"),
+        (w["item_kind"] != "").alias("word"),
+        (~w["item_kind"].isin(NAME, NUMBER, UNIT, "")).alias("plain"),
         (is_slot(w["kind"]) | is_slot(w["item_kind"])).alias("slot"),
         value(w["word"]).alias("a"),
         value(w["item_word"]).alias("b"),
@@ -165,11 +187,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     other_words = clashes("line", lambda w: ~F.coalesce(equal(w), F.lit(False)))
     other_kinds = clashes("line", lambda w: ~F.coalesce(equal(w) | w["alike"], F.lit(False)))
     both = both.select("doc_id", "item_id", "start", F.inline(F.array(
-        longest_stretch("line", other_words),
-        longest_stretch("line", F.concat(other_kinds, slot_clashes("line", "a", "b"), slot_clashes("line", "b", "a"))),
+        longest_stretch("line", other_words, "word"),
+        longest_stretch("line", F.concat(other_kinds, slot_clashes("line", "a", "b"), slot_clashes("line", "b", "a")), "plain"),
     )))
     best = F.max(F.struct("n_words", (-c("start") - c("first")).alias("first"))).alias("best")
-    return both.filter(c("n_words") >= LEAST_RUN).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
+    return both.filter("n_words > 0").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

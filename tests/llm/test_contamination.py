@@ -54,6 +54,15 @@ def test_copies_in_other_letters(spark):
     assert found(spark, texts, [german, QUESTION]) == {(i, i % 6 // 3) for i in range(len(texts))}
 
 
+def test_questions_full_of_names_and_numbers(spark):
+    title = "What Is The Name Of The River That Flows Through The City Of Paris And Ends In The Sea"
+    prime = "Which of these is prime: 21 27 33 39 45 49 51 53 55 57 63 65 69 75"
+    table = "Name | Total | | --- | --- | --- | --- | --- | --- | --- | --- | 1 | 2"
+    texts = ["x " * before + q + " y" * 9 for before in range(5) for q in (title, prime)]
+    others = ["Sum | Total | | --- | --- | --- | --- | --- | --- | --- | --- | 3 | 4", "21 27 33 39 45 49 51 53 1 2 3 4 5 6 7 8 9"]
+    assert found(spark, texts + others, [title, prime, table]) == {(i, i % 2) for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("before", range(7))
 def test_the_shortest_run_is_found_at_any_place(spark, before):
     words = OTHER.split()
