@@ -6,8 +6,10 @@ capital letter only, texts are also compared with their names as plain words,
 which finds lower-cased and upper-cased copies.  Windows of ``WINDOW`` template
 words are matched by hash.  A document's windows start at every ``STEP``-th word
 only, a question's at every word, so each run of WINDOW + STEP - 1 equal
-template words holds a matching pair wherever it lies.  One more is asked for,
-because the first word of a quoted question may look like a name.
+words holds a matching pair wherever it lies.  One more is asked for, because
+the first word of a quoted question may look like a name.  Windows of templates
+with fewer than ``PLAIN_WORDS`` words beside placeholders are looked up by their
+words only, so there a copy with other numbers or names needs a window elsewhere.
 
 A match fixes how document and question line up.  Along that line their words
 are compared in full, and the longest stretch counts that is equal word for word
@@ -35,6 +37,8 @@ FORMS = ("kinds", "numbers", "plain")
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"  # placeholders
 UNITS = "kg|g|mg|lbs?|oz|km|m|cm|mm|mi|miles?|ft|feet|inch|inches|l|ml|liters?|litres?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|pounds?|cents?|percent|degrees?|mph"
 
+MARKS = r"[.,;:!?¿¡()\[\]{}\"'`*_…„\p{Pi}\p{Pf}]"  # may stand around a word without being part of it
+
 
 def spaced(text: Column) -> Column:
     """The text with one space for each run of white space, and none at its ends."""
@@ -134,15 +138,36 @@ def longest_stretch(line: str, clashes: Column, telling: str) -> Column:
     )
 
 
+def find_short_questions(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Places (doc_id, item_id, first_word, n_words) where a text holds all words of a question with fewer than ``LEAST_RUN``.
+
+    Case and marks around words do not matter.  Without such questions there is nothing to look for.
+    """
+    c = F.col
+    words = lambda text: F.split(F.lower(F.regexp_replace(text, f"(?<![^ ]){MARKS}++(?=[^ ])|(?<=[^ ])(?<!{MARKS}){MARKS}++(?![^ ])", "")), " ")
+    short = items.filter(F.size("item_words") < LEAST_RUN).withColumn("item", F.regexp_replace("item", f"^(?:{MARKS}| )+|(?<!{MARKS}| )(?:{MARKS}| )++$", ""))
+    short = short.filter(c("item").rlike(r"[\p{L}\p{N}]")).select("item_id", words(c("item")).alias("words"))
+    short = short.select("item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("window"))
+    lengths = sorted(r.n_words for r in short.select("n_words").distinct().collect())
+    if not lengths:
+        return None
+    places = texts.select("doc_id", once(words(spaced(c("text")))).alias("words"))
+    starts = F.sequence(F.lit(0), F.size("words") - 1)
+    windows = F.transform(starts, lambda i: F.array(*[F.xxhash64(F.slice("words", i + 1, F.lit(n))) for n in lengths]))
+    places = places.select("doc_id", F.posexplode(windows).alias("first_word", "windows")).select("doc_id", "first_word", F.explode("windows").alias("window"))
+    return places.join(short, "window").select("doc_id", "item_id", "first_word", "n_words")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold questions of ``benchmark`` (item_id, text).
 
     Returns doc_id, item_id, first_word (where in the document the shared run
     starts, from 0) and n_words (its length), one row for each document and
-    question that share a run of at least ``LEAST_RUN`` template words whose
-    slots agree; of several such runs the longest.  Shorter questions cannot be
-    found.  Null or empty texts share nothing, rows without an id are left out,
-    and rows that share an id count as one.  Other columns are ignored.
+    question that share a run of at least ``LEAST_RUN`` words that is equal or
+    whose slots agree; of several such runs the longest.  Shorter questions are
+    found where a document holds all their words.  Null or empty texts share
+    nothing, rows without an id are left out, and rows that share an id count as
+    one.  Other columns are ignored.
     """
     c = F.col
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
@@ -190,8 +215,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         longest_stretch("line", other_words, "word"),
         longest_stretch("line", F.concat(other_kinds, slot_clashes("line", "a", "b"), slot_clashes("line", "b", "a")), "plain"),
     )))
-    best = F.max(F.struct("n_words", (-c("start") - c("first")).alias("first"))).alias("best")
-    return both.filter("n_words > 0").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
+    found = both.filter("n_words > 0").select("doc_id", "item_id", (c("start") + c("first")).alias("first_word"), "n_words")
+    short = find_short_questions(texts, items)
+    found = found.unionByName(short) if short else found
+    best = F.max(F.struct("n_words", (-c("first_word")).alias("first"))).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,20 @@ def test_questions_full_of_names_and_numbers(spark):
     assert found(spark, texts + others, [title, prime, table]) == {(i, i % 2) for i in range(len(texts))}
 
 
+def test_short_questions(spark):
+    items = ["What is the capital of France ?", "Who wrote “Faust”?", "What is 2 + 3?", "Why?", "?", " ".join(OTHER.split()[: LEAST_RUN - 1])]
+    texts = [
+        FILLER * 2 + "**what is the capital of France?** Paris. Who wrote Faust",
+        "What is the capital of all France? What is 2 - 3?",
+        "what is 2 + 3",
+        "Nobody knows. (Why?)",
+        FILLER + OTHER,
+        "",
+        None,
+    ]
+    assert found(spark, texts, items) == {(0, 0), (0, 1), (2, 2), (3, 3), (4, 3), (4, 5)}
+
+
 @pytest.mark.parametrize("before", range(7))
 def test_the_shortest_run_is_found_at_any_place(spark, before):
     words = OTHER.split()
