@@ -40,6 +40,19 @@ def test_article_keywords(spark, folder):
     assert got == want
 
 
+def test_duplicate_files_of_several_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(words, "RANGE_LINES", 4, raising=False)
+    text = [f"line {i % 3}" for i in range(11)]
+    files = {"a": text, "b": text, "c": text[:-1], "d": [*text[4:8], *text[:4], *text[8:]], "e": [*text, ""], "f": text[:4], "g": text[:4]}
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "doc_name string, line_no int, value string").write.parquet(f"{tmp_path}/article_lines.parquet")
+    found = words.duplicate_files(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("f", "f"), ("g", "f")}
+    # a row that collected the lines themselves could not hold a large file
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" in plan and not any("collect_list" in step and "value#" in step for step in plan.splitlines())
+
+
 def test_json_file_fields(spark, tmp_path):
     assert field_types('{"a": {"b": 1, "c": [{"d": 1}]}, "e": 1.0, "f": null, "g": true, "h": "x"}') == {
         ("a", "object"), ("a.b", "integer"), ("a.c", "array"), ("e", "fraction"), ("f", "null"), ("g", "boolean"), ("h", "string"),
