@@ -23,11 +23,15 @@ from quarry.llm import sequence_tagger
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+DOUBTFUL = "doubtful"  # in training texts: may be any of them or none
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a match never starts inside a number, so none is tried there
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Where an irregular form may stand: digits with up to three marks between them, and an @ between words.
+NUMBERS = re.compile(r"[0-9](?:[^0-9A-Za-z\n]{0,3}[0-9])*")
+MAIL = re.compile(r"(?<=[\w ])@ ?[\w-]+(?: ?\. ?\w|$)")
 
 Span = tuple[str, int, int]  # kind, start, end (exclusive), in code points
 
@@ -69,6 +73,23 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def doubtful_spans(text: str, spans: list[Span]) -> list[Span]:
+    """Stretches outside ``spans`` that may be personal data in an irregular form, of kind DOUBTFUL.
+
+    Numbers with too few digits for any kind are none, unless the text ends there.
+    """
+    free = list(text)
+    for _, start, end in spans:
+        free[start:end] = "\n" * (end - start)
+    rest = "".join(free)
+    found = [m.span() for m in MAIL.finditer(rest)]
+    for m in NUMBERS.finditer(rest):
+        digits = sum(c in "0123456789" for c in m[0])
+        if digits >= 9 or (digits >= 4 and m[0].count(".") >= 3) or len(text) - m.end() < 4:
+            found.append(m.span())
+    return [(DOUBTFUL, *s) for s in found]
+
+
 def character_classes(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     table = np.full(129, 5)
@@ -133,12 +154,15 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
 
 
 def train_tagger(labelled: list[tuple[str, list[Span]]]) -> sequence_tagger.Weights:
-    """Fit the tagger to texts with their spans; texts without digits or @ teach nothing."""
+    """Fit the tagger to texts with their spans; windows without digits or @, or with a doubtful span, teach nothing."""
     x, y = [], []
     for text, spans in labelled:
         classes = character_classes(text)
         tags = np.zeros(len(classes), np.int64)
         for kind, start, end in spans:
+            if kind == DOUBTFUL:
+                tags[start:end] = -1
+                continue
             tags[start:end] = 2 * KINDS.index(kind) + 2
             tags[start] -= 1
         starts = window_starts(classes)
@@ -147,8 +171,9 @@ def train_tagger(labelled: list[tuple[str, list[Span]]]) -> sequence_tagger.Weig
         # a span that begins before the window begins again at its edge
         cut = (rows[:, 0] > 0) & (rows[:, 0] % 2 == 0)
         rows[cut, 0] -= 1
-        x.append(cut_windows(classes, starts))
-        y.append(rows)
+        known = (rows >= 0).all(1)
+        x.append(cut_windows(classes, starts)[known])
+        y.append(rows[known])
     return sequence_tagger.train(np.concatenate(x), np.concatenate(y), CLASSES, allowed_moves())
 
 
@@ -192,7 +217,7 @@ def plausible(text: str, span: Span) -> bool:
 
 
 def labelled_sample(docs: DataFrame, text: str, most: int) -> list[tuple[str, list[Span]]]:
-    """Up to ``most`` texts with a digit or an @, cut around the first, with their regular spans.
+    """Up to ``most`` texts with a digit or an @, cut around the first, with their regular and doubtful spans.
 
     Texts are dealt into ``most`` groups by hash and one of each is taken, so no
     more than these ever reach the driver."""
@@ -200,7 +225,8 @@ def labelled_sample(docs: DataFrame, text: str, most: int) -> list[tuple[str, li
     part = F.substring(F.col(text), F.greatest(first - 200, F.lit(1)), F.lit(400))
     parts = docs.select(part.alias("t"), first.alias("at")).filter("at > 0").withColumn("hash", F.xxhash64("t"))
     rows = parts.groupBy(F.pmod("hash", F.lit(most)).alias("group")).agg(F.min_by("t", "hash").alias("t")).collect()
-    return [(r.t, pattern_spans(r.t)) for r in sorted(rows)]
+    labelled = [(r.t, pattern_spans(r.t)) for r in sorted(rows)]
+    return [(t, spans + doubtful_spans(t, spans)) for t, spans in labelled]
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans", most: int = 1500) -> DataFrame:

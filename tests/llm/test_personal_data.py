@@ -81,6 +81,17 @@ def test_tagger_finds_held_out_forms():
     assert right >= 0.95 * sum(len(f) for f in found)
 
 
+def test_local_phone_numbers_all_over_the_table(spark):
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    phones = [rng.choice([f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}-{number(3)}-{number(4)}"]) for _ in range(1000)]
+    texts = [f"Please call the office at {p} before noon, room {number(2)}, or come by on 2024-0{i % 9 + 1}-15." for i, p in enumerate(phones)]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = [[r.text[s.start : s.end] for s in r.spans] for r in rows]
+    assert sum(phones[r.doc_id] in f for r, f in zip(rows, found, strict=True)) >= 900
+    assert sum(map(len, found)) <= 1050
+
+
 def test_odd_rows_and_redaction(spark, monkeypatch):
     monkeypatch.setattr(module, "train_tagger", lambda _: sequence_tagger.new_weights(CLASSES, 9, 4, np.random.default_rng(0)))
     texts = [None, "", "no data", "🙂 write a.b@c.org or a@b.co, +1 (212) 555-0100.", "10.0.0.1", "a@b.co" * 2000]
