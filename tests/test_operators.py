@@ -396,7 +396,7 @@ def test_positions_are_exact_beyond_the_range_sample(spark):
 def test_json_text_must_be_one_object(spark):
     cases = {
         '{"age": 5}': 5, ' {"age": 5}\t': 5, '{"age": 5} tail': None, '{"age": 6}{"age": 7}': None, '{"age": 5},"end"': None,
-        '{"age": 5}, null': None, '{"age": 5}]': None, "[5]": None, '{"age": 5': None, "": None, None: None,
+        '{"age": 5}, null': None, '{"age": 5}]': None, '{"age": 5},"end"]': None, '{"age": 5},"end"] tail': None, "[5]": None, '{"age": 5': None, "": None, None: None,
     }
     df = spark.createDataFrame([(t,) for t in cases], "t STRING").select("t", parse_json_object("t").alias("o"))
     got = df.select("t", F.col("o").isNotNull().alias("ok"), json_whole_number(F.col("o"), "$.age").alias("age")).collect()
