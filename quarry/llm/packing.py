@@ -18,6 +18,7 @@ place from its number alone: no sequence is gathered anywhere.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
@@ -146,21 +147,33 @@ def places(plan: Counter[Pattern]) -> pd.DataFrame:
     return pd.DataFrame(runs, columns=["length", "first", "each", "sequence", "offset"]).sort_values(["length", "first"], ignore_index=True)
 
 
+def encodes_by_word(settings: dict) -> bool:
+    """Whether the tokenizer folds case, drops white space and splits wherever letters border on other characters."""
+    steps = lambda part, name: (settings.get(part) or {}).get(name) or [{}]
+    split = steps("pre_tokenizer", "pretokenizers")[0]
+    return (
+        [s.get("type") for s in steps("normalizer", "normalizers")] == ["NFC", "Replace", "Lowercase"]
+        and (split.get("behavior"), split.get("invert")) == ("Removed", True)
+        and split["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    )
+
+
 def id_cache(tokenizer: Tokenizer) -> WordCache:
-    """Token ids by word, as little-endian 32-bit numbers.
+    """Token ids by word, as little-endian 32-bit numbers, for a tokenizer that ``encodes_by_word``.
 
-    The tokenizer splits at white space and wherever letters border on other
-    characters.  So a mark behind a plain word is encoded by itself, and plain
-    words go straight to the vocabulary's merge rules, past the steps that would
-    not change them.
+    A mark behind a plain word is encoded by itself, and plain words go straight
+    to the vocabulary's merge rules, past the steps that would not change them.
+    Only words of Latin letters up to U+00FF count as plain: some others fall
+    into a letter and an accent, and that accent joins the mark.
     """
     to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     letters = {i: to_bytes(chr(i))[0][0] for i in range(256) if chr(i).isalpha()}
 
     def ids(word: str) -> bytes:
-        if word.isalpha() and max(word) <= "ÿ":
+        plain = max(word, default="") <= "ÿ"
+        if plain and word.isalpha():
             found = [t.id for t in tokenizer.model.tokenize(word.lower().translate(letters))]
-        elif word[-1:] in (",", ".") and word[:-1].isalpha():
+        elif plain and word[-1:] in (",", ".") and word[:-1].isalpha():
             return cache[word[:-1]] + cache[word[-1]]
         else:
             found = tokenizer.encode(word, add_special_tokens=False).ids
@@ -176,8 +189,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
     Returns doc_id, piece, start, length, ids_crc32, and the task and the
     number, within it, of the piece among those of its length.
 
-    The tokenizer never joins characters over white space, so each distinct
-    word is encoded once per worker.
+    With a tokenizer that never joins characters over white space each distinct
+    word is encoded once per worker; others encode whole texts.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
@@ -185,13 +198,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if "cache" not in own:  # the worker keeps it from task to task
-            own["cache"] = id_cache(Tokenizer.from_str(own["tokenizer"]))
-        ids_of = own["cache"].__getitem__
+            tokenizer = Tokenizer.from_str(own["tokenizer"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            own["cache"] = id_cache(tokenizer) if encodes_by_word(json.loads(own["tokenizer"])) else None
+            own["encode"] = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids_of = own["cache"] and own["cache"].__getitem__
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             out = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = b"".join(map(ids_of, (text.as_py() or "").replace("\n", " ").split(" "))) + bytes(4)
+                text = text.as_py() or ""
+                ids = b"".join(map(ids_of, text.replace("\n", " ").split(" "))) if ids_of else own["encode"](text)
+                ids += bytes(4)
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     length = len(part) // 4

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm.packing import pack_documents, packed_documents, plan_sequences
+from quarry.llm.packing import id_cache, pack_documents, packed_documents, plan_sequences
 
 # made up for the test
 TEXTS = [
@@ -23,9 +23,9 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def check(rows, texts, size):
+def check(rows, texts, size, path=None):
     """``rows`` against each text's own encoding; returns the number of sequences."""
-    own = Tokenizer.from_file(tokenizer_path())
+    own = Tokenizer.from_file(path or tokenizer_path())
     wanted = Counter()
     for doc, text in texts:
         ids = [*own.encode(text or "", add_special_tokens=False).ids, 0]
@@ -64,6 +64,21 @@ def test_stored_documents(spark, data_root):
     assert check(rows, texts, 2048) <= sum(r.length for r in rows) / 2048 * 1.01 + 1
 
 
+def test_every_letter_has_the_tokenizers_own_ids():
+    own = Tokenizer.from_file(tokenizer_path())
+    cache = id_cache(own)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    words = [w for c in letters for w in (c, c + ",", c + ".", f"a{c}.")]
+    for word, wanted in zip(words, own.encode_batch(words, add_special_tokens=False), strict=True):
+        assert cache[word] == np.array(wanted.ids, "<u4").tobytes(), word
+
+
+def test_tokenizer_that_keeps_spaces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = pack_documents(spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string"), path, 64).collect()
+    check(rows, enumerate(TEXTS), 64, path)
+
+
 @pytest.mark.parametrize("scale", [1, 1000])
 def test_plan_covers_the_histogram_near_the_lower_bound(scale):
     lengths = np.random.default_rng(1).lognormal(4, 1.2, 30_000).astype(int).clip(1, 256)
