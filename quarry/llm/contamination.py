@@ -32,6 +32,7 @@ WINDOW, STEP = 8, 5
 LEAST_RUN = WINDOW + STEP  # shortest shared run of words that counts
 PLAIN_WORDS = 4  # a template with fewer words beside placeholders says nothing, nor do marks with fewer words
 BROADCAST_WINDOWS = 2_000_000  # a benchmark with more windows is joined by shuffle instead
+SLOTS = 1 << 14  # hash values of the first words of short questions
 
 FORMS = ("kinds", "numbers", "plain")
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"  # placeholders
@@ -147,16 +148,22 @@ def find_short_questions(texts: DataFrame, items: DataFrame) -> DataFrame | None
     words = lambda text: F.split(F.lower(F.regexp_replace(text, f"(?<![^ ]){MARKS}++(?=[^ ])|(?<=[^ ])(?<!{MARKS}){MARKS}++(?![^ ])", "")), " ")
     short = items.filter(F.size("item_words") < LEAST_RUN).withColumn("item", F.regexp_replace("item", f"^(?:{MARKS}| )+|(?<!{MARKS}| )(?:{MARKS}| )++$", ""))
     short = short.filter(c("item").rlike(r"[\p{L}\p{N}]")).select("item_id", words(c("item")).alias("words"))
-    short = short.select("item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("window"))
-    lengths = sorted(r.n_words for r in short.select("n_words").distinct().collect())
-    if not lengths:
+    short = short.select("item_id", "words", F.size("words").alias("n_words"), F.xxhash64("words").alias("window"))
+    # by the hash of a first word: the lengths of the questions that may start there, as bits
+    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
+    first = short.select(slot(c("words")[0]).alias("slot"), "n_words").groupBy("slot").agg(F.bit_or(F.expr("1 << n_words")).alias("bits"))
+    bits = {r.slot: r.bits for r in first.collect()}  # at most one row per slot
+    if not bits:
         return None
+    table = F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(SLOTS))), ",").cast("array<int>")  # folded into one constant
+    lengths = [n for n in range(1, LEAST_RUN) if any(b >> n & 1 for b in bits.values())]
     places = texts.select("doc_id", once(words(spaced(c("text")))).alias("words"))
-    starts = F.sequence(F.lit(0), F.size("words") - 1)
-    windows = F.transform(starts, lambda i: F.array(*[F.xxhash64(F.slice("words", i + 1, F.lit(n))) for n in lengths]))
-    places = places.select("doc_id", F.posexplode(windows).alias("first_word", "windows")).select("doc_id", "first_word", F.explode("windows").alias("window"))
-    return places.join(short, "window").select("doc_id", "item_id", "first_word", "n_words")
-
+    places = places.select("doc_id", "words", once(F.transform("words", lambda w: F.get(table, slot(w)))).alias("bits"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("bits", i) > 0)
+    window = lambda i, n: F.when(F.get("bits", i).bitwiseAND(F.lit(1 << n)) > 0, F.xxhash64(F.slice("words", i + 1, F.lit(n))))
+    windows = F.transform(starts, lambda i: F.struct(i.alias("first_word"), F.array(*[window(i, n) for n in lengths]).alias("windows")))
+    places = places.select("doc_id", F.inline(windows)).select("doc_id", "first_word", F.explode("windows").alias("window"))
+    return places.join(short.drop("words"), "window").select("doc_id", "item_id", "first_word", "n_words")
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold questions of ``benchmark`` (item_id, text).
@@ -175,6 +182,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.select("item_id", "item", F.explode(forms(c("item"))).alias("forms")).withColumn("item_words", c("forms.kinds"))
     known = items.select("item_id", F.size("item_words").alias("item_size"), F.posexplode(windows_of(c("forms"), 1, tells)).alias("item_at", "windows"))
     known = known.select("item_id", "item_size", "item_at", F.explode("windows").alias("window")).filter("window is not null")
+    short = find_short_questions(texts, items)
+    items = items.filter(F.size("item_words") >= WINDOW)  # so that no question goes uncounted
     small = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     near = F.broadcast if small else lambda df: df
 
@@ -216,7 +225,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         longest_stretch("line", F.concat(other_kinds, slot_clashes("line", "a", "b"), slot_clashes("line", "b", "a")), "plain"),
     )))
     found = both.filter("n_words > 0").select("doc_id", "item_id", (c("start") + c("first")).alias("first_word"), "n_words")
-    short = find_short_questions(texts, items)
     found = found.unionByName(short) if short else found
     best = F.max(F.struct("n_words", (-c("first_word")).alias("first"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-c("best.first")).alias("first_word"), "best.n_words")
