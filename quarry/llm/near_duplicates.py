@@ -115,9 +115,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept (whether it is that document), one row per input row.  Texts without
-    words, null ones included, are linked with nothing.  Rows that share a doc_id
-    count as one document; rows without one are linked with nothing, have no
-    component and are kept.  Other columns are ignored.
+    words, null ones included, are linked with nothing.  Different texts under one
+    doc_id each get their own group; give rows numbers of their own to choose
+    among them.  Rows without a doc_id are linked with nothing, have no component
+    and are kept.  Other columns are ignored.
     """
     c = F.col
     texts = docs.select("doc_id", "text")

@@ -37,3 +37,11 @@ def test_odd_columns_and_no_rows(spark, data_root):
         out = stage(spark, docs, folder)
         assert name == "packing" or out.columns == docs.columns
         assert out.count() >= 2 or name == "quality"
+
+
+def test_repeated_ids_lose_no_text(spark, data_root):
+    one, two = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")  # made up for the test
+    rows = [(3, one), (5, one), (5, two), (5, two), (None, two), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, data_root).collect()]
+    assert sorted(kept, key=str) == sorted([one, two, None, ""], key=str)
