@@ -29,9 +29,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str, least: fl
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest doc_id."""
-    others = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates keep one row.
+
+    Rows are told apart by a number of their own, so different texts under one
+    doc_id are judged separately and of identical rows one stays.  Texts without
+    words have no duplicates and all stay.
+    """
+    # numbers stay as they are only in a stored table
+    numbered = checkpoint_table(docs.withColumn("_row", F.monotonically_increasing_id()))
+    texts = numbered.select(F.col("_row").alias("doc_id"), "text")
+    others = near_duplicates(texts).filter("not kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
