@@ -34,7 +34,7 @@ LONGEST = 4  # words of a phrase
 LEAST = 30  # times a phrase must occur
 CROWD = 200  # leading words are dealt by one more word if they start more than 1 in CROWD suffixes of a sample
 SAMPLE = 2_000  # texts in the sample
-TASK_SUFFIXES = 4_000_000  # about as many in one group
+TASK_SUFFIXES = 1_000_000  # about as many in one group
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 END = np.uint64(0)  # stands behind the last word of a piece
 
