@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import poisson_cdf, uniform_hash
+from quarry.functions.hashing import TWO_POW_32, poisson_cdf, uniform_hash
 from quarry.operators.ordering import with_index
 from quarry.sources.tables import checkpoint_table
 
@@ -80,3 +80,13 @@ def sample_with_replacement(df: DataFrame, order_by: list, n: int | None, seed:
     digest = F.substring(F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col(draw_col).cast("string"))), 1, 15)
     picked = draws.withColumn("_q_pos", F.conv(digest, 16, 10).cast("long") % F.lit(max(total, 1)))
     return picked.join(placed, "_q_pos").drop("_q_pos")
+
+
+def sample_weighted(df: DataFrame, key: str, weight: str, n: int, seed: int, draw_col: str = "draw_key") -> DataFrame:
+    """Exactly ``n`` different keys, likelier the larger their ``weight``; all if there are fewer.
+
+    Each key draws an exponential waiting time that its weight shortens, and the
+    ``n`` shortest win, ties by key.  ``df`` has one row per key.
+    """
+    wait = -F.log(uniform_hash(key, seed) + F.lit(1 / TWO_POW_32)) / F.col(weight)
+    return df.withColumn(draw_col, wait).orderBy(draw_col, key).limit(int(n))

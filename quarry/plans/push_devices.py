@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_code
 from quarry.operators.ordering import with_index
-from quarry.operators.sampling import sample_with_replacement
-from quarry.plans.pushes import CATEGORIES, norm_sql, pushes
-from quarry.sources.tables import read_table
+from quarry.operators.sampling import sample_weighted, sample_with_replacement
+from quarry.operators.summaries import heavy_values, rolling_distinct, store_distinct_sketches
+from quarry.plans.pushes import CATEGORIES, hash_sql, norm_sql, pushes
+from quarry.sources.tables import new_folder, read_table
 
 
 def version_adoption(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +125,38 @@ SELECT draw::BIGINT AS draw, push_id, latency_ms FROM d JOIN p USING (pos)
 
 
 RESAMPLE_PUSHES_SQL = resample_pushes_sql()
+
+
+def rolling_active_devices(spark: SparkSession, folder: str, max_error: float = 0.05) -> DataFrame:
+    """Devices that opened a push in the 1, 7 and 28 days up to each day, estimated:
+    (day, daily, weekly, monthly).
+
+    The pushes are read once, to save one small sketch per day; every span is then
+    answered from the sketches alone."""
+    sketches = new_folder(spark, "active-devices")
+    opened = pushes(spark, folder).where("opened").select(F.to_date("push_ts").alias("day"), "device_id")
+    store_distinct_sketches(opened, "day", "device_id", sketches, max_error)
+    stored = spark.read.schema("sketch binary, day date").parquet(sketches)
+    return rolling_distinct(stored, "day", {"daily": 1, "weekly": 7, "monthly": 28})
+
+
+def heaviest_devices(spark: SparkSession, folder: str, share: float = 0.001, error: float = 0.0002) -> DataFrame:
+    """Devices that take at least ``share`` of all push rows, with bounds of their row count:
+    (device_id, low, high)."""
+    return heavy_values(pushes(spark, folder), "device_id", share, error).withColumnRenamed("value", "device_id")
+
+
+def sample_devices_weighted(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """``n`` different devices, likelier the more pushes they get: (device_id, pushes, draw_key)."""
+    once = pushes(spark, folder).select("push_id", "device_id").dropDuplicates(["push_id"])
+    return sample_weighted(once.groupBy("device_id").agg(F.count(F.lit(1)).alias("pushes")), "device_id", "pushes", n, seed)
+
+
+def sample_devices_weighted_sql(n: int = 100, seed: int = 42) -> str:
+    return f"""
+WITH w AS (SELECT device_id, count(DISTINCT push_id)::BIGINT AS pushes FROM push_events GROUP BY 1)
+SELECT device_id, pushes, -ln({hash_sql('device_id', seed)} + 1 / 4294967296.0) / pushes AS draw_key FROM w ORDER BY draw_key, device_id LIMIT {int(n)}
+"""
+
+
+SAMPLE_DEVICES_WEIGHTED_SQL = sample_devices_weighted_sql()

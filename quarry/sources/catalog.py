@@ -29,6 +29,17 @@ def create_partitioned_table(
     )
 
 
+def create_bucketed_table(df: DataFrame, table: str, key: str, buckets: int, location: str) -> DataFrame:
+    """Store ``df`` as a new table that keeps rows of one ``key`` together, and read it back.
+
+    Tables with equally many buckets join and group on their keys without moving
+    a row.  Rows are placed before they are written, so each bucket is one file.
+    """
+    placed = df.repartition(buckets, key)
+    placed.write.bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(_quote(table))
+    return df.sparkSession.table(_quote(table))
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
