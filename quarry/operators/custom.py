@@ -14,10 +14,11 @@ from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 
 def apply_function(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
@@ -153,6 +154,28 @@ def fold_shards(df: DataFrame, shard: Column | str, fn: Any, schema: str) -> Dat
     return folded.repartition("_q_key").mapInPandas(final, schema)
 
 
+def convert_by_command(df: DataFrame, value: str, command: Sequence[str], out: str = "answer") -> DataFrame:
+    """Add what an external program prints for each row's text.
+
+    The program reads one line per row and must print one line for each.  It runs
+    on the executors, once for every batch of rows, so runs follow the data.  A
+    non-zero exit status or a wrong number of lines fails the job.  A null text
+    counts as empty.
+    """
+    schema = StructType([*df.schema.fields, StructField(out, StringType())])
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [(x or "").encode() + b"\n" for x in batch[value].to_pylist()]
+            printed = subprocess.run(list(command), input=b"".join(lines), stdout=subprocess.PIPE, check=True).stdout
+            answers = printed.removesuffix(b"\n").split(b"\n") if printed else []
+            if len(answers) != len(lines):
+                raise RuntimeError(f"{command[0]} read {len(lines)} lines and printed {len(answers)}")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([a.decode() for a in answers], pa.string())], [*batch.schema.names, out])
+
+    return df.mapInArrow(convert, schema)
+
+
 class _Piped:
     """One external process fed through stdin while stdout is drained by a thread.
 

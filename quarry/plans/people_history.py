@@ -4,7 +4,7 @@ how many people pushes reach, and erasing the pushes of deleted people.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.operators.upsert import is_delete
@@ -15,12 +15,15 @@ from quarry.sources import catalog
 from quarry.sources.tables import new_folder
 
 
-def versions(spark: SparkSession, folder: str) -> DataFrame:
-    """A person's state from each of their change times on, deleted states included.
+def in_order() -> WindowSpec:
+    return Window.partitionBy("person_id").orderBy("valid_from", "update_id")
+
+
+def states(spark: SparkSession, folder: str) -> DataFrame:
+    """A person's state after each of their changes, all fields null after a delete.
 
-    The row of the people table comes first, with a null valid_from.  A field
-    holds its last given value since the last delete; changes with one
-    changed_at make one version.
+    The row of the people table comes first, with a null valid_from and
+    update_id.  A field holds its last given value since the last delete.
     """
     base = people(spark, folder).select(
         "person_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("long").alias("update_id"), F.lit(False).alias("gone"), *CHANGE_FIELDS
@@ -29,13 +32,17 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
     changes = updates(spark, folder).select(
         "person_id", F.col("changed_at").cast("timestamp_ntz").alias("valid_from"), "update_id", gone.alias("gone"), *CHANGE_FIELDS
     )
-    in_order = Window.partitionBy("person_id").orderBy("valid_from", "update_id")
-    rows = base.unionByName(changes).withColumn("life", F.count_if("gone").over(in_order))
+    rows = base.unionByName(changes).withColumn("life", F.count_if("gone").over(in_order()))
     life = Window.partitionBy("person_id", "life").orderBy("valid_from", "update_id")
-    state = {f: F.last(F.when(~F.col("gone"), F.col(f)), ignorenulls=True).over(life) for f in CHANGE_FIELDS}
-    after = F.lead(F.struct("valid_from")).over(in_order)
+    return rows.withColumns({f: F.last(F.when(~F.col("gone"), F.col(f)), ignorenulls=True).over(life) for f in CHANGE_FIELDS})
+
+
+def versions(spark: SparkSession, folder: str) -> DataFrame:
+    """A person's state from each of their change times on, deleted states included;
+    changes with one changed_at make one version."""
+    after = F.lead(F.struct("valid_from")).over(in_order())
     final = after.isNull() | ~after["valid_from"].eqNullSafe(F.col("valid_from"))
-    rows = rows.withColumns({**state, "final": final, "valid_to": after["valid_from"]}).where("final")
+    rows = states(spark, folder).withColumns({"final": final, "valid_to": after["valid_from"]}).where("final")
     return rows.select("person_id", "valid_from", "valid_to", "gone", *CHANGE_FIELDS)
 
 
@@ -67,6 +74,26 @@ v AS (
 PEOPLE_HISTORY_SQL = STATES_SQL + "SELECT person_id, t AS valid_from, until AS valid_to, name, age, city, state, interests FROM v WHERE NOT gone"
 
 
+def person_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that a change really altered:
+    (person_id, update_id, pos, field, old_value, new_value).
+
+    ``pos`` is the change's position among all changes of the person, from 0, so
+    changes that altered nothing leave gaps."""
+    before = F.lag(F.struct(*CHANGE_FIELDS)).over(in_order())
+    pos = F.count("update_id").over(in_order()) - 1
+    changes = states(spark, folder).withColumns({"before": before, "pos": pos}).where("update_id is not null")
+    values = [F.struct(F.lit(f).alias("field"), F.col(f"before.{f}").cast("string").alias("old_value"), F.col(f).cast("string").alias("new_value")) for f in CHANGE_FIELDS]
+    return changes.select("person_id", "update_id", "pos", F.inline(F.array(*values))).where("not (old_value <=> new_value)")
+
+
+PERSON_CHANGE_AUDIT_SQL = STATES_SQL + f"""
+, b AS (SELECT person_id, u, count(u) OVER w - 1 AS pos, {", ".join(f"{f}::VARCHAR AS new_{f}, lag({f}::VARCHAR) OVER w AS old_{f}" for f in CHANGE_FIELDS)}
+        FROM s WINDOW w AS (PARTITION BY person_id ORDER BY t NULLS FIRST, u NULLS FIRST))
+{" UNION ALL ".join(f"SELECT person_id, u AS update_id, pos, '{f}' AS field, old_{f} AS old_value, new_{f} AS new_value FROM b WHERE u IS NOT NULL AND old_{f} IS DISTINCT FROM new_{f}" for f in CHANGE_FIELDS)}
+"""
+
+
 def push_recipient_as_sent(spark: SparkSession, folder: str) -> DataFrame:
     """Each push's recipient as they were when it was sent:
     (push_id, person_id, present, age, city, state).
