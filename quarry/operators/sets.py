@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quarry.operators.joins import null_safe_condition
-
 
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows found on both sides (nulls equal nulls)."""
@@ -28,6 +26,3 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
         term = left[c].eqNullSafe(renamed[f"_q_r{i}"])
         cond = term if cond is None else cond & term
     return left.join(renamed, cond, "left_anti")
-
-
-__all__ = ["distinct_rows", "intersection", "null_safe_condition", "subtract", "union_all"]

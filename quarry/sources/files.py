@@ -23,7 +23,9 @@ def try_write_parquet(df: DataFrame, path: str, mode: str) -> bool:
     """Write as ``write_parquet``; return True when the save mode refused the write."""
     try:
         write_parquet(df, path, mode)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
         return True
     return False
 

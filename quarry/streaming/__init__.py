@@ -1,25 +1,31 @@
 """Structured Streaming versions of the incremental jobs."""
 
 from quarry.streaming.incremental import (
-    daily_push_counts_table,
-    people_table,
+    DAILY_PUSH_COUNTS,
+    PEOPLE_CHANGES,
+    WORD_COUNT,
+    device_sessions,
     run_daily_push_counts,
+    run_device_sessions,
     run_people_changes,
     run_word_count,
     start_daily_push_counts,
+    start_device_sessions,
     start_people_changes,
     start_word_count,
-    word_count_table,
 )
 
 __all__ = [
-    "daily_push_counts_table",
-    "people_table",
+    "DAILY_PUSH_COUNTS",
+    "PEOPLE_CHANGES",
+    "WORD_COUNT",
+    "device_sessions",
     "run_daily_push_counts",
+    "run_device_sessions",
     "run_people_changes",
     "run_word_count",
     "start_daily_push_counts",
+    "start_device_sessions",
     "start_people_changes",
     "start_word_count",
-    "word_count_table",
 ]

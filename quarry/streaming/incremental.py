@@ -1,15 +1,16 @@
 """Incremental jobs on Structured Streaming.
 
 Each job reads a folder of Parquet files as a stream (every new file is new
-input), keeps its state in the streaming state store, and writes each
-micro-batch's updated rows to a sink folder through ``foreachBatch``, one
-sub-folder per batch id.  Progress lives in a checkpoint folder; a job started
-again with the same state folder resumes after the last committed batch.
+input), keeps its state in the streaming state store, and saves each
+micro-batch's updates in a folder of their own.  Progress lives in a checkpoint
+folder; a job started again with the same state folder resumes after the last
+committed batch.
 
-A replayed batch after a crash writes a second sub-folder, and every sink
-row is a complete, monotone state for its key (a running count that only
-grows, or a change summary that merges by max).  Readers of the sink take the
-largest state per key, so a replay can never count anything twice.
+A log names the folder that counts for each batch, so a batch that is replayed
+after a crash never counts twice.  After every ``MERGE_EVERY`` batches all
+updates so far are merged into one table, and readers start from the latest of
+these: the current result costs its own size and a few updates, however long
+the stream has run.
 
 ``run_*`` functions process everything available and stop (an ``availableNow``
 trigger), which suits scheduled runs; ``start_*`` functions return the running
@@ -19,8 +20,11 @@ query for continuous use.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,100 +44,110 @@ PERSON_FIELDS = ["name", "age", "city", "state", "interests"]
 PERSON_ORDER = ["changed_at", "update_id"]
 
 
-def read_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(source)
+MERGE_EVERY = 20
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # every attempt of a batch writes its own folder; a replayed batch adds
-        # a second copy of the same states, which readers merge away
-        batch.write.mode("error").parquet(f"{sink}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+@dataclass
+class Job:
+    """A stream of updates that can be merged at any time into the current result."""
 
-    return write
+    name: str
+    schema: str  # of the arriving files
+    updates: Callable[[DataFrame], DataFrame]  # what the stream keeps of the rows
+    merge: Callable[[DataFrame], DataFrame]  # many updates into fewer that say the same
+    shape: Callable[[DataFrame], DataFrame] = lambda batch: batch  # a batch's updates as they are saved
 
+    def start(self, spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, available_now: bool = False) -> StreamingQuery:
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
 
-def _start(updates: DataFrame, state_dir: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{state_dir}/sink"))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .queryName(name)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def _run(spark: SparkSession, start, state_partitions: int | None) -> None:
-    """Run a stream started by ``start()`` until it has caught up.
-
-    A new stream takes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` and keeps it in its checkpoint; with
-    ``state_partitions`` that setting is applied only while this run lasts.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    if state_partitions:
-        spark.conf.set(key, str(int(state_partitions)))
-    try:
-        query = start()
+        def save(batch: DataFrame, batch_id: int) -> None:
+            save_updates(self.shape(batch), state_dir, batch_id, merged=False)
+            if (batch_id + 1) % MERGE_EVERY == 0:
+                save_updates(self.merge(self.saved(batch.sparkSession, state_dir)), state_dir, batch_id, merged=True)
+
+        writer = self.updates(reader.parquet(source)).writeStream.outputMode("update").foreachBatch(save)
+        writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint").queryName(self.name)
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+    def run(self, spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
+        """Process all that has arrived, then stop.
+
+        A new stream keeps its number of state partitions in its checkpoint;
+        ``state_partitions`` sets it in a session of the stream's own.
+        """
+        own = spark.newSession()
+        own.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions or spark.conf.get("spark.sql.shuffle.partitions"))))
+        query = self.start(own, source, state_dir, files_per_batch, available_now=True)
         query.awaitTermination()
-    finally:
-        spark.conf.set(key, before)
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
+        if query.exception() is not None:
+            raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
+    def saved(self, spark: SparkSession, state_dir: str) -> DataFrame:
+        """The latest merged table and all updates since."""
+        try:
+            log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_dir}/log").collect()  # one short row per batch
+        except AnalysisException:
+            return self.shape(self.updates(spark.createDataFrame([], self.schema)))  # nothing has arrived yet
+        last = max((r.batch for r in log if r.merged), default=-1)
+        counting = {}
+        for r in log:
+            if r.batch > last or (r.batch == last and r.merged):
+                counting[r.batch] = min(counting.get(r.batch, r.folder), r.folder)
+        return spark.read.parquet(*[f"{state_dir}/updates/{folder}" for folder in counting.values()])
 
-# Word count ----------------------------------------------------------------------
+    def current(self, spark: SparkSession, state_dir: str) -> DataFrame:
+        return self.merge(self.saved(spark, state_dir))
 
 
-def start_word_count(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, available_now: bool = False
-) -> StreamingQuery:
-    """Running word counts over text-line files arriving in ``source``."""
-    lines = read_stream(spark, source, ARTICLE_LINES_SCHEMA, files_per_batch)
-    counts = lines.select(F.explode(split_words("value")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    return _start(counts, state_dir, available_now, "word_count")
+LOG_SCHEMA = "batch long, folder string, merged boolean"
+
+
+def save_updates(updates: DataFrame, state_dir: str, batch: int, merged: bool) -> None:
+    """Save updates in a new folder; they count once the log names it."""
+    folder = uuid.uuid4().hex
+    updates.write.parquet(f"{state_dir}/updates/{folder}")
+    updates.sparkSession.createDataFrame([(batch, folder, merged)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
 
 
-def word_count_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current counts: the largest running count of each word in the sink."""
-    return spark.read.parquet(f"{state_dir}/sink").groupBy("word").agg(F.max("cnt").alias("cnt"))
+# Word count ----------------------------------------------------------------------
+
+WORD_COUNT = Job(
+    "word_count",
+    ARTICLE_LINES_SCHEMA,
+    lambda lines: lines.select(F.explode(split_words("value")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt")),
+    lambda counts: counts.groupBy("word").agg(F.max("cnt").alias("cnt")),  # running counts only grow
+)
+
+
+def start_word_count(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Running word counts over text-line files arriving in ``source``."""
+    return WORD_COUNT.start(spark, source, state_dir, files_per_batch)
 
 
 def run_word_count(
     spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, state_partitions: int | None = None
 ) -> DataFrame:
     """Count all words that have arrived so far, then stop; returns the counts."""
-    _run(spark, lambda: start_word_count(spark, source, state_dir, files_per_batch, available_now=True), state_partitions)
-    return word_count_table(spark, state_dir)
+    WORD_COUNT.run(spark, source, state_dir, files_per_batch, state_partitions)
+    return WORD_COUNT.current(spark, state_dir)
 
 
 # Daily push counts --------------------------------------------------------------------
 
+DAILY_PUSH_COUNTS = Job(
+    "daily_push_counts",
+    PUSH_EVENTS_SCHEMA,
+    lambda rows: rows.select("push_id", "partition_date").dropDuplicates(["push_id"]).groupBy("partition_date").agg(F.count(F.lit(1)).alias("pushes")),
+    lambda counts: counts.groupBy("partition_date").agg(F.max("pushes").alias("pushes")),
+)
+
 
-def start_daily_push_counts(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, available_now: bool = False
-) -> StreamingQuery:
+def start_daily_push_counts(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Distinct pushes per load day over push rows arriving in ``source``;
     a push_id seen before, in any batch, adds nothing."""
-    rows = read_stream(spark, source, PUSH_EVENTS_SCHEMA, files_per_batch)
-    per_day = rows.select("push_id", "partition_date").dropDuplicates(["push_id"]).groupBy("partition_date").agg(
-        F.count(F.lit(1)).alias("pushes")
-    )
-    return _start(per_day, state_dir, available_now, "daily_push_counts")
-
-
-def daily_push_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current distinct pushes per load day: the largest running count in the sink."""
-    return spark.read.parquet(f"{state_dir}/sink").groupBy("partition_date").agg(
-        F.max("pushes").cast("bigint").alias("pushes")
-    )
+    return DAILY_PUSH_COUNTS.start(spark, source, state_dir, files_per_batch)
 
 
 def run_daily_push_counts(
@@ -141,30 +155,74 @@ def run_daily_push_counts(
 ) -> DataFrame:
     """Count distinct pushes per load day over all push rows that have arrived
     so far, re-delivered ids counted once, then stop; returns (partition_date, pushes)."""
-    _run(
-        spark, lambda: start_daily_push_counts(spark, source, state_dir, files_per_batch, available_now=True), state_partitions
+    DAILY_PUSH_COUNTS.run(spark, source, state_dir, files_per_batch, state_partitions)
+    return DAILY_PUSH_COUNTS.current(spark, state_dir)
+
+
+# Device sessions --------------------------------------------------------------------
+
+
+def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join parts of sessions (device_id, started, ended, pushes, opened) that lie at most the gap apart."""
+    in_order = Window.partitionBy("device_id").orderBy("started", "ended")
+    reached = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("started") > reached + F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(False))
+    numbered = parts.withColumn("apart", apart).withColumn("session", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("device_id", "session").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("pushes").alias("pushes"), F.sum("opened").alias("opened")
+    ).drop("session")
+
+
+def device_sessions(gap_minutes: int) -> Job:
+    """Each batch's new pushes are saved as parts of sessions; a late push may extend a session or join two."""
+    opened = F.coalesce(F.col("opened"), F.lit(False)).cast("long").alias("opened")
+    return Job(
+        "device_sessions",
+        PUSH_EVENTS_SCHEMA,
+        lambda rows: rows.select("push_id", "device_id", "push_ts", "opened").dropDuplicates(["push_id"]),
+        lambda parts: merge_sessions(parts, gap_minutes),
+        lambda batch: merge_sessions(
+            batch.select("device_id", F.col("push_ts").alias("started"), F.col("push_ts").alias("ended"), F.lit(1).cast("long").alias("pushes"), opened), gap_minutes
+        ),
     )
-    return daily_push_counts_table(spark, state_dir)
+
+
+def start_device_sessions(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, gap_minutes: int = 30) -> StreamingQuery:
+    """Push sessions of every device over push rows arriving in ``source`` in any order."""
+    return device_sessions(gap_minutes).start(spark, source, state_dir, files_per_batch)
+
+
+def run_device_sessions(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, state_partitions: int | None = None, gap_minutes: int = 30
+) -> DataFrame:
+    """Add all pushes that have arrived so far, then stop; returns (device_id, started, ended, pushes, opened)."""
+    job = device_sessions(gap_minutes)
+    job.run(spark, source, state_dir, files_per_batch, state_partitions)
+    return job.current(spark, state_dir)
+
+
+DEVICE_SESSIONS_SQL = """
+WITH p AS (SELECT push_id, any_value(device_id) AS device_id, any_value(push_ts) AS t, any_value(opened) AS o FROM push_events GROUP BY push_id),
+g AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, false) AS apart FROM p WINDOW w AS (PARTITION BY device_id ORDER BY t, push_id)),
+s AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY device_id ORDER BY t, push_id) AS session FROM g)
+SELECT device_id, min(t) AS started, max(t) AS ended, count(*)::BIGINT AS pushes, count(*) FILTER (WHERE o)::BIGINT AS opened FROM s GROUP BY device_id, session
+"""
 
 
 # People change feed --------------------------------------------------------------------
 
+PEOPLE_CHANGES = Job(
+    "people_changes",
+    PERSON_UPDATES_SCHEMA,
+    lambda changes: upsert.summarize_changes(changes, "person_id", PERSON_FIELDS, PERSON_ORDER),
+    lambda summaries: upsert.merge_summaries(summaries, "person_id", PERSON_FIELDS),
+)
 
-def start_people_changes(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None, available_now: bool = False
-) -> StreamingQuery:
+
+def start_people_changes(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Per-person change summaries over change rows arriving in ``source`` in
     any order; a late change never overrides a later-ordered one."""
-    changes = read_stream(spark, source, PERSON_UPDATES_SCHEMA, files_per_batch)
-    aggs = upsert.summarize_changes(changes, "person_id", PERSON_FIELDS, PERSON_ORDER)
-    return _start(aggs, state_dir, available_now, "people_changes")
-
-
-def people_table(spark: SparkSession, people: DataFrame, state_dir: str) -> DataFrame:
-    """The people table with every change summarized so far applied."""
-    sink = spark.read.parquet(f"{state_dir}/sink").drop("batch", "attempt")
-    summaries = upsert.merge_summaries(sink, "person_id", PERSON_FIELDS)
-    return upsert.apply_summary(people, summaries, "person_id", PERSON_FIELDS).select(*people.columns)
+    return PEOPLE_CHANGES.start(spark, source, state_dir, files_per_batch)
 
 
 def run_people_changes(
@@ -177,7 +235,6 @@ def run_people_changes(
 ) -> DataFrame:
     """Merge every person change that has arrived so far, in any order, into the
     people table, then stop; returns the merged people table."""
-    _run(
-        spark, lambda: start_people_changes(spark, source, state_dir, files_per_batch, available_now=True), state_partitions
-    )
-    return people_table(spark, people, state_dir)
+    PEOPLE_CHANGES.run(spark, source, state_dir, files_per_batch, state_partitions)
+    summaries = PEOPLE_CHANGES.current(spark, state_dir)
+    return upsert.apply_summary(people, summaries, "person_id", PERSON_FIELDS).select(*people.columns)

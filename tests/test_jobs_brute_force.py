@@ -105,6 +105,33 @@ def test_streaming_daily_pushes_ignore_copies_across_batches(spark, data_root):
     assert {r.partition_date: r.pushes for r in out.collect()} == expected
 
 
+@pytest.mark.parametrize("merge_every", [1, 3, 20])
+def test_streaming_sessions_read_few_updates(spark, data_root, monkeypatch, merge_every):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", merge_every)
+    folder = os.path.join(data_root, "sf0.001")
+    rows = read_table(spark, folder, "push_events")
+    doubled = rows.unionByName(rows).repartition(9).withColumn("k", F.monotonically_increasing_id())
+    states = []
+
+    def run(source, state):
+        states.append(state)
+        return incremental.run_device_sessions(spark, source, state, files_per_batch=1, state_partitions=3)
+
+    assert_same_rows(_two_waves(spark, doubled, "k", run), folder, incremental.DEVICE_SESSIONS_SQL)
+    files = incremental.device_sessions(30).saved(spark, states[0]).inputFiles()
+    assert len({os.path.dirname(f) for f in files}) <= merge_every
+    # a batch that was replayed after a crash has two folders, of which one counts
+    log = spark.read.parquet(f"{states[0]}/log").orderBy(F.desc("batch"), F.desc("merged")).first()
+    again = spark.read.parquet(f"{states[0]}/updates/{log.folder}")
+    incremental.save_updates(again, states[0], log.batch, log.merged)
+    assert_same_rows(incremental.device_sessions(30).current(spark, states[0]), folder, incremental.DEVICE_SESSIONS_SQL)
+
+
+def test_streams_without_input(spark):
+    source, state = tempfile.mkdtemp(prefix="quarry-src-"), tempfile.mkdtemp(prefix="quarry-state-")
+    assert incremental.run_word_count(spark, source, state).count() == 0
+
+
 def test_streaming_people_changes_in_any_order(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     base = read_table(spark, folder, "people")
