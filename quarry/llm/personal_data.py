@@ -31,11 +31,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Where an irregular form may stand: digits with up to three marks between them, and an @ between words.
 NUMBERS = re.compile(r"[0-9](?:[^0-9A-Za-z\n]{0,3}[0-9])*")
+LOOSE_AT = re.compile(r"\s@|@\s")
 MAIL = re.compile(r"(?<=[\w ])@ ?[\w-]+(?: ?\. ?\w|$)")
 
 Span = tuple[str, int, int]  # kind, start, end (exclusive), in code points
 
 WINDOW, STEP = 96, 48
+WIDE = 4 * WINDOW  # read around a span that no window holds whole
 #: One class for digits, upper-case, lower-case and other letters, line breaks and the rest; each mark has its own.
 MARKS = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CLASSES = 6 + len(MARKS)
@@ -105,10 +107,10 @@ def window_starts(classes: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([hits, hits - 1])).clip(0) * STEP if len(hits) else hits
 
 
-def cut_windows(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def cut_windows(classes: np.ndarray, starts: np.ndarray, width: int = WINDOW) -> np.ndarray:
     """The windows as rows; behind the text they hold line breaks."""
-    padded = np.concatenate([classes, np.full(WINDOW, 4)])
-    return padded[starts[:, None] + np.arange(WINDOW)]
+    padded = np.concatenate([classes, np.full(width, 4)])
+    return padded[starts[:, None] + np.arange(width)]
 
 
 def allowed_moves() -> np.ndarray:
@@ -178,26 +180,49 @@ def train_tagger(labelled: list[tuple[str, list[Span]]]) -> sequence_tagger.Weig
 
 
 def tagged_spans(texts: list[str], weights: sequence_tagger.Weights) -> list[list[Span]]:
-    """Spans that the tagger is sure of, one list per text, without overlaps."""
+    """Spans that the tagger is sure of, one list per text, without overlaps.
+
+    Irregular addresses may be long, and a window that holds one in part may tag
+    that part only.  So an @ beside a space, and whatever all windows cut, are read
+    again in a wider window around them, and what is found there comes first.
+    """
     classes = [character_classes(t) for t in texts]
     starts = [window_starts(c) for c in classes]
     found: list[list[tuple[float, Span]]] = [[] for _ in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
-    rows = np.concatenate([np.zeros((0, WINDOW), np.int64), *(cut_windows(c, s) for c, s in zip(classes, starts, strict=True))])
+    cut = read_windows(classes, starts, WINDOW, weights, found)
+    around = lambda at: max(at - WIDE // 2, 0)
+    wide = [{around(m.start()) for m in LOOSE_AT.finditer(t)} for t in texts]
+    for text, start, end in cut:
+        if not any(s < end and start < e for _, (_, s, e) in found[text]):
+            wide[text].add(around(start // STEP * STEP))
+    first: list[list[tuple[float, Span]]] = [[] for _ in texts]
+    read_windows(classes, [np.array(sorted(w), np.int64) for w in wide], WIDE, weights, first)
+    by_sureness = lambda spans: [s for _, s in sorted(spans, key=lambda x: (-x[0], x[1]))]
+    return [without_overlaps(by_sureness(f) + by_sureness(g), []) for f, g in zip(first, found, strict=True)]
+
+
+def read_windows(
+    classes: list[np.ndarray], starts: list[np.ndarray], width: int, weights: sequence_tagger.Weights, found: list[list[tuple[float, Span]]]
+) -> list[tuple[int, int, int]]:
+    """Add the spans of each text's windows to ``found``; return those cut at a window's edge as (text, start, end)."""
+    owner, cut = np.repeat(np.arange(len(starts)), [len(s) for s in starts]), []
+    rows = np.concatenate([np.zeros((0, width), np.int64), *(cut_windows(c, s, width) for c, s in zip(classes, starts, strict=True))])
     begins = np.concatenate([np.zeros(0, np.int64), *starts])
     for first in range(0, len(rows), 1024):
         tags, probable = sequence_tagger.decode(rows[first : first + 1024], weights, allowed_moves())
         for i, start in zip(*np.nonzero(tags % 2), strict=True):
             end = start + 1
-            while end < WINDOW and tags[i, end] == tags[i, start] + 1:
+            while end < width and tags[i, end] == tags[i, start] + 1:
                 end += 1
             text, begin = owner[first + i], begins[first + i]
-            whole = (start > 0 or begin == 0) and (end < WINDOW or begin + WINDOW >= len(classes[text]))
+            whole = (start > 0 or begin == 0) and (end < width or begin + width >= len(classes[text]))
             sure = float(probable[i, start:end].mean())
             end = min(begin + end, len(classes[text]))
-            if whole and sure >= SURE and end > begin + start:
+            if not whole:
+                cut.append((int(text), int(begin + start), int(end)))
+            elif sure >= SURE and end > begin + start:
                 found[text].append((sure, (KINDS[int(tags[i, start]) // 2], int(begin + start), int(end))))
-    return [without_overlaps([s for _, s in sorted(f, key=lambda x: (-x[0], x[1]))], []) for f in found]
+    return cut
 
 
 def without_overlaps(spans: list[Span], taken: list[Span]) -> list[Span]:

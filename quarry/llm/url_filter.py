@@ -5,12 +5,14 @@ url decides.  Urls that no rule fits are judged by their vocabulary: an
 Aho-Corasick automaton finds every known term in one pass over the url, terms
 that only occur inside a longer word are ignored, and the url is blocked once
 the weights of its distinct terms reach 1.  A strict term weighs 1 and blocks
-alone; a soft term weighs less, so several different ones must meet.
+alone; a soft term weighs less, so several different ones must meet.  Forms of
+one word, such as a plural, are one term.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -19,12 +21,17 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-#: Terms that mark a site as unwanted on their own.
-STRICT_TERMS = ("adult", "casino", "cialis", "escort", "escorts", "gambling", "hentai", "nsfw", "phishing", "porn", "porno", "sex", "spam", "viagra", "warez", "xxx")
+#: Terms that mark a site as unwanted on their own, in English, German, Spanish and French; a line holds the forms of one word.
+STRICT_TERMS = (
+    "adult adults", "casino kasino", "cialis", "escort escorts", "gambling", "glücksspiel gluecksspiel", "apuestas", "hentai", "nsfw",
+    "phishing", "porn porno pornos", "sex sexo sexe", "spam", "viagra", "warez", "xxx",
+)
 #: Terms that are common on unwanted sites but also occur on good ones.
 SOFT_TERMS = (
-    "ads", "bet", "bets", "betting", "bonus", "cheap", "coupon", "coupons", "crack", "cracked", "deals", "free", "jackpot", "keygen",
-    "loan", "loans", "lottery", "pharmacy", "pills", "poker", "popup", "prize", "promo", "slots", "track", "tracker", "win", "winner",
+    "ads", "bet bets betting", "wette wetten", "pari paris-sportifs", "bonus bonuses", "cheap cheapest", "billig billige", "barato baratos barata", "coupon coupons",
+    "gutschein gutscheine", "cupón cupon cupones", "crack cracked cracks", "deals", "free", "kostenlos", "gratis", "gratuit gratuits", "jackpot jackpots", "keygen keygens",
+    "loan loans", "kredit kredite", "préstamo prestamo préstamos prestamos", "lottery lotteries", "lotto lotterie", "lotería loteria", "pharmacy pharmacies",
+    "pills pill", "pastillas", "poker", "popup popups", "prize prizes", "premio premios", "promo promos", "slots", "track tracker trackers", "win winner winners", "gewinn gewinne gewinnspiel",
 )
 TERMS = dict.fromkeys(STRICT_TERMS, 1.0) | dict.fromkeys(SOFT_TERMS, 0.5)
 
@@ -55,10 +62,10 @@ def longest_rule(host: str, path: str, rules: Mapping[str, Sequence[tuple[str, s
 
 
 def term_weight(url: str, terms: ahocorasick.Automaton) -> float:
-    """Sum of the weights of the distinct terms that stand in the url as whole words."""
+    """Sum of the weights of the distinct terms of which a form stands in the url as a whole word."""
     found = {}
-    for end, (term, weight) in terms.iter(url):
-        start = end - len(term)
+    for end, (length, term, weight) in terms.iter(url):
+        start = end - length
         if not (start >= 0 and url[start].isalnum()) and not url[end + 1 : end + 2].isalnum():
             found[term] = weight
     return sum(found.values())
@@ -74,7 +81,9 @@ def judge_urls(
 
     Columns of these names are replaced; all others stay.  A null or relative
     url has an empty host and path, so only its terms can block it; a null url
-    is allowed.  Rules and terms are lists that people maintain, not data.
+    is allowed.  Escaped letters (%C3%BC) are read as letters.  Rules and terms
+    are lists that people maintain, not data; a term may hold several forms of
+    one word, separated by spaces.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for verdict, rule in rules:
@@ -85,12 +94,13 @@ def judge_urls(
     def judged(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
         for term, weight in terms.items():
-            automaton.add_word(term.lower(), (term.lower(), weight))
+            for form in term.lower().split():
+                automaton.add_word(form, (len(form), term, weight))
         automaton.make_automaton()
         for hosts, paths, urls in batches:
             out = []
             for h, p, u in zip(hosts, paths, urls, strict=True):
-                out.append(longest_rule(h, p, by_host) or (None, "block" if u and len(automaton) and term_weight(u.lower(), automaton) >= 1 else "allow"))
+                out.append(longest_rule(h, p, by_host) or (None, "block" if u and len(automaton) and term_weight(unquote(u).lower(), automaton) >= 1 else "allow"))
             yield pd.DataFrame(out, columns=["rule", "verdict"])
 
     host, path = host_and_path(F.col(url))

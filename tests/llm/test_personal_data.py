@@ -113,3 +113,12 @@ def test_stored_documents(spark, data_root):
         base = [":".join(map(str, s)) for s in plain_spans(texts[r.doc_id] or "")]
         assert r.n_email + r.n_ip + r.n_card + r.n_phone == len(base)
         assert set(base) <= set(r.spans.split(",")) if base else True
+
+
+def test_long_irregular_address_at_any_position():
+    weights = train_tagger(made_up_examples(500))
+    address = "maximiliane.hohenstein-oldenburg77 @ university-hospital.example.org"  # made up for the test
+    filler = "the report was sent on to all of us and then we wrote back at once to say that " * 3
+    for at in range(0, 120, 7):
+        (spans,) = tagged_spans([f"{filler[:at]} {address} {filler}"], weights)
+        assert ("email", at + 1, at + 1 + len(address)) in spans

@@ -24,6 +24,11 @@ CASES = {
     "https://free.org/free/free": ("free.org", "/free/free", None, "allow"),
     "https://FREE.org/a?b=cheap": ("free.org", "/a", None, "block"),
     "ftp://user@h:1/a://b\nc": ("user@h:1", "/a://b\nc", None, "allow"),
+    "https://shop.org/coupon/coupons": ("shop.org", "/coupon/coupons", None, "allow"),
+    "https://shop.org/coupon/free": ("shop.org", "/coupon/free", None, "block"),
+    "https://shop.org/kredite-kostenlos": ("shop.org", "/kredite-kostenlos", None, "block"),
+    "https://shop.org/gl%C3%BCcksspiel": ("shop.org", "/gl%C3%BCcksspiel", None, "block"),
+    "https://shop.org/50%25-%zz": ("shop.org", "/50%25-%zz", None, "allow"),
     "x://É.org/é": ("É.org", "/é", None, "allow"),
 }
 
