@@ -203,7 +203,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
             tokenizer.no_padding()
             own["cache"] = id_cache(tokenizer) if encodes_by_word(json.loads(own["tokenizer"])) else None
             own["encode"] = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        ids_of = own["cache"] and own["cache"].__getitem__
+        ids_of = None if own["cache"] is None else own["cache"].__getitem__
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             out = []
