@@ -13,6 +13,9 @@ applies the operator to the stored tables:
 * ``personal_data``    - spans of e-mail, network, card and phone data
 * ``vector_search``    - exact nearest vectors by inner product
 * ``contamination``    - documents that contain benchmark questions
+* ``graph_search``     - approximate nearest vectors over small-world graphs
+* ``phrases``          - phrases that occur more often than chance
+* ``conversation_repair`` - damaged conversations brought back to legal turns
 
 ``word_hashes`` is the vectorised word splitter that several of them share.
 """
