@@ -5,7 +5,7 @@ and person files in ``person_files``.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ from quarry.operators.transform import row_to_map
 from quarry.sources import files, jdbc
 from quarry.sources.tables import new_folder, read_table
 
-log = logging.getLogger(__name__)
 
 PEOPLE = "people"
 UPDATES = "person_updates"
@@ -160,15 +159,16 @@ REPARTITION_PEOPLE_EVEN_SQL = PEOPLE_ROWS_SQL
 COALESCE_PEOPLE_SQL = PEOPLE_ROWS_SQL
 
 
-def cache_people(spark: SparkSession, folder: str, level: str = "memory_and_disk") -> DataFrame:
+def cache_people(spark: SparkSession, folder: str, level: str = "memory_and_disk", report: Callable[[str], None] = print) -> DataFrame:
     """Clean people (name trimmed) and keep them at ``level`` while two queries
-    reuse them; the storage is released before returning the cleaned rows."""
+    reuse them; ``report`` is told the storage level they are held at.  The
+    storage is released before returning the cleaned rows."""
     cleaned = people(spark, folder).withColumn("name", java_trim("name"))
     with layout.persisted(cleaned, level) as cached:
         expected = layout.storage_level(level)
         if cached.storageLevel != expected:
             raise RuntimeError(f"cached at {cached.storageLevel}, expected {expected}")
-        log.info("people cached at storage level %s", cached.storageLevel)
+        report(f"people cached at storage level {cached.storageLevel}")
         first, second = cached.count(), cached.select("person_id").distinct().count()
         if first != second:
             raise RuntimeError("person_id is not unique in the cached table")
