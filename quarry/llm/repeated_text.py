@@ -10,6 +10,10 @@ equal windows agree on it.
 
 Between levels only (hash, doc_id) pairs move, one per document and hash.  The
 texts are shuffled by doc_id once; every level reads that same exchange.
+
+A window that very many documents share would bring all of them to one task.
+Each task therefore remembers windows that it has sent before: once these settle
+what becomes of a later pair, that pair is spread by its document instead.
 """
 
 from __future__ import annotations
@@ -51,11 +55,39 @@ def inside(block: Words, length: int) -> np.ndarray:
     return (np.arange(len(ends)) + length <= ends)[: max(len(ends) - length + 1, 0)]
 
 
+PAIRS = "doc_id long, hash long, settled long"
+
+
+class SentPairs:
+    """Pairs that one task has sent to be compared, in a table of fixed size.
+
+    A later pair with the same hash is settled without being compared: with
+    ``smaller``, if a smaller doc_id was sent; else, if two different ones were,
+    which thus find each other.  A pair pushed out of the table settles nothing.
+    """
+
+    def __init__(self, smaller: bool, slots: int = 1 << 20):
+        self.smaller, self.slots = smaller, np.uint64(slots)
+        self.hash = np.arange(1, slots + 1, dtype=np.uint64)  # none of these belongs in its slot
+        self.doc, self.two = np.zeros(slots, np.int64), np.zeros(slots, bool)
+
+    def batch(self, docs: np.ndarray, h: np.ndarray) -> pa.RecordBatch:
+        """The pairs with ``settled``: the doc_id where nothing needs comparing, else null."""
+        slot = (h % self.slots).astype(np.int64)
+        same = self.hash[slot] == h
+        settled = same & (self.doc[slot] < docs if self.smaller else self.two[slot])
+        new = ~settled
+        at = slot[new]
+        self.two[at] = (same & (self.doc[slot] != docs))[new]
+        self.hash[at], self.doc[at] = h[new], docs[new]
+        return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(h.view(np.int64)), pa.array(docs, pa.int64(), mask=new)], ["doc_id", "hash", "settled"])
+
+
 def anchors(size: int, longer: int) -> Callable:
     """Map (doc_id, text) to the hashes of the short windows to compare first."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, sent = WordHasher(), SentPairs(smaller=size == longer)
         for batch in batches:
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             for block in hasher.blocks(batch.column(1)):
@@ -65,7 +97,7 @@ def anchors(size: int, longer: int) -> Callable:
                 least = least[valid]
                 new = np.ones(len(valid), bool)
                 new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(docs[block.rows][text[new]], pa.int64()), pa.array(least[new].view(np.int64))], ["doc_id", "hash"])
+                yield sent.batch(docs[block.rows][text[new]], least[new])
 
     return pairs
 
@@ -75,8 +107,9 @@ def extended(sizes: list[int], level: int) -> Callable:
     size, shorter = sizes[level], sizes[level - 1]
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = SentPairs(smaller=size == sizes[-1])
         for batch in batches:
-            docs, out = batch.column(0), []
+            out = []
             for row, h, found in windows_and_found(batch, shorter, size):
                 if level == 1:
                     held = np.isin(smallest_of(h[0], size - shorter + 1), found)
@@ -85,8 +118,8 @@ def extended(sizes: list[int], level: int) -> Callable:
                     held = part[: len(h[1])] & part[size - shorter :]
                 out.append((row, np.unique(h[1][held])))
             rows = np.repeat([r for r, _ in out], [len(h) for _, h in out]).astype(np.int64)
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(h for _, h in out)])
-            yield pa.RecordBatch.from_arrays([docs.take(pa.array(rows)), pa.array(hashes.view(np.int64))], ["doc_id", "hash"])
+            docs = batch.column(0).take(pa.array(rows)).to_numpy(zero_copy_only=False).astype(np.int64)
+            yield sent.batch(docs, np.concatenate([np.zeros(0, np.uint64), *(h for _, h in out)]))
 
     return pairs
 
@@ -144,15 +177,16 @@ def remove_repeated(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     sizes = level_lengths(size)
-    by_doc = Window.partitionBy("hash").orderBy("doc_id")
+    by_doc = Window.partitionBy("hash", "settled").orderBy("doc_id")
     one_level = len(sizes) == 1
-    pairs = texts.filter("doc_id is not null").mapInArrow(anchors(size if one_level else sizes[0], size if one_level else sizes[1]), "doc_id long, hash long")
+    pairs = texts.filter("doc_id is not null").mapInArrow(anchors(size if one_level else sizes[0], size if one_level else sizes[1]), PAIRS)
     for level in range(1, len(sizes)):
         elsewhere = [F.coalesce(f("doc_id").over(by_doc) != F.col("doc_id"), F.lit(False)) for f in (F.lag, F.lead)]
-        repeated = pairs.withColumn("_elsewhere", elsewhere[0] | elsewhere[1]).filter("_elsewhere")
-        pairs = with_hashes(texts, repeated).mapInArrow(extended(sizes, level), "doc_id long, hash long")
+        repeated = pairs.withColumn("_elsewhere", elsewhere[0] | elsewhere[1]).filter("_elsewhere or settled is not null")
+        # in a fixed order, so that a task that runs again settles the same pairs
+        pairs = with_hashes(texts, repeated).sortWithinPartitions("doc_id").mapInArrow(extended(sizes, level), PAIRS)
     first = F.first("doc_id").over(by_doc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    repeated = pairs.withColumn("_first", first).filter("_first < doc_id")
+    repeated = pairs.withColumn("_first", first).filter("_first < doc_id or settled is not null")
     return with_hashes(texts, repeated).mapInArrow(without_found(size), "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -8,9 +8,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from quarry.llm.repeated_text import documents_without_repeats, level_lengths, remove_repeated
+from quarry.llm.repeated_text import SentPairs, documents_without_repeats, level_lengths, remove_repeated
 
 
 def expected(rows, size):
@@ -64,3 +65,35 @@ def test_no_rows_and_stored_documents(spark, data_root):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     got = Counter(tuple(r) for r in documents_without_repeats(spark, folder).collect())
     assert got == Counter({(d, n, g, hashlib.sha256(k.encode()).hexdigest()): c for (d, n, g, k), c in expected(rows, 13).items()})
+
+
+@pytest.mark.parametrize("smaller", [True, False])
+def test_a_common_window_is_compared_few_times(smaller):
+    """Pairs left to compare still decide every pair, and a hash in all documents leaves few of them."""
+    rng = np.random.default_rng(3)
+    sent, pairs = SentPairs(smaller, slots=16), []
+    for _ in range(60):
+        docs = np.sort(rng.integers(0, 4000, 50))
+        h = np.where(rng.random(50) < 0.5, 5, rng.integers(0, 400, 50)).astype(np.uint64)
+        pairs += [tuple(r.values()) for r in sent.batch(docs, h).to_pylist()]
+    every, compared = {}, {}
+    for doc, h, settled in pairs:
+        every.setdefault(h, set()).add(doc)
+        if settled is None:
+            compared.setdefault(h, set()).add(doc)
+    for doc, h, settled in pairs:
+        decided = lambda docs: min(docs) < doc if smaller else len(docs) > 1
+        assert decided(every[h]) == (settled is not None or decided(compared[h]))
+    common = [settled for _, h, settled in pairs if h == 5]
+    assert sum(s is None for s in common) < len(common)
+
+
+def test_one_passage_in_every_document(spark):
+    rows = [(doc, f"start{doc} " + " ".join(f"w{i}" for i in range(20)) + f" end{doc}") for doc in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        assert Counter(tuple(r) for r in remove_repeated(df).collect()) == expected(rows, 13)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
