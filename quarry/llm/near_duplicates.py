@@ -5,8 +5,10 @@
    evaluated.  Signatures are cut into bands; documents that agree in a band are
    candidates.  Documents with equal sets are one from here on.
 2. Documents joined by candidates form clusters.  Each document's shingles go
-   to its cluster once; clusters too large for one task are cut into blocks, and
-   every pair of blocks is compared in a task of its own.
+   to its cluster once.  A cluster too large for one task is taken apart into the
+   documents of each band again where that leaves less to compare, as it does if
+   it is a long chain of barely similar texts.  What is still too large is cut
+   into blocks, and every pair of blocks is compared in a task of its own.
 3. Inside a task, full sets decide each link.  Shingles that no other document
    of the task has bound how similar a document can be to any other, which rules
    out most comparisons; only links that join separate groups are returned.
@@ -110,6 +112,29 @@ def link_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     return links
 
 
+def comparison_groups(members: DataFrame) -> DataFrame:
+    """Which documents to compare with each other: (node, n, group, volume), from the
+    (node, component, n, bands) of all that have candidates.
+
+    A group is a whole component, or the documents of one band where the component
+    is too large for one task and its bands together leave fewer pairs of shingles.
+    """
+    c = F.col
+    volume = lambda rows: rows.join(rows.groupBy("group").agg(F.sum("n").alias("volume")), "group")
+    whole = checkpoint_table(volume(members.withColumnRenamed("component", "group")))
+    large = whole.filter(c("volume") > TASK_SHINGLES).select("node", "n", c("group").alias("component"), c("volume").alias("all"), F.explode("bands").alias("group"))
+    banded = volume(large)
+    pairs = F.sum(c("n") * c("volume").cast("double"))
+    apart = banded.groupBy("component").agg(pairs.alias("pairs"), F.max("all").cast("double").alias("all")).filter("pairs < all * all").select("component")
+    columns = ["node", "n", "group", "volume"]
+    alone = c("volume") == c("n")
+    return (
+        whole.join(apart.withColumnRenamed("component", "group"), "group", "left_anti")
+        .select(columns)
+        .unionByName(banded.join(apart, "component", "left_semi").filter(~alone).select(columns))
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that share at least ``percent`` of their shingles, directly or through others.
 
@@ -132,15 +157,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     banded = first.select("first", F.explode("bands").alias("band")).withColumn("b", F.first("first").over(in_band))
     clusters = connected_components(banded.select(c("first").alias("a"), "b"))
 
-    members = clusters.join(first.select(c("first").alias("node"), "n"), "node")
-    volume = members.groupBy("component").agg(F.sum("n").alias("volume"))
-    total = volume.agg(F.sum("volume")).first()[0] or 0
-    members = members.join(volume, "component").withColumn("blocks", F.ceil(c("volume") / TASK_SHINGLES))
-    # small clusters share tasks; a large one has a task for each pair of its blocks
+    members = comparison_groups(clusters.join(first.select(c("first").alias("node"), "n", "bands"), "node"))
+    total = members.agg(F.sum("n")).first()[0] or 0
+    members = members.withColumn("blocks", F.ceil(c("volume") / TASK_SHINGLES))
+    # small groups share tasks; a large one has a task for each pair of its blocks
     own = F.pmod(F.xxhash64("node"), "blocks")
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), c("blocks") - 1))).select(
         c("node").alias("doc_id"),
-        F.when(c("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(total // TASK_SHINGLES * 2 + 12))).otherwise(-1 - c("component")).alias("task"),
+        F.when(c("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(total // TASK_SHINGLES * 2 + 12))).otherwise(-1 - c("group")).alias("task"),
         F.least(own, "other").alias("left"),
         F.greatest(own, "other").alias("right"),
     )

@@ -10,7 +10,7 @@ import pytest
 
 from quarry.llm import near_duplicates as module
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import document_groups, near_duplicates
+from quarry.llm.near_duplicates import comparison_groups, document_groups, near_duplicates
 
 
 def expected(rows, words, percent=80):
@@ -64,6 +64,27 @@ def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, limit):
     assert got(near_duplicates(df, words=4)) == expected(rows, 4)
 
 
+def test_long_chains_are_compared_link_by_link(spark, monkeypatch):
+    """Every text shares half its words with the next, so that all are candidates of one another in the end."""
+    chain = [(i, " ".join(f"w{j}" for j in range(50 * i, 50 * i + 100))) for i in range(60)]
+    rows = chain + [(100 + i, text + " more") for i, text in chain[::7]]
+    monkeypatch.setattr(module, "TASK_SHINGLES", 300)
+    assert got(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4)) == expected(rows, 4)
+
+
+def test_only_large_components_are_taken_apart(spark, monkeypatch):
+    monkeypatch.setattr(module, "TASK_SHINGLES", 50)
+    chain = [(i, 0, 10, [i, i + 1]) for i in range(20)]  # neighbours share a band
+    alike = [(i, 100, 10, [500, 501]) for i in range(100, 110)]  # all share both bands
+    small = [(i, 200, 10, [900, i]) for i in range(200, 203)]
+    members = spark.createDataFrame(chain + alike + small, "node long, component long, n long, bands array<long>")
+    groups = {}
+    for r in comparison_groups(members).collect():
+        groups.setdefault(r.group, set()).add(r.node)
+        assert r.n == 10
+    assert groups == {**{i + 1: {i, i + 1} for i in range(19)}, 100: set(range(100, 110)), 200: {200, 201, 202}}
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "A b  c"), (3, None)]
     out = sorted(tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").filter("doc_id is not null")).collect())
