@@ -12,6 +12,7 @@ so the answer never depends on the cluster's physical partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -81,11 +82,6 @@ def id_range(c: ColumnLike, width: int = 1 << 16) -> Column:
 # Keyed ------------------------------------------------------------------------
 
 
-def group_by_key(df: DataFrame, keys, value: ColumnLike, order_by, out: str = "values") -> DataFrame:
-    """All values per key, duplicates kept, listed in ``order_by`` order."""
-    return df.groupBy(*_list(keys)).agg(ordered_list(value, *_list(order_by)).alias(out))
-
-
 def aggregate_by_shard(
     df: DataFrame, keys, shard: ColumnLike, partial: Sequence[Column], merge: Sequence[Column]
 ) -> DataFrame:
@@ -104,42 +100,12 @@ def aggregate_by_shard(
     )
 
 
-def fold_by_key_concat(
-    df: DataFrame, keys, value: ColumnLike, shard: ColumnLike, order_by, seed: str, out: str = "folded"
-) -> DataFrame:
-    """Per (key, shard): seed then the values in order; parts joined in shard order."""
-    part = F.concat(F.lit(seed), ordered_concat(value, *_list(order_by))).alias("_q_part")
-    return aggregate_by_shard(
-        df, keys, shard, [part], [ordered_concat("_q_part", "_q_shard").alias(out)]
-    )
-
-
 def fold_by_key_max_sum(df: DataFrame, keys, value: ColumnLike, shard: ColumnLike, seed: int, out: str = "total") -> DataFrame:
     """Per (key, shard): the larger of seed and the maximum; then the sum over shards."""
     part = F.greatest(F.lit(seed), F.max(_c(value))).alias("_q_part")
     return aggregate_by_shard(df, keys, shard, [part], [F.sum("_q_part").cast("bigint").alias(out)])
 
 
-def combine_lists_by_shard(
-    df: DataFrame, keys, value: ColumnLike, shard: ColumnLike, order_by, reverse: bool = True, out: str = "values"
-) -> DataFrame:
-    """Per (key, shard) a list built by prepending each value (so reversed), then
-    the shard lists concatenated in shard order."""
-    lst = ordered_list(value, *_list(order_by))
-    part = (F.reverse(lst) if reverse else lst).alias("_q_part")
-    return aggregate_by_shard(df, keys, shard, [part], [concat_in_order("_q_part", "_q_shard").alias(out)])
-
-
-def aggregate_by_key_colocated(
-    df: DataFrame, keys, value: ColumnLike, order_by, seed: str, out: str = "folded"
-) -> DataFrame:
-    """The seed once per key, then the key's values joined in ``order_by`` order
-    (what keyed folding gives once equal keys share one partition)."""
-    return df.groupBy(*_list(keys)).agg(
-        F.concat(F.lit(seed), ordered_concat(value, *_list(order_by))).alias(out)
-    )
-
-
 def count_by_key(df: DataFrame, keys, out: str = "cnt") -> DataFrame:
     return df.groupBy(*_list(keys)).agg(F.count(F.lit(1)).alias(out))
 
@@ -165,19 +131,23 @@ def is_empty(df: DataFrame, out: str = "is_empty") -> DataFrame:
 
 
 def fold_all(
-    df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, seed: int, out: str = "total"
+    df: DataFrame, value: ColumnLike, shard: ColumnLike, shards: int, seed: int, out: str = "total", rounds: int = 1
 ) -> DataFrame:
     """Sum with a seed added once in each of ``shards`` shards (empty ones too) and
     once more when the shard results are merged.
 
-    ``shard`` must lie in [0, shards).
+    ``shard`` must lie in [0, shards).  With very many shards, several ``rounds``
+    merge them into fewer and fewer groups, which changes no result.
     """
     spark = df.sparkSession
     parts = df.groupBy(_c(shard).cast("long").alias("_q_shard")).agg(F.sum(_c(value)).alias("_q_sum"))
     every = spark.range(int(shards)).withColumnRenamed("id", "_q_shard")
     per_shard = every.join(parts, "_q_shard", "left").select(
-        (F.coalesce(F.col("_q_sum"), F.lit(0)) + F.lit(seed)).alias("_q_part")
+        "_q_shard", (F.coalesce(F.col("_q_sum"), F.lit(0)) + F.lit(seed)).alias("_q_part")
     )
+    for left in range(rounds - 1, 0, -1):
+        groups = math.ceil(shards ** (left / rounds))
+        per_shard = per_shard.groupBy((F.col("_q_shard") % groups).alias("_q_shard")).agg(F.sum("_q_part").alias("_q_part"))
     return per_shard.agg((F.sum("_q_part") + F.lit(seed)).cast("bigint").alias(out))
 
 

@@ -33,19 +33,6 @@ def map_partitions(
     return df.mapInPandas(fn, schema)
 
 
-def foreach_row(df: DataFrame, fn: Callable[[Any], None]) -> None:
-    """Run a side effect for every row on the executors.  Tasks may be retried,
-    so ``fn`` must be safe to repeat."""
-    df.foreach(fn)
-
-
-def foreach_partition(df: DataFrame, fn: Callable[[Iterator[Any]], None]) -> None:
-    """Run a side effect once per partition with an iterator of its rows.  A
-    retried task runs it again, so ``fn`` must be idempotent (write to a name
-    derived from the partition and replace, never append)."""
-    df.foreachPartition(fn)
-
-
 class ShardFold(Protocol):
     """A per-shard function in streaming form: it sees every row of its shard,
     one batch at a time, and emits rows once the shard ends.  It may also

@@ -117,14 +117,6 @@ def assign_batches(
     return numbered.withColumn(batch_col, b).drop("_q_i", "_q_N")
 
 
-def sort_by(df: DataFrame, order_by: Sequence[ColumnLike] | ColumnLike, partitions: int | None = None) -> DataFrame:
-    """Total sort; with ``partitions``, into that many contiguous sorted ranges."""
-    order = _cols(order_by)
-    if partitions:
-        return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    return df.orderBy(*order)
-
-
 def first_rows(
     df: DataFrame, order_by: Sequence[ColumnLike] | ColumnLike, n: int, pos_col: str | None = None, base: int = 0
 ) -> DataFrame:

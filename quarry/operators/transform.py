@@ -13,15 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def select_computed(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Computed columns, each named by its keyword."""
-    return df.select(*[e.alias(n) for n, e in exprs.items()])
-
-
 def match_cases(df: DataFrame, cases: Sequence[tuple[Column, Column]], out: str, keep: Sequence[str] = ()) -> DataFrame:
     """Map each row by the first matching case; rows matching no case are dropped.
 

@@ -6,9 +6,6 @@ session of the application under the ``global_temp`` database.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,24 +27,6 @@ def global_view(df: DataFrame, name: str, replace: bool = True) -> str:
     return f"global_temp.{name}"
 
 
-@contextmanager
-def session_view(df: DataFrame, name: str) -> Iterator[str]:
-    """A session view that is dropped when the block ends."""
-    temp_view(df, name)
-    try:
-        yield name
-    finally:
-        df.sparkSession.catalog.dropTempView(name)
-
-
 def sql_query(spark: SparkSession, text: str, **args) -> DataFrame:
     """Run SQL, binding ``:name`` parameters from keyword arguments."""
     return spark.sql(text, args=args or None)
-
-
-def sql_on_files(spark: SparkSession, fmt: str, path: str, where: str | None = None) -> DataFrame:
-    """Query files in place, without registering them: SELECT * FROM fmt.`path`."""
-    text = f"SELECT * FROM {fmt}.`{path}`"
-    if where:
-        text += f" WHERE {where}"
-    return spark.sql(text)

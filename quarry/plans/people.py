@@ -16,7 +16,7 @@ from quarry.operators import aggregate as agg
 from quarry.operators import layout, views
 from quarry.operators.transform import row_to_map
 from quarry.sources import files, jdbc
-from quarry.sources.tables import new_folder, read_table
+from quarry.sources.tables import from_range, new_folder, read_table
 
 PEOPLE = "people"
 UPDATES = "person_updates"
@@ -134,7 +134,7 @@ def number_range(spark: SparkSession, folder: str, a: int = 1, b: int | None = N
     """Integers a..b inclusive in ``slices`` slices; b defaults to the people row count."""
     if b is None:
         b = people(spark, folder).count()
-    return spark.range(int(a), int(b) + 1, 1, int(slices)).select(F.col("id").alias("value"))
+    return from_range(spark, a, b, slices)
 
 
 NUMBER_RANGE_SQL = "SELECT unnest(range(1, (SELECT count(*) FROM people) + 1))::BIGINT AS value"

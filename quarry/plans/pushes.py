@@ -117,10 +117,10 @@ def latency_extremes(spark: SparkSession, folder: str) -> DataFrame:
 LATENCY_EXTREMES_SQL = "SELECT max(latency_ms) AS max_latency, min(latency_ms) AS min_latency, sum(latency_ms)::BIGINT AS total FROM push_events"
 
 
-def latency_fold_by_shard(spark: SparkSession, folder: str, shards: int = 4, seed: int = 1) -> DataFrame:
+def latency_fold_by_shard(spark: SparkSession, folder: str, shards: int = 4, seed: int = 1, rounds: int = 1) -> DataFrame:
     """Fold of latencies with the seed in each of ``shards`` shards and once at the merge."""
     src = pushes(spark, folder).where(F.col("latency_ms").isNotNull()).select("push_id", "latency_ms")
-    return agg.fold_all(src, "latency_ms", F.pmod("push_id", F.lit(shards)), shards, seed)
+    return agg.fold_all(src, "latency_ms", F.pmod("push_id", F.lit(shards)), shards, seed, rounds=rounds)
 
 
 def latency_fold_sql(shards: int = 4, seed: int = 1) -> str:
@@ -130,10 +130,9 @@ def latency_fold_sql(shards: int = 4, seed: int = 1) -> str:
 LATENCY_FOLD_BY_SHARD_SQL = latency_fold_sql()
 
 
-def latency_tree_aggregate(spark: SparkSession, folder: str, shards: int = 4, seed: int = 1) -> DataFrame:
-    """The same fold for callers who ask for merging in rounds: how partial sums are
-    merged never changes the total, so Spark's own partial aggregation serves both."""
-    return latency_fold_by_shard(spark, folder, shards, seed)
+def latency_tree_aggregate(spark: SparkSession, folder: str, shards: int = 4, seed: int = 1, depth: int = 2) -> DataFrame:
+    """The same fold with the shards' results merged in ``depth`` rounds, which never changes the total."""
+    return latency_fold_by_shard(spark, folder, shards, seed, depth)
 
 
 LATENCY_TREE_AGGREGATE_SQL = LATENCY_FOLD_BY_SHARD_SQL

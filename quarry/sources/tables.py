@@ -64,16 +64,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def from_rows(spark: SparkSession, rows: list, schema: str, slices: int | None = None) -> DataFrame:
-    """A table from local rows (tuples or dicts) and a DDL schema.
-
-    For small literal inputs only: the rows travel from the driver.  With
-    ``slices`` the rows are spread over that many partitions.
-    """
-    df = spark.createDataFrame(rows, schema)
-    return df.repartition(slices) if slices else df
-
-
 def from_range(spark: SparkSession, start: int, end: int, slices: int | None = None, name: str = "value") -> DataFrame:
     """Integers from ``start`` to ``end``, both included, generated on the executors."""
     return spark.range(int(start), int(end) + 1, 1, slices).select(F.col("id").alias(name))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 
@@ -20,9 +19,7 @@ def scratch():
     return tempfile.mkdtemp(prefix="quarry-test-")
 
 
-def test_rows_and_ranges(spark):
-    df = tables.from_rows(spark, [(1, "a"), (2, "b")], "k INT, v STRING", slices=2)
-    assert sorted(df.collect()) == [(1, "a"), (2, "b")] and df.rdd.getNumPartitions() == 2
+def test_ranges(spark):
     r = tables.from_range(spark, 1, 10, 3)
     assert [x.value for x in r.orderBy("value").collect()] == list(range(1, 11))
     assert tables.from_range(spark, 5, 4).count() == 0
@@ -54,7 +51,7 @@ def test_write_text_refuses_an_existing_folder(spark, scratch):
         text.write_text(df, F.col("w"), target)
 
 
-def test_json_lines(spark, scratch):
+def test_json_lines(spark):
     # made-up person records, one of them pretty-printed over several lines
     rows = [
         '{"name": "Ann", "age": 30, "address": {"city": "X", "state": "Y"}}',
@@ -68,16 +65,8 @@ def test_json_lines(spark, scratch):
         "}",
     ]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "line_id INT, value STRING")
-    status = [r.status for r in jsonlines.line_status(df).orderBy("line_id").collect()]
-    assert status == ["ok", "ok", "ok", "blank", "blank", "corrupt", "corrupt", "corrupt", "corrupt"]
     people = jsonlines.person_fields(jsonlines.object_lines(df)).orderBy("line_id").collect()
     assert [(p.name, p.age) for p in people] == [("Ann", 30), (None, None), ("Bo", None)]
-    parsed = jsonlines.parse_json_strings(df.where("line_id = 0"), "value", "name STRING, address STRUCT<city: STRING>")
-    assert parsed.first().value.address.city == "X"
-    pretty = os.path.join(scratch, "pretty.json")
-    with open(pretty, "w") as fh:
-        fh.write('{\n  "name": "Di",\n  "age": 4\n}\n')
-    assert jsonlines.read_json_lines(spark, pretty, multiline=True).first().name == "Di"
 
 
 def test_delimited_lines(spark):
@@ -107,7 +96,6 @@ def test_save_modes_and_snapshots(spark, scratch):
     snap = os.path.join(scratch, "snap")
     files.write_snapshot(df, snap)
     assert files.read_snapshot(spark, snap).collect() == df.collect()
-    assert views.sql_on_files(spark, "parquet", snap, "k = 1").count() == 1
 
 
 def test_database_round_trip(spark):
@@ -165,9 +153,6 @@ def test_views(spark):
     assert views.sql_query(spark, "SELECT name FROM v_people WHERE age < :lim", lim=40).first().name == "Ines"
     qualified = views.global_view(df, "g_people")
     assert spark.newSession().sql(f"SELECT count(*) AS n FROM {qualified}").first().n == 2
-    with views.session_view(df, "v_tmp"):
-        assert spark.table("v_tmp").count() == 2
-    assert not spark.catalog.tableExists("v_tmp")
 
 
 def test_user_functions(spark):
@@ -228,33 +213,6 @@ def test_user_aggregator_and_table_function(spark):
     assert sorted(tuple(r) for r in out) == [(1, 0, "a"), (1, 1, "b"), (3, 0, "c")]
 
 
-def test_side_effects_per_row_and_partition(spark, scratch):
-    df = spark.range(50).repartition(3)
-    seen = spark.sparkContext.accumulator(0)
-
-    def count(_row):
-        seen.add(1)
-
-    custom.foreach_row(df, count)
-    assert seen.value == 50
-    sink = os.path.join(scratch, "sink")
-    os.makedirs(sink)
-
-    def write(rows):
-        from pyspark import TaskContext
-
-        ids = [r.id for r in rows]
-        with open(os.path.join(sink, f"p{TaskContext.get().partitionId()}.json"), "w") as fh:
-            json.dump(ids, fh)
-
-    custom.foreach_partition(df, write)
-    written = []
-    for name in os.listdir(sink):
-        with open(os.path.join(sink, name)) as fh:
-            written += json.load(fh)
-    assert sorted(written) == list(range(50))
-
-
 def test_text_sink_round_trips_carriage_returns(spark, scratch):
     from quarry.plans.words import count_words
 

@@ -63,27 +63,30 @@ def test_word_count(fx):
 
 
 def test_group_by_key_keeps_input_order_and_duplicates(fx):
-    out = agg.group_by_key(fx["repeats"], "key", "value", "pos")
+    out = agg.split_ordered_list(fx["repeats"], "key", "value", "pos", F.col("pos"))
     assert as_set(out, "key", "values") == [("a", [1, 2, 1, 1]), ("b", [4]), ("c", [6])]
 
 
 def test_combine_by_shard_prepends_then_concatenates(fx):
-    out = agg.combine_lists_by_shard(fx["repeats"], "key", "value", "shard", "pos")
+    part = F.reverse(agg.ordered_list("value", "pos")).alias("part")
+    out = agg.aggregate_by_shard(fx["repeats"], "key", "shard", [part], [agg.concat_in_order("part", "_q_shard").alias("values")])
     assert as_set(out, "key", "values") == [("a", [2, 1, 1, 1]), ("b", [4]), ("c", [6])]
 
 
 def test_fold_by_key_applies_seed_per_shard(fx):
-    out = agg.fold_by_key_concat(fx["repeats"].withColumn("v", F.col("value").cast("string")), "key", "v", "shard", "pos", "x")
+    part = F.concat(F.lit("x"), agg.ordered_concat(F.col("value").cast("string"), "pos")).alias("part")
+    merge = agg.ordered_concat("part", "_q_shard").alias("folded")
+    out = agg.aggregate_by_shard(fx["repeats"], "key", "shard", [part], [merge])
     assert as_set(out, "key", "folded") == [("a", "x12x11"), ("b", "x4"), ("c", "x6")]
     out = agg.fold_by_key_max_sum(fx["left"], "key", "value", "shard", 1)
     assert as_set(out, "key", "total") == [(1, 6), (2, 4), (3, 2), (4, 2)]
-    out = agg.fold_by_key_concat(fx["right"], "key", "value", "shard", "pos", "x")
+    out = agg.aggregate_by_shard(fx["right"], "key", "shard", [part], [merge])
     assert as_set(out, "key", "folded") == [(2, "xb"), (3, "xa"), (5, "xc")]
 
 
-def test_colocated_aggregation_applies_seed_once(fx):
-    out = agg.aggregate_by_key_colocated(fx["repeats"].withColumn("v", F.col("value").cast("string")), "key", "v", "pos", "x")
-    assert as_set(out, "key", "folded") == [("a", "x1211"), ("b", "x4"), ("c", "x6")]
+def test_joined_strings_follow_the_order(fx):
+    out = agg.split_ordered_concat(fx["repeats"], "key", F.col("value").cast("string"), "pos", F.col("pos"))
+    assert as_set(out, "key", "joined") == [("a", "1211"), ("b", "4"), ("c", "6")]
 
 
 def test_counts_by_key_and_value(fx):
@@ -218,9 +221,7 @@ def test_assign_batches_puts_extra_rows_last(fx):
     assert [r.cnt for r in sizes] == [3, 3, 4]
 
 
-def test_sorting_and_top_k(fx):
-    s = ordering.sort_by(fx["scores"], [F.col("value").desc()]).collect()
-    assert [(r.key, r.value) for r in s] == [("c", 6), ("b", 4), ("a", 2), ("a", 1)]
+def test_first_rows_and_top_k(fx):
     m = fx["mixed"]
     assert [r.value for r in ordering.first_rows(m, ["pos"], 1).collect()] == [1]
     assert [r.value for r in ordering.first_rows(m, ["pos"], 2).collect()] == [1, 2]
@@ -272,10 +273,7 @@ def test_subtract_keeps_left_duplicates_and_matches_nulls(spark):
 # Row-wise operators and functions --------------------------------------------------------
 
 
-def test_projections_and_filters(spark, fx):
-    people = spark.createDataFrame([(19, "Michael")], "age BIGINT, name STRING")
-    assert transform.select_computed(people, name=F.col("name"), next=F.col("age") + 1).first().asDict() == {
-        "name": "Michael", "next": 20}
+def test_first_matching_case(fx):
     cases = transform.match_cases(fx["low"], [(F.col("value") == 1, F.lit("one")), (F.lit(True), F.lit("other"))], "v")
     assert sorted(r.v for r in cases.collect()) == ["one"] + ["other"] * 4
 
@@ -347,9 +345,10 @@ def test_edge_cases(spark):
     assert s.select(java_trim("s").alias("t")).collect()[3].t == "7"
     assert spark.range(1).select((F.lit(-3) % F.lit(2)).alias("r")).first().r == -1
     one_key = spark.createDataFrame([("k", 2, 0), ("k", None, 1), ("k", 1, 2)], "key STRING, v INT, pos INT")
-    assert agg.group_by_key(one_key, "key", "v", "pos").first()["values"] == [2, None, 1]
+    assert agg.split_ordered_list(one_key, "key", "v", "pos", F.floor(F.col("pos") / 2)).first()["values"] == [2, None, 1]
     single = spark.createDataFrame([(5, 0)], "v INT, shard INT")
-    assert agg.fold_all(single, "v", "shard", 3, 1).first().total == 9
+    for rounds in (1, 2, 3, 5):
+        assert agg.fold_all(single, "v", "shard", 3, 1, rounds=rounds).first().total == 9
     empty = spark.createDataFrame([], "v INT, pos INT")
     assert ordering.first_rows(empty, ["pos"], 1).count() == 0
     low = spark.createDataFrame([(i,) for i in range(1, 6)], "value INT")

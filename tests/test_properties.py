@@ -73,8 +73,8 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     assert idx == {p: p for p in range(200)}
     batches = Counter(r.batch for r in ordering.assign_batches(df, ["pos"], 6).collect())
     assert sorted(batches.values()) == [33, 33, 33, 33, 34, 34]
-    folded = agg.fold_by_key_concat(df.withColumn("s", F.col("v").cast("string")), "key", "s", "shard", "pos", "x")
-    expected = agg.fold_by_key_concat(base.coalesce(1).withColumn("s", F.col("v").cast("string")), "key", "s", "shard", "pos", "x")
+    joined = lambda rows: agg.split_ordered_concat(rows, "key", F.col("v").cast("string"), "pos", agg.id_range("pos", 16), sep="x")
+    folded, expected = joined(df), joined(base.coalesce(1))
     assert sorted(folded.collect()) == sorted(expected.collect())
     sampled = sorted(r.pos for r in sampling.sample_bernoulli(df, "pos", 0.3, 5).collect())
     assert sampled == sorted(r.pos for r in sampling.sample_bernoulli(base, "pos", 0.3, 5).collect())
