@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from quarry.operators.layout import checkpoint_table
 
 
+def with_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """Each edge (a, b) with the ``least`` of a.
+
+    A node with more than a thousandth of the ``total`` edges would bring them all to
+    one task.  There are at most two thousand such nodes, so these are broadcast.
+    """
+    busy = F.broadcast(least.filter(F.col("n") * 1000 > total))
+    return edges.join(busy, "a").unionByName(edges.join(busy, "a", "left_anti").join(least, "a"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
 
@@ -18,16 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     c = F.col
     edges = checkpoint_table(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    state = (edges.count(), None)
     while True:
         # a node's smallest neighbour takes its larger neighbours
         both = edges.unionByName(edges.select(c("b").alias("a"), c("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), c("a")).alias("least"))
-        edges = both.filter("b > a").join(least, "a").select(c("b").alias("a"), c("least").alias("b"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), c("a")).alias("least"), F.count(F.lit(1)).alias("n"))
+        edges = with_least(both.filter("b > a"), least, state[0]).select(c("b").alias("a"), c("least").alias("b"))
         # and, along edges that lead down, the smaller ones and the node itself
         edges = edges.filter("a <> b").distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        down = edges.join(least, "a").select(c("b").alias("a"), c("least").alias("b")).filter("a <> b")
+        least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+        down = with_least(edges, least, state[0]).select(c("b").alias("a"), c("least").alias("b")).filter("a <> b")
         edges = checkpoint_table(down.unionByName(least.select("a", c("least").alias("b"))).distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
