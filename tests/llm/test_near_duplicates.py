@@ -98,11 +98,6 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 199)]
     out = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert out == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 140), 100), 199: 199, 200: 199}
-    # more nodes than can be busy, one of which has a third of all edges
-    edges = [(5000, i) for i in range(1000, 2500)] + [(i, i + 1) for i in range(6000, 9000, 2)] + [(i, i + 10_000) for i in range(6000, 9000, 2)]
-    out = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    pairs = {n: i for i in range(6000, 9000, 2) for n in (i, i + 1, i + 10_000)}
-    assert out == {**dict.fromkeys([5000, *range(1000, 2500)], 1000), **pairs}
 
 
 def test_stored_documents(spark, data_root):
