@@ -80,25 +80,15 @@ def apply_summary(
     key: str,
     fields: Sequence[str],
     time_col: str = "updated_at",
-    few_changes: bool = True,
 ) -> DataFrame:
     """The table after the summarized changes, in ``current``'s column order.
 
-    With ``few_changes`` (a day of them, say) existing rows take a left join to
-    the summary, which adaptive execution broadcasts when it is small, so the
-    current table is not reshuffled; keys new to the table come from an anti
-    join that moves only the key column of the current table.  Otherwise one
-    full join reads both sides once.
+    One full join reads both sides once and shuffles them between tasks; neither
+    the changes nor the table's keys pass through the driver, however often a
+    table is merged.
     """
     s = summary.withColumnRenamed(key, "_q_key")
-    if not few_changes:
-        return _apply(current.join(s, current[key] == s["_q_key"], "full"), current.columns, key, fields, time_col)
-    existing = current.join(s, current[key] == s["_q_key"], "left")
-    new_keys = s.join(current.select(F.col(key).alias("_q_old")), F.col("_q_key") == F.col("_q_old"), "left_anti")
-    absent = new_keys.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in current.schema.fields], *[F.col(c) for c in s.columns]
-    )
-    return _apply(existing.unionByName(absent), current.columns, key, fields, time_col)
+    return _apply(current.join(s, current[key] == s["_q_key"], "full"), current.columns, key, fields, time_col)
 
 
 def _apply(joined: DataFrame, columns: Sequence[str], key: str, fields: Sequence[str], time_col: str) -> DataFrame:
@@ -129,8 +119,7 @@ def upsert(
     op: str = "op",
     change_time: str = "changed_at",
     time_col: str = "updated_at",
-    few_changes: bool = False,
 ) -> DataFrame:
     """Apply ``changes`` to ``current`` in ``order_by`` order; the latest change wins."""
     summary = summarize_changes(changes, key, fields, order_by, op=op, time_col=change_time)
-    return apply_summary(current, summary, key, fields, time_col, few_changes)
+    return apply_summary(current, summary, key, fields, time_col)
