@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import upsert
+from quarry.plans import words
+from quarry.sources.tables import by_text_size
 
 
 def test_merge_sends_no_keys_through_the_driver(spark, tmp_path, capsys):
@@ -16,3 +21,26 @@ def test_merge_sends_no_keys_through_the_driver(spark, tmp_path, capsys):
     merged.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert {tuple(r) for r in merged.groupBy("name").count().collect()} == {("a", 90), ("b", 20)}
+
+
+def test_text_is_dealt_out_by_its_size(spark):
+    rows = spark.range(0, 1000, 1, 1).select("id", F.repeat(F.lit("x"), 100).alias("value"))
+    parts = by_text_size(rows, "value", "id", part_bytes=5000)
+    assert parts.rdd.getNumPartitions() == 20
+    assert parts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+    assert parts.select("id").distinct().count() == 1000
+
+
+@pytest.mark.parametrize("job", ["word_count_by_file"])
+def test_words_of_files_are_counted_in_small_parts(spark, tmp_path, monkeypatch, capsys, job):
+    lines = spark.range(0, 400, 1, 1).select(
+        F.col("id").alias("line_id"), F.concat(F.lit("file"), F.col("id") % 20).alias("doc_name"), (F.col("id") / 20 + 1).cast("int").alias("line_no"),
+        F.concat(F.lit("word"), F.col("id") % 7, F.lit(" and")).alias("value"),
+    )
+    lines.write.parquet(f"{tmp_path}/article_lines.parquet")
+    whole = getattr(words, job)(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(words, "by_text_size", partial(by_text_size, part_bytes=100), raising=False)
+    parts = getattr(words, job)(spark, str(tmp_path))
+    parts.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(parts.collect()) == sorted(whole)
