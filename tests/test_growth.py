@@ -31,7 +31,7 @@ def test_text_is_dealt_out_by_its_size(spark):
     assert parts.select("id").distinct().count() == 1000
 
 
-@pytest.mark.parametrize("job", ["word_count_by_file"])
+@pytest.mark.parametrize("job", ["word_count_by_file", "article_keywords"])
 def test_words_of_files_are_counted_in_small_parts(spark, tmp_path, monkeypatch, capsys, job):
     lines = spark.range(0, 400, 1, 1).select(
         F.col("id").alias("line_id"), F.concat(F.lit("file"), F.col("id") % 20).alias("doc_name"), (F.col("id") / 20 + 1).cast("int").alias("line_no"),
