@@ -52,7 +52,7 @@ def people_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions(spark, folder).where("not gone").drop("gone")
 
 
-STATES_SQL = """
+STATES_WITH = """
 WITH e AS (
   SELECT person_id, NULL::TIMESTAMP AS t, NULL::BIGINT AS u, false AS gone, name, age, city, state, interests FROM people
   UNION ALL
@@ -60,7 +60,7 @@ WITH e AS (
          name, age, city, state, interests FROM person_updates),
 l AS (SELECT *, count(*) FILTER (WHERE gone) OVER (PARTITION BY person_id ORDER BY t NULLS FIRST, u NULLS FIRST) AS life FROM e),
 s AS (
-  SELECT person_id, t, u, gone,
+  SELECT person_id, t, u, gone, life,
          last_value(CASE WHEN NOT gone THEN name END IGNORE NULLS) OVER w AS name,
          last_value(CASE WHEN NOT gone THEN age END IGNORE NULLS) OVER w AS age,
          last_value(CASE WHEN NOT gone THEN city END IGNORE NULLS) OVER w AS city,
@@ -71,7 +71,8 @@ v AS (
   SELECT * EXCLUDE (u), lead(t) OVER (PARTITION BY person_id ORDER BY t NULLS FIRST) AS until
   FROM (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY person_id, t ORDER BY u DESC NULLS LAST) = 1))
 """
-PEOPLE_HISTORY_SQL = STATES_SQL + "SELECT person_id, t AS valid_from, until AS valid_to, name, age, city, state, interests FROM v WHERE NOT gone"
+STATES_SQL = STATES_WITH + "SELECT person_id, t AS valid_from, u AS update_id, gone, name, age, city, state, interests, life FROM s"
+PEOPLE_HISTORY_SQL = STATES_WITH + "SELECT person_id, t AS valid_from, until AS valid_to, name, age, city, state, interests FROM v WHERE NOT gone"
 
 
 def person_change_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,7 @@ def person_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select("person_id", "update_id", "pos", F.inline(F.array(*values))).where("not (old_value <=> new_value)")
 
 
-PERSON_CHANGE_AUDIT_SQL = STATES_SQL + f"""
+PERSON_CHANGE_AUDIT_SQL = STATES_WITH + f"""
 , b AS (SELECT person_id, u, count(u) OVER w - 1 AS pos, {", ".join(f"{f}::VARCHAR AS new_{f}, lag({f}::VARCHAR) OVER w AS old_{f}" for f in CHANGE_FIELDS)}
         FROM s WINDOW w AS (PARTITION BY person_id ORDER BY t NULLS FIRST, u NULLS FIRST))
 {" UNION ALL ".join(f"SELECT person_id, u AS update_id, pos, '{f}' AS field, old_{f} AS old_value, new_{f} AS new_value FROM b WHERE u IS NOT NULL AND old_{f} IS DISTINCT FROM new_{f}" for f in CHANGE_FIELDS)}
@@ -112,7 +113,7 @@ def push_recipient_as_sent(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("push_id", "person_id", present.alias("present"), *[F.when(present, F.col(f"latest.{f}")).alias(f) for f in ("age", "city", "state")])
 
 
-PUSH_RECIPIENT_AS_SENT_SQL = STATES_SQL + """
+PUSH_RECIPIENT_AS_SENT_SQL = STATES_WITH + """
 SELECT p.push_id, p.user_id AS person_id, coalesce(NOT v.gone, false) AS present,
        CASE WHEN NOT v.gone THEN v.age END AS age, CASE WHEN NOT v.gone THEN v.city END AS city, CASE WHEN NOT v.gone THEN v.state END AS state
 FROM (SELECT DISTINCT push_id, user_id, push_ts FROM push_events WHERE user_id IS NOT NULL) p
