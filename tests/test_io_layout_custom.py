@@ -269,6 +269,7 @@ def test_offsets_of_a_file_read_in_several_splits(spark, tmp_path):
     (tmp_path / "long.txt").write_bytes(data)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
+        assert text.smallest_split(spark) == 20000
         df = text.read_lines_with_offsets(spark, str(tmp_path))
         rows = sorted((r.line_no, r.offset, r.value) for r in df.collect())
         assert df.select("path").rdd.getNumPartitions() > 1
