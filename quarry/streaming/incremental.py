@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -162,15 +162,32 @@ def run_daily_push_counts(
 # Device sessions --------------------------------------------------------------------
 
 
+def join_parts(grouped: GroupedData) -> DataFrame:
+    """One part of a session for each group of parts."""
+    return grouped.agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("pushes").alias("pushes"), F.sum("opened").alias("opened")
+    )
+
+
+def merge_within_gap(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join a device's parts that start in the same time slice as long as the gap.
+
+    They belong to one session in any case.  What is left of a device grows
+    with the time it covers, however many pushes it gets.
+    """
+    known = F.coalesce("started", F.lit("1970-01-01").cast("timestamp_ntz"))  # a slice takes no nulls
+    slices = F.window(known, f"{max(gap_minutes * 60_000_000, 1)} microseconds")
+    return join_parts(parts.groupBy("device_id", F.isnull("started").alias("unknown"), slices)).drop("unknown", "window")
+
+
 def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
     """Join parts of sessions (device_id, started, ended, pushes, opened) that lie at most the gap apart."""
+    parts = merge_within_gap(parts, gap_minutes)
     in_order = Window.partitionBy("device_id").orderBy("started", "ended")
     reached = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("started") > reached + F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(False))
     numbered = parts.withColumn("apart", apart).withColumn("session", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("device_id", "session").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("pushes").alias("pushes"), F.sum("opened").alias("opened")
-    ).drop("session")
+    return join_parts(numbered.groupBy("device_id", "session")).drop("session")
 
 
 def device_sessions(gap_minutes: int) -> Job:

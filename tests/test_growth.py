@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import upsert
 from quarry.plans import words
 from quarry.sources.tables import by_text_size
+from quarry.streaming import incremental
 
 
 def test_merge_sends_no_keys_through_the_driver(spark, tmp_path, capsys):
@@ -44,3 +45,12 @@ def test_words_of_files_are_counted_in_small_parts(spark, tmp_path, monkeypatch,
     parts.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(parts.collect()) == sorted(whole)
+
+
+def test_busy_device_is_cut_down_before_its_sessions_are_ordered(spark):
+    at = F.timestamp_seconds(F.col("id") % 7200).cast("timestamp_ntz")
+    parts = spark.range(20_000).select(F.lit("d").alias("device_id"), at.alias("started"), at.alias("ended"), F.lit(1).cast("long").alias("pushes"), F.lit(0).cast("long").alias("opened"))
+    left = incremental.merge_within_gap(parts, 30).collect()
+    assert len(left) == 4 and sum(r.pushes for r in left) == 20_000
+    [session] = incremental.merge_sessions(parts, 30).collect()
+    assert session.pushes == 20_000 and (session.ended - session.started).total_seconds() == 7199
