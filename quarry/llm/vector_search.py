op7_vector_search: score vectors for groups of queries at once

Symptom: The exact nearest-vector search used 3008 CPU seconds for each GB of vectors, nearly all of it in Python.
Evidence: On 51,282 vectors Python took 2801 of these seconds. Each query was multiplied with the candidates on its own, in 64-bit integers, for which numpy has no fast product, and then all its candidates were sorted.
Fix: The segment bounds rule candidates out for 64 queries at a time, and what is left is scored by one floating-point product, which is exact below 2**53; larger scores still use integers. Only candidates that reach the k-th best score are sorted.
Effect: at 0.6 GB of input CPU 220 -> 141 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 10132 -> 1860 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 410 -> 67 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 200 -> 157 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -24,6 +24,7 @@ from quarry.sources.tables import read_table
 
 SEGMENTS = (4, 16)  # coarse to fine
 BLOCK = 8192  # rows of one side in one task
+GROUP = 64  # queries of a block that are compared at once
 
 
 def summary(v: np.ndarray, segments: int) -> np.ndarray:
@@ -36,23 +37,34 @@ def summary(v: np.ndarray, segments: int) -> np.ndarray:
 
 def best_in_block(query: np.ndarray, ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """(query id, other id, score) of each query's ``k`` highest scores among ``others``, all where
-    fewer; equal scores by smaller id.  A query is not compared with its own id."""
-    coarse, fine = ([summary(v.astype(float), n) for n in SEGMENTS] for v in (query, others))
+    fewer; equal scores by smaller id.  A query is not compared with its own id.
+
+    Vectors hold whole numbers as floats, which multiply fastest and stay exact
+    up to 2**53; where a score could be larger, integers are used."""
+    if not np.abs(query).max() * np.abs(others).max() * query.shape[1] < 2**53:
+        query, others = query.astype(np.int64), others.astype(np.int64)
+    coarse, fine = ([summary(v.astype(float, copy=False), n) for n in SEGMENTS] for v in (query, others))
     out = []
-    for first in range(0, len(query), 256):
-        bounds = coarse[0][first : first + 256] @ fine[0].T
-        for q, bound in enumerate(bounds, first):
-            bound[other_ids == ids[q]] = -np.inf
-            exact = lambda rows, q=q: others[rows] @ query[q]
-            start = np.argpartition(-bound, min(k, len(bound)) - 1)[:k]
-            start = start[bound[start] > -np.inf]
-            # no result below these few can matter; rounding must not rule out an equal one
-            least = exact(start).min() - 0.5 if len(start) == k else -np.inf
-            left = np.flatnonzero((bound >= least) & (bound > -np.inf))
-            left = left[fine[1][left] @ coarse[1][q] >= least]
-            scores = exact(left)
-            best = np.lexsort((other_ids[left], -scores))[:k]
-            out += zip([int(ids[q])] * len(best), other_ids[left][best].tolist(), scores[best].tolist(), strict=True)
+    for first in range(0, len(query), GROUP):
+        group = slice(first, first + GROUP)
+        bounds = coarse[0][group] @ fine[0].T
+        bounds[ids[group, None] == other_ids] = -np.inf
+        start = np.argpartition(-bounds, min(k, len(others)) - 1)[:, :k]
+        # no result below these few can matter; rounding must not rule out an equal one
+        least = np.array([[(others[rows] @ v).min() - 0.5] for rows, v in zip(start, query[group], strict=True)])
+        whole = (start.shape[1] == k) & (np.take_along_axis(bounds, start, 1) > -np.inf).all(axis=1, keepdims=True)
+        least = np.where(whole, least, -np.inf)  # all matter where fewer than k can be compared
+        left = (bounds >= least) & (bounds > -np.inf)
+        left &= coarse[1][group] @ fine[1].T >= least
+        # one product for the whole group, unless the bounds leave each query only a few
+        scores = query[group] @ others.T if left.mean() > 0.1 else None
+        for q, rows in enumerate(map(np.flatnonzero, left)):
+            score = others[rows] @ query[first + q] if scores is None else scores[q, rows]
+            if len(rows) > k:
+                high = score >= np.partition(score, -k)[-k]
+                rows, score = rows[high], score[high]
+            best = np.lexsort((other_ids[rows], -score))[:k]
+            out += zip([int(ids[first + q])] * len(best), other_ids[rows][best].tolist(), score[best].astype(np.int64).tolist(), strict=True)
     return out
 
 
@@ -78,7 +90,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         v = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
-        return np.floor(scale * v).astype(np.int64).reshape(table.num_rows, -1), table["id"].to_numpy()
+        return np.floor(scale * v).reshape(table.num_rows, -1), table["id"].to_numpy()
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
         found = best_in_block(*matrix(left), *matrix(right), k) if left.num_rows and right.num_rows else []

@@ -35,6 +35,22 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert got == expected(rows, 7, 4)
 
 
+@pytest.mark.parametrize("lengths, size", [(0, 0.2), (2, 0.2), (0, 2.0**21)], ids=["alike", "uneven", "beyond exact floats"])
+def test_groups_of_queries_equal_all_pairs(lengths, size):
+    """Whether the bounds leave most vectors or few, and where a score needs more digits than a float has."""
+    rng = np.random.default_rng(1)
+    vectors = np.floor(64 * rng.normal(0, size, (400, 24)) * rng.lognormal(0, lengths, (400, 1)))
+    vectors[200:230] = vectors[7]  # equal scores
+    ids = np.arange(400) % 390  # some ids come twice
+    got = module.best_in_block(vectors[:150], ids[:150], vectors, ids, 9)
+    whole = [[int(x) for x in v] for v in vectors]
+    wanted = []
+    for q in range(150):
+        scores = sorted((-sum(x * y for x, y in zip(whole[q], v, strict=True)), int(i)) for i, v in zip(ids, whole, strict=True) if i != ids[q])
+        wanted += [(int(ids[q]), i, -s) for s, i in scores[:9]]
+    assert got == wanted
+
+
 def test_no_rows_and_stored_embeddings(spark, data_root):
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
     folder = os.path.join(data_root, "sf0.001")
