@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from functools import partial
 
 import pytest
@@ -47,6 +49,17 @@ def test_words_of_files_are_counted_in_small_parts(spark, tmp_path, monkeypatch,
     assert sorted(parts.collect()) == sorted(whole)
 
 
+def test_keywords_shuffle_the_counts_of_words_once(spark, tmp_path):
+    rows = [("a", 1, "Red red blue"), ("a", 1, "Red red blue"), ("b", 1, "blue"), ("b", 2, None), ("c", 1, None), ("d", 1, " -- "), ("e", 1, "")]
+    spark.createDataFrame(rows, "doc_name string, line_no int, value string").write.parquet(f"{tmp_path}/article_lines.parquet")
+    found = words.article_keywords(spark, str(tmp_path))
+    got = sorted((r.doc_name, r["rank"], r.word, r.score) for r in found.collect())
+    assert got == [("a", 1, "red", round(4 * math.log(2), 6)), ("a", 2, "blue", 0.0), ("b", 1, "blue", 0.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    counted = [step for step in plan.splitlines() if re.search(r"Exchange hashpartitioning\(doc_name#\d+, word#\d+", step)]
+    assert sum("ReusedExchange" not in step for step in counted) == 1
+
+
 def test_busy_device_is_cut_down_before_its_sessions_are_ordered(spark):
     at = F.timestamp_seconds(F.col("id") % 7200).cast("timestamp_ntz")
     parts = spark.range(20_000).select(F.lit("d").alias("device_id"), at.alias("started"), at.alias("ended"), F.lit(1).cast("long").alias("pushes"), F.lit(0).cast("long").alias("opened"))
